@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hidrored.operators.readings import consumption_by_account, consumption_by_zone
+from hidrored.operators.stats import attach_one_row
 from hidrored.operators.reports import reports_by_account, reports_by_zone
 from hidrored.operators.zones import ZoneResolver, population_by_zone
 
@@ -40,7 +41,7 @@ def fill_missing(df: DataFrame, zero: Sequence[str] = (), mean: Sequence[str] =
     out = df
     if stats_cols:
         stats = df.agg(*[F.avg(c).alias(f"__mean_{c}") for c in stats_cols])
-        out = out.crossJoin(F.broadcast(stats))
+        out = attach_one_row(out, stats)
     exprs = []
     for c in df.columns:
         dtype = df.schema[c].dataType

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidrored.functions.time import local_timestamp
+from hidrored.operators.stats import attach_one_row
 from hidrored.operators.zones import ZoneResolver
 
 # Readings whose local load time is this many hours after the reading are late.
@@ -127,7 +128,7 @@ def quality_report(resolver: ZoneResolver, readings: DataFrame, accounts: DataFr
     unknown_account = (readings.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
                        .join(accounts.select("account_id"), "account_id", "left_anti")
                        .agg(F.sum("n").alias("cuenta_desconocida")))
-    one_row = rules.crossJoin(repeated).crossJoin(unknown_account)
+    one_row = attach_one_row(attach_one_row(rules, repeated), unknown_account)
     order = ["consumo_nulo", "consumo_negativo", "consumo_cero", "repetida",
              "zona_desconocida", "tardia", "cuenta_desconocida"]
     stacked = one_row.select(F.explode(F.array(*[

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidrored.functions import display
+from hidrored.operators.stats import attach_one_row
 from hidrored.functions.risk import ALTO, DEFAULT_THRESHOLD, classify_risk, risk_rank
 from hidrored.operators.readings import with_position
 
@@ -109,7 +110,7 @@ def corroborated(latest: DataFrame, report_counts: DataFrame) -> DataFrame:
     rows = (flagged(latest).select("alcaldia", "id")
             .join(report_counts, "alcaldia", "left")
             .withColumn("total_reportes", F.coalesce("total_reportes", F.lit(0)).cast("long"))
-            .crossJoin(F.broadcast(med)))
+            .transform(lambda d: attach_one_row(d, med)))
     return rows.where(F.col("total_reportes") > F.col("mediana")).select(
         "alcaldia", "id", "total_reportes", "mediana")
 
@@ -118,7 +119,7 @@ def detection_confidence(latest: DataFrame, report_counts: DataFrame) -> DataFra
     """(marcadas, corroboradas, confianza = 100 x corroboradas / marcadas or 0)."""
     marked = flagged(latest).agg(F.count(F.lit(1)).alias("marcadas"))
     corr = corroborated(latest, report_counts).agg(F.count(F.lit(1)).alias("corroboradas"))
-    both = marked.crossJoin(corr)
+    both = attach_one_row(marked, corr)
     return both.select("marcadas", "corroboradas",
                        F.coalesce(F.try_divide(F.col("corroboradas") * F.lit(100.0), F.col("marcadas")),
                                   F.lit(0.0)).alias("confianza"))
@@ -134,7 +135,7 @@ def repair_savings(latest: DataFrame, tarifa: float, capacidades: Sequence[float
     cap_df = spark.createDataFrame([(c,) for c in caps], "capacidad double")
     dev = F.col("desviacion_consumo")
     m3 = latest.agg(F.coalesce(F.sum(F.when(dev > 0, dev)), F.lit(0.0)).alias("m3"))
-    return (cap_df.crossJoin(m3)
+    return (attach_one_row(cap_df, m3)
                   .select("capacidad", "m3",
                           (F.col("m3") * F.lit(float(tarifa)) * F.col("capacidad")).alias("ahorro")))
 
@@ -187,7 +188,7 @@ def admin_metrics(anomalias: DataFrame, leads: DataFrame) -> DataFrame:
     ld = leads.agg(F.count_if(F.col("status").isNull() | (status == "") | (status == "nuevo"))
                    .alias("leads_nuevos"),
                    F.count(F.lit(1)).alias("leads_totales"))
-    return a.crossJoin(ld)
+    return attach_one_row(a, ld)
 
 
 # (tabla, columna, regla) rules declared on the stored tables.

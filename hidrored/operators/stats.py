@@ -7,8 +7,11 @@ never an unpartitioned window over a large table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +43,73 @@ def standardize(df: DataFrame, features: Sequence[str], prefix: str = "z_",
     """
     stats = df.agg(*[F.avg(c).alias(f"__m_{c}") for c in features],
                    *[F.stddev_pop(c).alias(f"__s_{c}") for c in features])
-    joined = df.crossJoin(F.broadcast(stats))
+    joined = attach_one_row(df, stats)
     zs = []
     for c in features:
         s = F.col(f"__s_{c}")
         z = F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((F.col(c) - F.col(f"__m_{c}")) / s)
         zs.append(z.alias(f"{prefix}{c}"))
     return joined.select(*keep, *zs)
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row aggregate to every row of ``df``.
+
+    ``one_row`` must be a global aggregate (exactly one row), so the join is
+    a broadcast of one row, not a product of two tables.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
+# Values gathered on the driver in the last step of the exact selection.
+SELECT_COLLECT_LIMIT = 200_000
+_APPROX_ACCURACY = 10_000
+
+
+def exact_quantile_value(df: DataFrame, col: str, q: float,
+                         collect_limit: int = SELECT_COLLECT_LIMIT) -> float | None:
+    """Exact interpolated ``q`` quantile of a column, without one huge buffer.
+
+    Distributed selection: ``percentile_approx`` proposes a bracket [a, b]
+    around the wanted ranks, one counting pass checks that the bracket holds
+    them (else it is widened), and the search narrows to the rows inside.
+    Once at most ``collect_limit`` values remain they are sorted on the
+    driver. Each narrowing divides the candidates by about the sketch's
+    accuracy, so even a very large table needs only a few passes, and no
+    task ever holds more than its sketch.
+    """
+    c = F.col(col)
+    sub = df.select(c.cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = sub.count()
+    if n == 0:
+        return None
+    pos = (n - 1) * float(q)
+    lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+    frac = pos - lo
+    below, m = 0, n
+    eps = 4.0 / _APPROX_ACCURACY
+    while m > collect_limit:
+        r_lo, r_hi = (lo - below) / m, (hi - below) / m
+        qs = [max(0.0, r_lo - eps), min(1.0, r_hi + eps)]
+        a, b = sub.agg(F.percentile_approx("v", qs, _APPROX_ACCURACY).alias("p")).first()["p"]
+        counts = sub.agg(F.count_if(F.col("v") < a).alias("lt"),
+                         F.count_if(F.col("v") <= b).alias("le")).first()
+        if counts["lt"] <= lo - below and counts["le"] > hi - below:
+            if a == b:
+                return float(a)
+            if counts["le"] - counts["lt"] >= m:
+                break
+            below += counts["lt"]
+            m = counts["le"] - counts["lt"]
+            sub = sub.where((F.col("v") >= a) & (F.col("v") <= b))
+        elif eps >= 1.0:
+            break
+        else:
+            eps = min(1.0, eps * 4)
+    if m > collect_limit:
+        q_sub = (pos - below) / (m - 1) if m > 1 else 0.0
+        row = sub.agg(F.percentile("v", F.lit(q_sub)).alias("p")).first()
+        return None if row["p"] is None else float(row["p"])
+    values = np.sort(np.array([r["v"] for r in sub.collect()], dtype=float))
+    v_lo, v_hi = values[lo - below], values[hi - below]
+    return float(v_lo + (v_hi - v_lo) * frac)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidrored.operators.readings import consumption_by_account, valid_readings
+from hidrored.operators.stats import attach_one_row
 from hidrored.operators.zones import ZoneResolver
 
 
@@ -33,7 +34,7 @@ def network_efficiency(readings: DataFrame, inflows: DataFrame) -> DataFrame:
     """Two rows (facturada, no contabilizada) with volume and share of supply."""
     billed = valid_readings(readings, ["consumo_m3"]).agg(F.sum("consumo_m3").alias("facturada"))
     supplied = distinct_inflows(inflows).agg(F.sum("volumen_m3").alias("suministrada"))
-    both = billed.crossJoin(supplied).select(
+    both = attach_one_row(billed, supplied).select(
         F.coalesce("facturada", F.lit(0.0)).alias("facturada"),
         F.coalesce("suministrada", F.lit(0.0)).alias("suministrada"))
     rows = both.select(F.explode(F.array(
@@ -99,7 +100,7 @@ def level_trend(levels: DataFrame) -> DataFrame:
                   .agg(F.avg("nivel_pct").alias("nivel_promedio"),
                        F.count(F.lit(1)).alias("lecturas")))
     lowest = yearly.agg(F.min("nivel_promedio").alias("__min"))
-    return (yearly.crossJoin(F.broadcast(lowest))
+    return (attach_one_row(yearly, lowest)
                   .select("anio", "nivel_promedio", "lecturas",
                           (F.col("nivel_promedio") == F.col("__min")).alias("es_minimo")))
 

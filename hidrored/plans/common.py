@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.operators.zones import ZoneResolver
-from hidrored.sources.tables import read_table
+from hidrored.session import store_dir
+from hidrored.sources.tables import read_table, write_parquet
 
 
 class Inputs:
@@ -26,6 +27,17 @@ class Inputs:
                             self.table("zone_aliases", "alias", "alcaldia"))
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in the job store and return it read back.
+
+    Cuts the lineage before iterative or multi-pass steps: a lost executor
+    then re-reads the stored table instead of recomputing the whole plan.
+    """
+    path = store_dir(spark, name)
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
 # DuckDB expressions used by the oracle SQL of the jobs: the zone-key
 # normalisation and the spelling -> borough-key lookup (alias first, and only
 # targets that are boroughs).

@@ -56,16 +56,15 @@ def fill_missing(df: DataFrame, zero: Sequence[str] = (), mean: Sequence[str] =
     return out.select(*exprs)
 
 
-def zone_master_unfilled(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame,
-                         readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """Zone master before filling: measures joined onto every borough, with ratios."""
-    cons = consumption_by_zone(resolver, readings).select("alcaldia", "consumo_total")
-    reps = reports_by_zone(resolver, reports)
-    pop = population_by_zone(resolver, census)
+def master_from_totals(boroughs: DataFrame, population: DataFrame, totals: DataFrame) -> DataFrame:
+    """Zone master before filling from per-zone totals.
+
+    ``totals`` has (alcaldia, consumo_total, total_reportes) with at most one
+    row per zone; ``population`` has (alcaldia, poblacion).
+    """
     base = boroughs.select("alcaldia", "superficie_km2")
-    joined = (base.join(cons, "alcaldia", "left")
-                  .join(reps, "alcaldia", "left")
-                  .join(pop, "alcaldia", "left"))
+    joined = (base.join(totals.select("alcaldia", "consumo_total", "total_reportes"), "alcaldia", "left")
+                  .join(population, "alcaldia", "left"))
     return joined.select(
         "alcaldia", "superficie_km2", F.col("poblacion").cast("long").alias("poblacion"),
         "consumo_total", F.col("total_reportes").cast("long").alias("total_reportes"),
@@ -74,10 +73,8 @@ def zone_master_unfilled(resolver: ZoneResolver, boroughs: DataFrame, census: Da
     )
 
 
-def build_master(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame,
-                 readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per borough with the MASTER_COLUMNS, missing values filled."""
-    raw = zone_master_unfilled(resolver, boroughs, census, readings, reports)
+def fill_master(raw: DataFrame) -> DataFrame:
+    """Reports 0 when missing; other measures their mean (population rounded down)."""
     filled = fill_missing(raw, zero=["total_reportes"],
                           mean=["superficie_km2", "consumo_total", "consumo_per_capita",
                                 "densidad_poblacional"],
@@ -85,6 +82,21 @@ def build_master(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame,
     return filled.select(*MASTER_COLUMNS)
 
 
+def zone_master_unfilled(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame,
+                         readings: DataFrame, reports: DataFrame) -> DataFrame:
+    """Zone master before filling: measures joined onto every borough, with ratios."""
+    cons = consumption_by_zone(resolver, readings).select("alcaldia", "consumo_total")
+    reps = reports_by_zone(resolver, reports)
+    totals = cons.join(reps, "alcaldia", "full")
+    return master_from_totals(boroughs, population_by_zone(resolver, census), totals)
+
+
+def build_master(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame,
+                 readings: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per borough with the MASTER_COLUMNS, missing values filled."""
+    return fill_master(zone_master_unfilled(resolver, boroughs, census, readings, reports))
+
+
 def zone_density(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame) -> DataFrame:
     """(alcaldia, densidad_poblacional) for every borough: census population / area."""
     pop = population_by_zone(resolver, census)

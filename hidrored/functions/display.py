@@ -27,8 +27,9 @@ def round_half_even(col: Column, scale: int) -> Column:
 
 
 def plain_decimal(col: Column, scale: int) -> Column:
-    """Digits with ``scale`` decimals and no grouping, e.g. ``-1234.5``."""
-    return F.format_string(f"%.{scale}f", round_half_even(col, scale))
+    """Digits with ``scale`` decimals and no grouping, e.g. ``-1234.5``; null stays null."""
+    rounded = round_half_even(col, scale)
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{scale}f", rounded))
 
 
 def money(col: Column, scale: int = 2) -> Column:

@@ -23,9 +23,15 @@ LATE_AFTER_HOURS = 48
 
 
 def distinct_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``reading_id`` with ``columns`` (copies share all values)."""
+    """One row per ``reading_id`` with ``columns``.
+
+    Rows sharing a reading_id are copies, equal in every column, so a
+    ``distinct`` over the needed columns keeps one per reading. It plans as a
+    hash aggregate on all columns (map-side de-duplication, no sort), where
+    a ``dropDuplicates`` on the id alone would sort to keep string columns.
+    """
     cols = list(dict.fromkeys(["reading_id", *columns]))
-    return readings.select(*cols).dropDuplicates(["reading_id"])
+    return readings.select(*cols).distinct()
 
 
 def valid_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +45,7 @@ def consumption_by_zone(resolver: ZoneResolver, readings: DataFrame) -> DataFram
     by_raw = (valid_readings(readings, ["alcaldia"])
               .groupBy("alcaldia")
               .agg(F.sum("consumo_m3").alias("consumo"), F.count(F.lit(1)).alias("n")))
-    keyed = resolver.with_key(by_raw, "alcaldia", "zona").where(F.col("zona").isNotNull())
+    keyed = resolver.known_groups(by_raw, "alcaldia", "zona", "n")
     return (keyed.groupBy("zona")
                  .agg(F.sum("consumo").alias("consumo_total"),
                       F.sum("n").cast("long").alias("lecturas"))
@@ -52,7 +58,7 @@ def monthly_consumption_by_zone(resolver: ZoneResolver, readings: DataFrame) ->
               .withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month"))
               .groupBy("alcaldia", "mes", "account_id")
               .agg(F.sum("consumo_m3").alias("consumo"), F.count(F.lit(1)).alias("n")))
-    keyed = resolver.with_key(by_raw, "alcaldia", "zona").where(F.col("zona").isNotNull())
+    keyed = resolver.known_groups(by_raw, "alcaldia", "zona", "n")
     per_account = (keyed.groupBy("zona", "mes", "account_id")
                         .agg(F.sum("consumo").alias("consumo"), F.sum("n").alias("n")))
     return (per_account.groupBy("zona", "mes")
@@ -138,23 +144,33 @@ def quality_report(resolver: ZoneResolver, readings: DataFrame, accounts: DataFr
     return stacked.select("r.regla", "r.filas")
 
 
-def clean_readings(resolver: ZoneResolver, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw readings into (clean, rejected).
+READING_COLUMNS = ["reading_id", "account_id", "alcaldia", "fecha_lectura", "consumo_m3",
+                   "tipo_lectura", "fecha_carga"]
 
-    clean: one row per reading_id with non-null consumption and a known zone,
-    ``alcaldia`` replaced by the borough key, other columns unchanged.
-    rejected: the remaining distinct readings with a ``motivo``
-    (``consumo_nulo`` or ``zona_desconocida``; null consumption wins).
-    """
-    cols = ["reading_id", "account_id", "alcaldia", "fecha_lectura", "consumo_m3",
-            "tipo_lectura", "fecha_carga"]
-    distinct = distinct_readings(readings, cols)
+
+def tag_readings(resolver: ZoneResolver, readings: DataFrame) -> DataFrame:
+    """Distinct readings with ``zona`` (borough key or null) and ``motivo`` (null when usable,
+    else ``consumo_nulo`` or ``zona_desconocida``; null consumption wins)."""
+    distinct = distinct_readings(readings, READING_COLUMNS)
     keyed = resolver.with_key(distinct, "alcaldia", "zona")
     reason = (F.when(F.col("consumo_m3").isNull(), F.lit("consumo_nulo"))
                .when(F.col("zona").isNull(), F.lit("zona_desconocida")))
-    tagged = keyed.withColumn("motivo", reason)
+    return keyed.withColumn("motivo", reason)
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, rejected) from :func:`tag_readings` output.
+
+    clean: usable readings with ``alcaldia`` replaced by the borough key, other
+    columns unchanged; rejected: the raw columns plus ``motivo``.
+    """
     clean = (tagged.where(F.col("motivo").isNull())
                    .select("reading_id", "account_id", F.col("zona").alias("alcaldia"),
                            "fecha_lectura", "consumo_m3", "tipo_lectura", "fecha_carga"))
-    rejected = tagged.where(F.col("motivo").isNotNull()).select(*cols, "motivo")
+    rejected = tagged.where(F.col("motivo").isNotNull()).select(*READING_COLUMNS, "motivo")
     return clean, rejected
+
+
+def clean_readings(resolver: ZoneResolver, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw readings into (clean, rejected); see :func:`split_tagged`."""
+    return split_tagged(tag_readings(resolver, readings))

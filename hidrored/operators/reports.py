@@ -17,7 +17,7 @@ REPEAT_WINDOW_HOURS = 2
 def reports_by_zone(resolver: ZoneResolver, reports: DataFrame) -> DataFrame:
     """(alcaldia, total_reportes) per known borough with at least one report."""
     by_raw = reports.groupBy("alcaldia").agg(F.count(F.lit(1)).alias("n"))
-    keyed = resolver.with_key(by_raw, "alcaldia", "zona").where(F.col("zona").isNotNull())
+    keyed = resolver.known_groups(by_raw, "alcaldia", "zona", "n")
     return (keyed.groupBy("zona").agg(F.sum("n").cast("long").alias("total_reportes"))
                  .withColumnRenamed("zona", "alcaldia"))
 
@@ -43,7 +43,7 @@ def reports_by_type_and_zone(resolver: ZoneResolver, reports: DataFrame) -> Data
                    F.count_if(~closed).alias("abiertos"),
                    F.sum(F.when(closed, _hours_between("fecha_reporte", "fecha_cierre"))).alias("horas"),
                    F.count_if(closed).alias("cerrados")))
-    keyed = resolver.with_key(by_raw, "alcaldia", "zona").where(F.col("zona").isNotNull())
+    keyed = resolver.known_groups(by_raw, "alcaldia", "zona", "reportes")
     agg = (keyed.groupBy("zona", "tipo")
                 .agg(F.sum("reportes").cast("long").alias("reportes"),
                      F.sum("abiertos").cast("long").alias("abiertos"),

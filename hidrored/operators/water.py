@@ -73,8 +73,8 @@ def unaccounted_by_zone_month(resolver: ZoneResolver, readings: DataFrame,
     """Supplied, billed and unaccounted volume per borough and calendar month."""
     billed_raw = (valid_readings(readings, ["alcaldia", "fecha_lectura"])
                   .groupBy("alcaldia", _month("fecha_lectura").alias("mes"))
-                  .agg(F.sum("consumo_m3").alias("facturado")))
-    billed = (resolver.with_key(billed_raw, "alcaldia", "zona").where(F.col("zona").isNotNull())
+                  .agg(F.sum("consumo_m3").alias("facturado"), F.count(F.lit(1)).alias("n")))
+    billed = (resolver.known_groups(billed_raw, "alcaldia", "zona", "n")
               .groupBy(F.col("zona").alias("alcaldia"), "mes")
               .agg(F.sum("facturado").alias("facturado")))
     supplied = (distinct_inflows(inflows)

@@ -100,6 +100,21 @@ class ZoneResolver:
                   .join(lookup.withColumnRenamed("spelling", tmp), tmp, "left")
                   .drop(tmp))
 
+    def known_groups(self, grouped: DataFrame, raw_col: str = "alcaldia", out_col: str = "zona",
+                     count_col: str = "n") -> DataFrame:
+        """Resolve the raw texts of an aggregate by raw text and keep the known ones.
+
+        ``count_col`` is a row count of the aggregate (always >= 1). The
+        keep-condition reads it together with the key, as one CASE that
+        cannot be split, so Catalyst keeps the filter above the aggregation
+        instead of pushing the normalisation down to every input row: each
+        distinct spelling is normalised once.
+        """
+        keyed = self.with_key(grouped, raw_col, out_col)
+        n = F.col(count_col)
+        keep = F.when(F.col(out_col).isNull(), n < 0).otherwise(n > 0)
+        return keyed.where(keep)
+
     def spelling_via(self, df: DataFrame, spelling_col: str) -> DataFrame:
         """For normalised spellings: (alcaldia, via) by exact borough, else alias, else null."""
         s = F.col(spelling_col)

@@ -37,7 +37,8 @@ def approx_distinct_accounts_by_zone(spark: SparkSession, data_dir: str,
     """Approximate number of distinct metered accounts per borough (HyperLogLog++)."""
     inp = Inputs(spark, data_dir)
     pairs = (inp.table("meter_readings", "alcaldia", "account_id")
-             .where(F.col("account_id").isNotNull()))
-    keyed = inp.resolver.with_key(pairs, "alcaldia", "zona").where(F.col("zona").isNotNull())
+             .where(F.col("account_id").isNotNull())
+             .groupBy("alcaldia", "account_id").agg(F.count(F.lit(1)).alias("n")))
+    keyed = inp.resolver.known_groups(pairs, "alcaldia", "zona", "n")
     return keyed.groupBy(F.col("zona").alias("alcaldia")).agg(
         F.approx_count_distinct("account_id", rsd).alias("cuentas"))

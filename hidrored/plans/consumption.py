@@ -27,11 +27,14 @@ def load_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the clean table as read back from storage.
     """
     inp = Inputs(spark, data_dir)
-    clean, rejected = rd.clean_readings(inp.resolver, inp.table("meter_readings"))
+    # Both outputs come from one de-duplicated, keyed table; keep it for the second write.
+    tagged = rd.tag_readings(inp.resolver, inp.table("meter_readings")).persist()
+    clean, rejected = rd.split_tagged(tagged)
     clean_path = store_dir(spark, "meter_readings_clean")
     write_parquet(clean.withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month")),
                   clean_path, partition_by=["mes"])
     write_parquet(rejected, store_dir(spark, "meter_readings_quarantine"))
+    tagged.unpersist()
     return spark.read.parquet(clean_path).select(*READING_COLUMNS)
 
 

@@ -32,7 +32,8 @@ def unknown_zone_rows(inp: Inputs) -> DataFrame:
     def unknown(name: str) -> DataFrame:
         counted = inp.table(name, "alcaldia").groupBy("alcaldia").agg(F.count(F.lit(1)).alias("filas"))
         keyed = inp.resolver.with_key(counted, "alcaldia", "zona")
-        return keyed.where(F.col("zona").isNull()).select(
+        unknown_only = F.when(F.col("zona").isNull(), F.col("filas") > 0).otherwise(F.col("filas") < 0)
+        return keyed.where(unknown_only).select(
             F.lit(name).alias("tabla"), F.col("alcaldia").alias("crudo"), "filas")
     return unknown("meter_readings").unionByName(unknown("fault_reports"))
 

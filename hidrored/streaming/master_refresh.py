@@ -20,13 +20,15 @@ tables.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hidrored.operators import master as ms
 from hidrored.operators.zones import population_by_zone
 from hidrored.plans.master import BUILD_MASTER_SQL
-from hidrored.plans.common import Inputs
+from hidrored.plans.common import Inputs, materialize
 from hidrored.session import path_exists
 from hidrored.sources import schemas
 from hidrored.sources.tables import write_parquet
@@ -35,9 +37,15 @@ from hidrored.streaming.common import stream_root
 BATCH_MONTHS = 3
 
 
-def _batch_start(col: str, months: int):
-    month_index = F.year(col) * 12 + F.month(col) - 1
-    return (month_index - month_index % months).cast("int")
+def _month_index(col: str):
+    return F.year(col) * 12 + F.month(col) - 1
+
+
+def _bounds(index: int, months: int) -> tuple[datetime, datetime]:
+    """[start, end) timestamps of the batch starting at month ``index``."""
+    def at(i: int) -> datetime:
+        return datetime(i // 12, i % 12 + 1, 1)
+    return at(index), at(index + months)
 
 
 def _committed(spark: SparkSession, root: str) -> list[int]:
@@ -47,36 +55,52 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
     return sorted(r["batch"] for r in spark.read.parquet(path).select("batch").collect())
 
 
+def _batches(readings: DataFrame, reports: DataFrame, months: int) -> list[int]:
+    """Start month index of every batch holding a reading load or a report."""
+    spans = (readings.agg(F.min(_month_index("fecha_carga")).alias("a"),
+                          F.max(_month_index("fecha_carga")).alias("b"))
+             .unionByName(reports.agg(F.min(_month_index("fecha_reporte")).alias("a"),
+                                      F.max(_month_index("fecha_reporte")).alias("b")))
+             .collect())
+    lows = [r["a"] for r in spans if r["a"] is not None]
+    highs = [r["b"] for r in spans if r["b"] is not None]
+    if not lows:
+        return []
+    first = min(lows) - min(lows) % months
+    return list(range(first, max(highs) + 1, months))
+
+
 def incremental_master_refresh(spark: SparkSession, data_dir: str,
                                batch_months: int = BATCH_MONTHS) -> DataFrame:
     """Fold the feeds into the stored master batch by batch; return the final master."""
     inp = Inputs(spark, data_dir)
     root = stream_root(spark, "incremental_master", data_dir)
-    readings = (inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3", "fecha_carga")
-                .withColumn("lote", _batch_start("fecha_carga", batch_months)))
-    reports = (inp.table("fault_reports", "folio", "alcaldia", "fecha_reporte")
-               .withColumn("lote", _batch_start("fecha_reporte", batch_months)))
-    batches = sorted({r["lote"] for r in readings.select("lote").distinct()
-                      .unionByName(reports.select("lote").distinct()).distinct().collect()
-                      if r["lote"] is not None})
+    readings = inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3", "fecha_carga")
+    reports = inp.table("fault_reports", "folio", "alcaldia", "fecha_reporte")
     done = _committed(spark, root)
     boroughs = inp.table("boroughs", "alcaldia", "superficie_km2")
-    population = population_by_zone(inp.resolver, inp.table("census", "alcaldia", "poblacion"))
-    for lote in batches:
+    population = materialize(spark, population_by_zone(inp.resolver, inp.table("census", "alcaldia",
+                                                                                "poblacion")),
+                             "incremental_population")
+    ledger_r, ledger_f = f"{root}/ledger_readings", f"{root}/ledger_reports"
+    for lote in _batches(readings, reports, batch_months):
         if lote in done:
             continue
-        ledger_r = f"{root}/ledger_readings"
-        ledger_f = f"{root}/ledger_reports"
-        new_r = readings.where(F.col("lote") == lote).dropDuplicates(["reading_id"])
-        new_f = reports.where(F.col("lote") == lote).dropDuplicates(["folio"])
+        lo, hi = _bounds(lote, batch_months)
+        # Range predicates on the load / report time reach the Parquet scan.
+        new_r = (readings.where((F.col("fecha_carga") >= F.lit(lo)) & (F.col("fecha_carga") < F.lit(hi)))
+                 .select("reading_id", "alcaldia", "consumo_m3").distinct())
+        new_f = (reports.where((F.col("fecha_reporte") >= F.lit(lo)) & (F.col("fecha_reporte") < F.lit(hi)))
+                 .select("folio", "alcaldia").distinct())
         if done:
             seen_r = spark.read.parquet(ledger_r).where(F.col("lote").isin(done)).select("reading_id")
             seen_f = spark.read.parquet(ledger_f).where(F.col("lote").isin(done)).select("folio")
             new_r = new_r.join(seen_r, "reading_id", "left_anti")
             new_f = new_f.join(seen_f, "folio", "left_anti")
-        write_parquet(new_r.select("reading_id"), f"{ledger_r}/lote={lote}")
-        write_parquet(new_f.select("folio"), f"{ledger_f}/lote={lote}")
-        delta = _zone_delta(inp, new_r, new_f)
+        write_parquet(new_r, f"{ledger_r}/lote={lote}")
+        write_parquet(new_f, f"{ledger_f}/lote={lote}")
+        delta = _zone_delta(inp, spark.read.parquet(f"{ledger_r}/lote={lote}"),
+                            spark.read.parquet(f"{ledger_f}/lote={lote}"))
         totals_path = f"{root}/totals/lote={lote}"
         previous = (spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals/lote={done[-1]}")
                     if done else spark.createDataFrame([], TOTALS_SCHEMA))
@@ -98,11 +122,12 @@ TOTALS_SCHEMA = "alcaldia string, consumo_total double, total_reportes long"
 
 def _zone_delta(inp: Inputs, new_readings: DataFrame, new_reports: DataFrame) -> DataFrame:
     cons = (new_readings.where(F.col("consumo_m3").isNotNull())
-            .groupBy("alcaldia").agg(F.sum("consumo_m3").alias("consumo_total")))
-    cons = (inp.resolver.with_key(cons, "alcaldia", "zona").where(F.col("zona").isNotNull())
+            .groupBy("alcaldia").agg(F.sum("consumo_m3").alias("consumo_total"),
+                                     F.count(F.lit(1)).alias("n")))
+    cons = (inp.resolver.known_groups(cons, "alcaldia", "zona", "n")
             .groupBy("zona").agg(F.sum("consumo_total").alias("consumo_total")))
     reps = new_reports.groupBy("alcaldia").agg(F.count(F.lit(1)).alias("total_reportes"))
-    reps = (inp.resolver.with_key(reps, "alcaldia", "zona").where(F.col("zona").isNotNull())
+    reps = (inp.resolver.known_groups(reps, "alcaldia", "zona", "total_reportes")
             .groupBy("zona").agg(F.sum("total_reportes").alias("total_reportes")))
     return (cons.join(reps, "zona", "full")
                 .select(F.col("zona").alias("alcaldia"), "consumo_total",

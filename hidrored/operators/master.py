@@ -93,7 +93,11 @@ def zone_master_unfilled(resolver: ZoneResolver, boroughs: DataFrame, census: Da
 
 def build_master(resolver: ZoneResolver, boroughs: DataFrame, census: DataFrame,
                  readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per borough with the MASTER_COLUMNS, missing values filled."""
+    """One row per borough with the MASTER_COLUMNS, missing values filled.
+
+    As one lazy plan the fill reads its input twice; jobs store the unfilled
+    table first (see the zone-master job).
+    """
     return fill_master(zone_master_unfilled(resolver, boroughs, census, readings, reports))
 
 
@@ -127,10 +131,19 @@ def account_master_unfilled(resolver: ZoneResolver, accounts: DataFrame, borough
     )
 
 
-def build_account_master(resolver: ZoneResolver, accounts: DataFrame, boroughs: DataFrame,
-                         census: DataFrame, readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per account with ACCOUNT_MASTER_COLUMNS, null measures set to their mean."""
-    raw = account_master_unfilled(resolver, accounts, boroughs, census, readings, reports)
+def fill_account_master(raw: DataFrame) -> DataFrame:
+    """Null measures of an unfilled account master set to their mean."""
     filled = fill_missing(raw, mean=["consumo_total", "consumo_per_capita", "densidad_poblacional"],
                           floor_mean=["habitantes"])
     return filled.select(*ACCOUNT_MASTER_COLUMNS)
+
+
+def build_account_master(resolver: ZoneResolver, accounts: DataFrame, boroughs: DataFrame,
+                         census: DataFrame, readings: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per account with ACCOUNT_MASTER_COLUMNS, null measures set to their mean.
+
+    As one lazy plan the fill reads its input twice (rows and means); jobs
+    store the unfilled table first so the reading aggregation runs once.
+    """
+    return fill_account_master(
+        account_master_unfilled(resolver, accounts, boroughs, census, readings, reports))

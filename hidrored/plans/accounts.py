@@ -29,14 +29,19 @@ SPEC = sc.ACCOUNT_SPEC
 
 
 def account_master_table(spark: SparkSession, inp: Inputs) -> DataFrame:
-    """Build the account master from raw tables, store it and return it read back."""
-    master = ms.build_account_master(
+    """Build the account master from raw tables, store it and return it read back.
+
+    The unfilled master is stored first, so the reading aggregation runs once
+    and the fill reads a table of one row per account.
+    """
+    raw = ms.account_master_unfilled(
         inp.resolver, inp.table("accounts", "account_id", "alcaldia", "habitantes"),
         inp.table("boroughs", "alcaldia", "superficie_km2"),
         inp.table("census", "alcaldia", "poblacion"),
         inp.table("meter_readings", "reading_id", "account_id", "consumo_m3"),
         inp.table("fault_reports", "account_id"))
-    return materialize(spark, master, "account_master")
+    unfilled = materialize(spark, raw, "account_master_unfilled")
+    return materialize(spark, ms.fill_account_master(unfilled), "account_master")
 
 
 def account_features(spark: SparkSession, inp: Inputs) -> DataFrame:

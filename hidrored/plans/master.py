@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hidrored.operators import master as ms
-from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
+from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, materialize, norm_sql
 from hidrored.session import store_dir
 from hidrored.sources import schemas
 from hidrored.sources.tables import read_csv, write_csv, write_parquet
@@ -19,12 +19,17 @@ MASTER_TABLE = "master"
 
 
 def zone_master(inp: Inputs) -> DataFrame:
-    """The zone master as a lazy plan over the raw tables of ``inp``."""
-    return ms.build_master(
+    """The zone master over the raw tables of ``inp``.
+
+    The unfilled master (one row per borough) is stored first, so the fill's
+    means and rows read that table instead of aggregating the readings twice.
+    """
+    raw = ms.zone_master_unfilled(
         inp.resolver, inp.table("boroughs", "alcaldia", "superficie_km2"),
         inp.table("census", "alcaldia", "poblacion"),
         inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3"),
         inp.table("fault_reports", "alcaldia"))
+    return ms.fill_master(materialize(inp.spark, raw, "master_unfilled"))
 
 
 def unknown_zone_rows(inp: Inputs) -> DataFrame:

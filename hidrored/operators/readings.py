@@ -152,7 +152,8 @@ def tag_readings(resolver: ZoneResolver, readings: DataFrame) -> DataFrame:
     """Distinct readings with ``zona`` (borough key or null) and ``motivo`` (null when usable,
     else ``consumo_nulo`` or ``zona_desconocida``; null consumption wins)."""
     distinct = distinct_readings(readings, READING_COLUMNS)
-    keyed = resolver.with_key(distinct, "alcaldia", "zona")
+    keyed = resolver.with_key_by_spelling(distinct, "alcaldia", "zona",
+                                          spellings_from=readings.select("alcaldia"))
     reason = (F.when(F.col("consumo_m3").isNull(), F.lit("consumo_nulo"))
                .when(F.col("zona").isNull(), F.lit("zona_desconocida")))
     return keyed.withColumn("motivo", reason)

@@ -30,6 +30,8 @@ from hidrored.functions.text import normalize_text
 log = logging.getLogger(__name__)
 
 MAX_LOOKUP_ROWS = 10_000
+# Distinct raw zone texts resolved on the driver for a per-row map lookup.
+MAX_SPELLINGS = 50_000
 
 
 class ReferenceKeyError(ValueError):
@@ -100,6 +102,29 @@ class ZoneResolver:
                   .join(lookup.withColumnRenamed("spelling", tmp), tmp, "left")
                   .drop(tmp))
 
+    def with_key_by_spelling(self, df: DataFrame, raw_col: str = "alcaldia",
+                             out_col: str = "zona", spellings_from: DataFrame | None = None,
+                             max_spellings: int = MAX_SPELLINGS) -> DataFrame:
+        """Like :meth:`with_key`, but normalise each distinct raw text once.
+
+        One aggregate over the raw column of ``spellings_from`` (default
+        ``df``; partial on every partition) gathers the distinct spellings.
+        When there are at most ``max_spellings`` they are resolved with the
+        same column expression and collected, and every row of ``df`` then
+        does a hash lookup of its raw text in a literal map instead of
+        running the accent and white-space rewrites. With more spellings it
+        falls back to the per-row expression.
+        """
+        if not self.small:
+            return self.with_key(df, raw_col, out_col)
+        source = df if spellings_from is None else spellings_from
+        texts = source.select(F.col(raw_col).alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
+        resolved = _bounded_collect(self.with_key(texts, "__raw", "__key"), max_spellings)
+        if resolved is None:
+            return self.with_key(df, raw_col, out_col)
+        mapping = {r["__raw"]: r["__key"] for r in resolved if r["__key"] is not None}
+        return df.withColumn(out_col, F.try_element_at(self._map_lit(mapping), F.col(raw_col)))
+
     def known_groups(self, grouped: DataFrame, raw_col: str = "alcaldia", out_col: str = "zona",
                      count_col: str = "n") -> DataFrame:
         """Resolve the raw texts of an aggregate by raw text and keep the known ones.

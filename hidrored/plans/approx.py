@@ -25,7 +25,8 @@ def approx_consumption_quantiles(spark: SparkSession, data_dir: str,
     inp = Inputs(spark, data_dir)
     readings = valid_readings(inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3"),
                               ["alcaldia"])
-    keyed = inp.resolver.with_key(readings, "alcaldia", "zona").where(F.col("zona").isNotNull())
+    keyed = (inp.resolver.with_key_by_spelling(readings, "alcaldia", "zona")
+             .where(F.col("zona").isNotNull()))
     q = keyed.groupBy("zona").agg(
         F.percentile_approx("consumo_m3", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select(F.col("zona").alias("alcaldia"), F.col("q")[0].alias("p50"),

@@ -83,3 +83,16 @@ def test_display_text(spark):
                      display.money(F.col("m")).alias("m")).orderBy("i").collect()
     assert [(r["c"], r["m"]) for r in rows] == [("1234.5", "0.12"), ("0.0", "-12.00"),
                                                 (None, "1,234,567.12")]
+
+
+def test_spelling_lookup_agrees_with_per_row_key(spark, odd_dir):
+    from hidrored.plans.common import Inputs
+    inp = Inputs(spark, odd_dir)
+    raw = inp.table("meter_readings", "reading_id", "alcaldia")
+    a = {r["reading_id"]: r["zona"] for r in inp.resolver.with_key(raw, "alcaldia", "zona").collect()}
+    b = {r["reading_id"]: r["zona"] for r in
+         inp.resolver.with_key_by_spelling(raw, "alcaldia", "zona").collect()}
+    assert a == b
+    c = {r["reading_id"]: r["zona"] for r in
+         inp.resolver.with_key_by_spelling(raw, "alcaldia", "zona", max_spellings=3).collect()}
+    assert c == a

@@ -58,25 +58,38 @@ def repeated_reports(resolver: ZoneResolver, reports: DataFrame,
     """(folio, folio_previo): reports that repeat an earlier one within the window.
 
     Two reports match when zone key, colonia and tipo are equal and the
-    non-null descripcion is identical. Within a group ordered by
-    (fecha_reporte, folio) the latest earlier match is the previous row, so
-    one ``lag`` answers it. The description enters the shuffle as its
-    SHA-256 digest and length, not as text of thousands of words.
+    non-null descripcion is identical; reports are ordered by
+    (fecha_reporte, folio) and the answer is the latest earlier match at
+    most ``window_hours`` before.
+
+    A group of identical reports can be huge, so it is split by time: each
+    report falls in a bucket of ``window_hours`` and is also copied, as a
+    carry-over, into the next bucket. Any match lies in the report's own
+    bucket or the one before, so a ``lag`` over (group, bucket) sees every
+    candidate, and no window partition spans more than two buckets of one
+    group. The description enters the shuffle as its SHA-256 digest and
+    length, not as text of thousands of words.
     """
+    width = window_hours * 3_600_000_000
     keyed = (resolver.with_key(reports.where(F.col("descripcion").isNotNull()), "alcaldia", "zona")
              .where(F.col("zona").isNotNull())
              .select("folio", "fecha_reporte", "zona", "colonia", "tipo",
                      F.sha2(F.col("descripcion"), 256).alias("texto"),
-                     F.length("descripcion").alias("largo")))
-    w = (Window.partitionBy("zona", "colonia", "tipo", "texto", "largo")
+                     F.length("descripcion").alias("largo"),
+                     F.floor(F.unix_micros(F.col("fecha_reporte").cast("timestamp")) / F.lit(width))
+                      .cast("long").alias("cubeta")))
+    copies = keyed.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("arrastre"))
+    copies = copies.withColumn("cubeta", F.col("cubeta") + F.col("arrastre"))
+    w = (Window.partitionBy("zona", "colonia", "tipo", "texto", "largo", "cubeta")
                .orderBy("fecha_reporte", "folio"))
-    prev = keyed.select(
-        "folio", "fecha_reporte",
+    prev = copies.select(
+        "folio", "fecha_reporte", "arrastre",
         F.lag("folio").over(w).alias("folio_previo"),
         F.lag("fecha_reporte").over(w).alias("fecha_previa"),
     )
     within = F.col("fecha_previa") >= F.col("fecha_reporte") - F.expr(f"INTERVAL {window_hours} HOURS")
-    return prev.where(F.col("folio_previo").isNotNull() & within).select("folio", "folio_previo")
+    return (prev.where((F.col("arrastre") == 0) & F.col("folio_previo").isNotNull() & within)
+                .select("folio", "folio_previo"))
 
 
 def clean_reports(resolver: ZoneResolver, reports: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -175,3 +175,34 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def clean_readings(resolver: ZoneResolver, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw readings into (clean, rejected); see :func:`split_tagged`."""
     return split_tagged(tag_readings(resolver, readings))
+
+
+# A reading gap longer than this many days spans two bimonthly billing periods.
+GAP_DAYS = 120
+
+
+def reading_gaps(readings: DataFrame, accounts: DataFrame, min_gap_days: int = GAP_DAYS) -> DataFrame:
+    """Accounts whose meter went silent for more than ``min_gap_days`` between readings.
+
+    Works on the distinct (account, reading day) pairs, so even the bulk
+    account contributes at most one row per day and the per-account window
+    is bounded by the calendar, not by its number of readings.
+    Columns: account_id, alcaldia, huecos (gaps over the limit), dias_hueco
+    (longest gap in days), desde and hasta (the days around the longest gap;
+    the earliest such gap on ties).
+    """
+    days = (valid_readings(readings, ["account_id", "fecha_lectura"])
+            .select("account_id", F.to_date("fecha_lectura").alias("dia")).distinct())
+    w = Window.partitionBy("account_id").orderBy("dia")
+    gaps = (days.select("account_id", F.lag("dia").over(w).alias("desde"), F.col("dia").alias("hasta"))
+                .where(F.col("desde").isNotNull())
+                .withColumn("dias", F.datediff("hasta", "desde"))
+                .where(F.col("dias") > min_gap_days))
+    longest = gaps.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("huecos"),
+        F.max_by(F.struct("dias", "desde", "hasta"),
+                 F.struct(F.col("dias"), F.negative(F.unix_date("desde")))).alias("g"))
+    return (longest.join(accounts.select("account_id", "alcaldia"), "account_id", "left")
+                   .select("account_id", "alcaldia", F.col("huecos").cast("long").alias("huecos"),
+                           F.col("g.dias").alias("dias_hueco"), F.col("g.desde").alias("desde"),
+                           F.col("g.hasta").alias("hasta")))

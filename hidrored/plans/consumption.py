@@ -148,3 +148,27 @@ UNION ALL SELECT 'zona_desconocida', zona_desconocida::BIGINT FROM c
 UNION ALL SELECT 'tardia', tardia::BIGINT FROM c
 UNION ALL SELECT 'cuenta_desconocida', cuenta_desconocida::BIGINT FROM c
 """
+
+
+def meter_reading_gaps(spark: SparkSession, data_dir: str,
+                       min_gap_days: int = rd.GAP_DAYS) -> DataFrame:
+    """Accounts whose readings stop for longer than two billing periods (broken or tampered meters)."""
+    inp = Inputs(spark, data_dir)
+    return rd.reading_gaps(
+        inp.table("meter_readings", "reading_id", "account_id", "fecha_lectura", "consumo_m3"),
+        inp.table("accounts", "account_id", "alcaldia"), min_gap_days)
+
+
+METER_READING_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT account_id, fecha_lectura::DATE AS dia FROM meter_readings
+           WHERE consumo_m3 IS NOT NULL),
+g AS (SELECT account_id, lag(dia) OVER (PARTITION BY account_id ORDER BY dia) AS desde,
+             dia AS hasta FROM d),
+big AS (SELECT account_id, desde, hasta, (hasta - desde)::INTEGER AS dias FROM g
+        WHERE desde IS NOT NULL AND hasta - desde > {rd.GAP_DAYS}),
+top AS (SELECT account_id, count(*) OVER (PARTITION BY account_id) AS huecos, dias, desde, hasta
+        FROM big
+        QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY dias DESC, desde) = 1)
+SELECT t.account_id, a.alcaldia, t.huecos::BIGINT AS huecos, t.dias AS dias_hueco, t.desde, t.hasta
+FROM top t LEFT JOIN accounts a USING (account_id)
+"""

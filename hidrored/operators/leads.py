@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hidrored.functions.time import local_instant_lit
+from hidrored.operators.tables import apply_defaults, first_by_key
 
 # Valid lead statuses, in their stored spelling; "Nuevo" is the default.
 STATUSES = ("Nuevo", "En Seguimiento", "Atendido")
@@ -32,9 +33,8 @@ def normalize_status(col: Column) -> Column:
 
 def with_defaults(leads: DataFrame, load_instant: datetime) -> DataFrame:
     """Every column kept; status normalised; missing fecha_registro = load time at UTC-6."""
-    return (leads.withColumn("status", normalize_status(F.col("status")))
-                 .withColumn("fecha_registro",
-                             F.coalesce(F.col("fecha_registro"), local_instant_lit(load_instant))))
+    normalized = leads.withColumn("status", normalize_status(F.col("status")))
+    return apply_defaults(normalized, {"fecha_registro": local_instant_lit(load_instant)})
 
 
 def is_accepted(nombre: Column, email: Column) -> Column:
@@ -55,9 +55,10 @@ def valid_changes(changes: DataFrame, leads: DataFrame) -> tuple[DataFrame, Data
     """(valid, rejected) status changes.
 
     Valid: the new status is a valid value (trimmed, any case) and the lead
-    exists. Repeated change rows are one change.
+    exists. Repeated change rows are copies (equal in every column), so one
+    ``distinct`` keeps one of each without a sort.
     """
-    distinct = changes.dropDuplicates(["change_id"])
+    distinct = changes.distinct()
     tagged = (distinct.withColumn("status", canonical_status(F.col("nuevo_estatus")))
                       .join(leads.select(F.col("id").alias("lead_id"), F.lit(True).alias("__exists")),
                             "lead_id", "left"))
@@ -94,11 +95,8 @@ def funnel(current: DataFrame) -> DataFrame:
 
 def first_by_email(leads: DataFrame) -> DataFrame:
     """Per normalised address: the smallest-id lead, its name and the number of leads."""
-    email_norm = F.lower(F.trim(F.col("email")))
-    keyed = leads.select(email_norm.alias("email_norm"), "id", "nombre").where(
-        F.col("email_norm").isNotNull() & (F.col("email_norm") != ""))
-    agg = keyed.groupBy("email_norm").agg(
-        F.min_by(F.struct("id", "nombre"), F.col("id")).alias("f"),
-        F.count(F.lit(1)).alias("envios"))
-    return agg.select("email_norm", F.col("f.id").alias("id"), F.col("f.nombre").alias("nombre"),
-                      "envios")
+    trimmed = F.trim(F.col("email"))
+    email_norm = F.when(trimmed != "", F.lower(trimmed))
+    firsts = first_by_key(leads.select("id", "nombre", "email"), email_norm, ["id"],
+                          key_name="email_norm", count_name="envios")
+    return firsts.select("email_norm", "id", "nombre", "envios")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidrored.functions import display
+from hidrored.operators import tables as tbl
 from hidrored.operators.stats import attach_one_row
 from hidrored.functions.risk import ALTO, DEFAULT_THRESHOLD, classify_risk, risk_rank
 from hidrored.operators.readings import with_position
@@ -206,24 +207,5 @@ CONSTRAINT_RULES = [
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(tabla, columna, regla, filas) for every rule, 0 included.
-
-    Not-null counts rows whose value is null; unique counts every copy of a
-    non-null value that occurs more than once (a group-by on the key with
-    partial aggregation, then a sum).
-    """
-    parts = []
-    for tabla, columna, regla in CONSTRAINT_RULES:
-        df = tables[tabla]
-        if regla == "not_null":
-            cnt = df.agg(F.count_if(F.col(columna).isNull()).alias("filas"))
-        else:
-            cnt = (df.where(F.col(columna).isNotNull()).groupBy(columna)
-                     .agg(F.count(F.lit(1)).alias("n"))
-                     .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("filas")))
-        parts.append(cnt.select(F.lit(tabla).alias("tabla"), F.lit(columna).alias("columna"),
-                                F.lit(regla).alias("regla"), F.col("filas").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(tabla, columna, regla, filas) for every declared rule, 0 included."""
+    return tbl.constraint_violations(tables, CONSTRAINT_RULES)

@@ -45,9 +45,12 @@ def account_master_table(spark: SparkSession, inp: Inputs) -> DataFrame:
 
 
 def account_features(spark: SparkSession, inp: Inputs) -> DataFrame:
-    """Account master plus z-scores of the detection features, stored and cached."""
+    """Account master plus z-scores of the detection features, stored and read back.
+
+    Iterative fits cache their own narrow projection of it while they run.
+    """
     master = account_master_table(spark, inp)
-    return materialize(spark, sc.with_zscores(master), "account_features").persist()
+    return materialize(spark, sc.with_zscores(master), "account_features")
 
 
 def build_account_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +226,6 @@ def scored_accounts(spark: SparkSession, inp: Inputs) -> DataFrame:
     feats = account_features(spark, inp)
     models = sc.fit_models(feats, SPEC)
     scored = materialize(spark, sc.apply_models(feats, models), "account_scored")
-    feats.unpersist()
     return sc.finish(scored, models, SPEC)
 
 

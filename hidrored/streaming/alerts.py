@@ -37,7 +37,6 @@ def frozen_models(spark: SparkSession, inp: Inputs):
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in sc.FEATURES],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in sc.FEATURES]).first().asDict()
     profile = feats.select(*master_cols)
-    feats.unpersist()
     return profile, stats, models
 
 

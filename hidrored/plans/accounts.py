@@ -21,7 +21,6 @@ from hidrored.operators.readings import with_position
 from hidrored.operators.reports import reports_by_account
 from hidrored.operators.stats import attach_one_row, exact_median
 from hidrored.plans.common import Inputs, materialize
-from hidrored.session import store_dir
 from hidrored.sources.tables import overwrite_partitions
 
 KEY = "account_id"
@@ -40,8 +39,8 @@ def account_master_table(spark: SparkSession, inp: Inputs) -> DataFrame:
         inp.table("census", "alcaldia", "poblacion"),
         inp.table("meter_readings", "reading_id", "account_id", "consumo_m3"),
         inp.table("fault_reports", "account_id"))
-    unfilled = materialize(spark, raw, "account_master_unfilled")
-    return materialize(spark, ms.fill_account_master(unfilled), "account_master")
+    unfilled = materialize(inp, raw, "account_master_unfilled")
+    return materialize(inp, ms.fill_account_master(unfilled), "account_master")
 
 
 def account_features(spark: SparkSession, inp: Inputs) -> DataFrame:
@@ -50,7 +49,7 @@ def account_features(spark: SparkSession, inp: Inputs) -> DataFrame:
     Iterative fits cache their own narrow projection of it while they run.
     """
     master = account_master_table(spark, inp)
-    return materialize(spark, sc.with_zscores(master), "account_features")
+    return materialize(inp, sc.with_zscores(master), "account_features")
 
 
 def build_account_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +146,9 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_anomalies(spark: SparkSession, data_dir: str,
                    contamination: float = sc.DEFAULT_CONTAMINATION) -> DataFrame:
     """-1 for the most isolated ``contamination`` share of accounts, else 1."""
-    feats = account_features(spark, Inputs(spark, data_dir))
-    scores = materialize(spark, sc.isolation_scores(feats.select(KEY, *sc.Z_FEATURES), KEY),
+    inp = Inputs(spark, data_dir)
+    feats = account_features(spark, inp)
+    scores = materialize(inp, sc.isolation_scores(feats.select(KEY, *sc.Z_FEATURES), KEY),
                          "account_scores")
     return sc.flag_from_scores(scores, KEY, contamination)
 
@@ -225,7 +225,7 @@ def scored_accounts(spark: SparkSession, inp: Inputs) -> DataFrame:
     """
     feats = account_features(spark, inp)
     models = sc.fit_models(feats, SPEC)
-    scored = materialize(spark, sc.apply_models(feats, models), "account_scored")
+    scored = materialize(inp, sc.apply_models(feats, models), "account_scored")
     return sc.finish(scored, models, SPEC)
 
 
@@ -235,8 +235,9 @@ ACCOUNT_RESULT_COLUMNS = [KEY, "alcaldia", "cluster", "es_anomalia", "consumo_te
 
 def score_account_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full account scoring; writes the ``account_results`` table and returns it."""
-    out = scored_accounts(spark, Inputs(spark, data_dir))
-    return materialize(spark, out.select(*ACCOUNT_RESULT_COLUMNS, "consumo_total"),
+    inp = Inputs(spark, data_dir)
+    out = scored_accounts(spark, inp)
+    return materialize(inp, out.select(*ACCOUNT_RESULT_COLUMNS, "consumo_total"),
                        "account_results").select(*ACCOUNT_RESULT_COLUMNS)
 
 
@@ -310,13 +311,14 @@ def publish_account_results(spark: SparkSession, data_dir: str, *,
     and other dates stay as they are.
     """
     local = local_instant(parse_instant(run_instant))
-    scored = scored_accounts(spark, Inputs(spark, data_dir))
+    inp = Inputs(spark, data_dir)
+    scored = scored_accounts(spark, inp)
     rows = scored.select(
         KEY, "alcaldia", "consumo_total", "desviacion_consumo",
         (F.col("es_anomalia") == -1).alias("es_anomalia"), "riesgo",
         F.lit(local.isoformat(sep=" ")).cast("timestamp_ntz").alias("fecha_analisis"),
         F.lit(local.date()).alias("fecha"))
-    path = store_dir(spark, "account_results_by_date")
+    path = inp.store("account_results_by_date")
     overwrite_partitions(rows, path, ["fecha"])
     stored = spark.read.parquet(path).where(F.col("fecha") == F.lit(local.date()))
     return stored.select(KEY, "alcaldia", "consumo_total", "desviacion_consumo", "es_anomalia",

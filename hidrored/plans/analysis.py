@@ -19,7 +19,6 @@ from hidrored.operators import scoring as sc
 from hidrored.operators.stats import attach_one_row, exact_median
 from hidrored.plans.common import Inputs, materialize
 from hidrored.plans.master import write_master
-from hidrored.session import store_dir
 from hidrored.sources import schemas
 from hidrored.sources.tables import overwrite_partitions, read_stored
 
@@ -35,11 +34,11 @@ def zone_results(spark: SparkSession, inp: Inputs) -> DataFrame:
     master = write_master(spark, inp)
     if master.limit(1).count() == 0:
         raise ValueError("the zone master is empty; nothing to score")
-    feats = materialize(spark, sc.with_zscores(master), "master_features")
+    feats = materialize(inp, sc.with_zscores(master), "master_features")
     models = sc.fit_models(feats, SPEC)
-    scored = materialize(spark, sc.apply_models(feats, models), "master_scored")
+    scored = materialize(inp, sc.apply_models(feats, models), "master_scored")
     out = sc.finish(scored, models, SPEC).withColumnRenamed("cluster", "cluster_kmeans")
-    return materialize(spark, out.select(*RESULT_COLUMNS), "results")
+    return materialize(inp, out.select(*RESULT_COLUMNS), "results")
 
 
 def score_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +48,9 @@ def score_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_anomalias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The given ``anomalias`` rows plus every run published by this library."""
-    base = Inputs(spark, data_dir).table("anomalias")
-    published = read_stored(spark, store_dir(spark, PUBLISHED))
+    inp = Inputs(spark, data_dir)
+    base = inp.table("anomalias")
+    published = read_stored(spark, inp.store(PUBLISHED))
     if published is None:
         return base
     return base.unionByName(published.select(*base.columns))
@@ -64,7 +64,7 @@ def publish(spark: SparkSession, inp: Inputs, results: DataFrame, instant: datet
     """Append the results as one run of ``anomalias``; returns the appended rows."""
     local = local_instant(instant)
     run = _run_key(local)
-    path = store_dir(spark, PUBLISHED)
+    path = inp.store(PUBLISHED)
     base_ids = inp.table("anomalias", "id")
     published = read_stored(spark, path)
     if published is not None:

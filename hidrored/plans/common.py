@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +22,34 @@ class Inputs:
     def table(self, name: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, list(columns) if columns else None)
 
+    @cached_property
+    def tag(self) -> str:
+        """Short stable name of the data folder, used to scope stored tables."""
+        return "data-" + hashlib.sha1(self.data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+    def store(self, *parts: str) -> str:
+        """Folder in the job store for a table derived from this data folder.
+
+        Scoping by source keeps jobs over different folders in one session
+        from overwriting each other's stored tables.
+        """
+        return store_dir(self.spark, self.tag, *parts)
+
     @cached_property
     def resolver(self) -> ZoneResolver:
         return ZoneResolver(self.table("boroughs", "alcaldia"),
                             self.table("zone_aliases", "alias", "alcaldia"))
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def materialize(inp: Inputs, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` in the job store and return it read back.
 
     Cuts the lineage before iterative or multi-pass steps: a lost executor
     then re-reads the stored table instead of recomputing the whole plan.
     """
-    path = store_dir(spark, name)
+    path = inp.store(name)
     write_parquet(df, path)
-    return spark.read.parquet(path)
+    return inp.spark.read.parquet(path)
 
 
 # DuckDB expressions used by the oracle SQL of the jobs: the zone-key

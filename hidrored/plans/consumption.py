@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hidrored.operators import readings as rd
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
-from hidrored.session import store_dir
 from hidrored.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
@@ -30,10 +29,10 @@ def load_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both outputs come from one de-duplicated, keyed table; keep it for the second write.
     tagged = rd.tag_readings(inp.resolver, inp.table("meter_readings")).persist()
     clean, rejected = rd.split_tagged(tagged)
-    clean_path = store_dir(spark, "meter_readings_clean")
+    clean_path = inp.store("meter_readings_clean")
     write_parquet(clean.withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month")),
                   clean_path, partition_by=["mes"])
-    write_parquet(rejected, store_dir(spark, "meter_readings_quarantine"))
+    write_parquet(rejected, inp.store("meter_readings_quarantine"))
     tagged.unpersist()
     return spark.read.parquet(clean_path).select(*READING_COLUMNS)
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hidrored.functions.time import parse_instant
 from hidrored.operators import leads as ld
 from hidrored.plans.common import Inputs
-from hidrored.session import path_exists, store_dir
+from hidrored.session import path_exists
 from hidrored.sources import schemas
 from hidrored.sources.tables import write_parquet
 
@@ -49,9 +48,9 @@ def ingest_leads(spark: SparkSession, data_dir: str, *,
     """
     inp = Inputs(spark, data_dir)
     accepted, rejected = ld.split_submissions(inp.table("leads"), parse_instant(load_instant))
-    write_parquet(rejected, store_dir(spark, "leads_quarantine"))
-    target = store_dir(spark, "leads")
-    staged_path = store_dir(spark, "leads_staged")
+    write_parquet(rejected, inp.store("leads_quarantine"))
+    target = inp.store("leads")
+    staged_path = inp.store("leads_staged")
     write_parquet(accepted.select(*LEAD_COLUMNS), staged_path)
     staged = spark.read.schema(schemas.LEADS).parquet(staged_path)
     new_rows = staged
@@ -83,12 +82,12 @@ def apply_lead_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     _, rejected = ld.valid_changes(inp.table("lead_status_changes"), inp.table("leads", "id"))
-    write_parquet(rejected, store_dir(spark, "lead_status_changes_rejected"))
+    write_parquet(rejected, inp.store("lead_status_changes_rejected"))
     current = _current_status(inp)
     updated = (inp.table("leads").drop("status")
                .join(current.select("id", "status"), "id", "left")
                .select(*LEAD_COLUMNS))
-    root = store_dir(spark, "leads_versions")
+    root = inp.store("leads_versions")
     version = 1
     while path_exists(spark, f"{root}/version={version}"):
         version += 1

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hidrored.operators import master as ms
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, materialize, norm_sql
-from hidrored.session import store_dir
 from hidrored.sources import schemas
 from hidrored.sources.tables import read_csv, write_csv, write_parquet
 
@@ -29,7 +28,7 @@ def zone_master(inp: Inputs) -> DataFrame:
         inp.table("census", "alcaldia", "poblacion"),
         inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3"),
         inp.table("fault_reports", "alcaldia"))
-    return ms.fill_master(materialize(inp.spark, raw, "master_unfilled"))
+    return ms.fill_master(materialize(inp, raw, "master_unfilled"))
 
 
 def unknown_zone_rows(inp: Inputs) -> DataFrame:
@@ -49,9 +48,9 @@ def write_master(spark: SparkSession, inp: Inputs) -> DataFrame:
     Raw zone texts that match no borough are written to
     ``master_unknown_zones`` so they can be added as aliases.
     """
-    path = store_dir(spark, MASTER_TABLE)
+    path = inp.store(MASTER_TABLE)
     write_parquet(zone_master(inp), path)
-    unknown_path = store_dir(spark, "master_unknown_zones")
+    unknown_path = inp.store("master_unknown_zones")
     write_parquet(unknown_zone_rows(inp), unknown_path)
     return spark.read.schema(schemas.MASTER).parquet(path)
 
@@ -99,8 +98,9 @@ def export_master_csv(spark: SparkSession, data_dir: str, path: str | None = Non
     ``path`` defaults to ``master_csv`` in the job store. The read-back uses
     the master schema, so the returned rows equal the master.
     """
-    out = path or store_dir(spark, "master_csv")
-    write_csv(zone_master(Inputs(spark, data_dir)), out)
+    inp = Inputs(spark, data_dir)
+    out = path or inp.store("master_csv")
+    write_csv(zone_master(inp), out)
     return read_csv(spark, out, schemas.MASTER)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.operators import zones
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
-from hidrored.session import store_dir
 from hidrored.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
@@ -25,7 +24,7 @@ def load_zone_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, unmatched = zones.zone_reference(
         inp.resolver, inp.table("boroughs"), inp.table("census", "alcaldia", "poblacion"),
         inp.table("zone_aliases"))
-    path = store_dir(spark, "zone_reference_unmatched")
+    path = inp.store("zone_reference_unmatched")
     write_parquet(unmatched, path)
     n = spark.read.parquet(path).count()
     if n:

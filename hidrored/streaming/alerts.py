@@ -31,7 +31,7 @@ def frozen_models(spark: SparkSession, inp: Inputs):
     """Fit and freeze the account models; returns (profile table, z statistics, models)."""
     feats = account_features(spark, inp)
     models = sc.fit_models(feats, sc.ACCOUNT_SPEC)
-    scored = materialize(spark, sc.apply_models(feats, models), "account_scored")
+    scored = materialize(inp, sc.apply_models(feats, models), "account_scored")
     sc.finish(scored, models, sc.ACCOUNT_SPEC)
     master_cols = ["account_id", "alcaldia", "habitantes", "total_reportes", "densidad_poblacional"]
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in sc.FEATURES],
@@ -52,7 +52,7 @@ def stream_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     root = stream_root(spark, "account_alerts", data_dir)
     profile, stats, models = frozen_models(spark, inp)
-    profile = materialize(spark, profile, "account_alert_profile")
+    profile = materialize(inp, profile, "account_alert_profile")
     totals = (read_feed(spark, data_dir, "meter_readings")
               .withColumn("evento", event_time("fecha_carga"))
               .withWatermark("evento", "1 day")

@@ -79,7 +79,7 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str,
     reports = inp.table("fault_reports", "folio", "alcaldia", "fecha_reporte")
     done = _committed(spark, root)
     boroughs = inp.table("boroughs", "alcaldia", "superficie_km2")
-    population = materialize(spark, population_by_zone(inp.resolver, inp.table("census", "alcaldia",
+    population = materialize(inp, population_by_zone(inp.resolver, inp.table("census", "alcaldia",
                                                                                 "poblacion")),
                              "incremental_population")
     ledger_r, ledger_f = f"{root}/ledger_readings", f"{root}/ledger_reports"

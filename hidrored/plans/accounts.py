@@ -21,7 +21,7 @@ from hidrored.operators.readings import with_position
 from hidrored.operators.reports import reports_by_account
 from hidrored.operators.stats import attach_one_row, exact_median
 from hidrored.plans.common import Inputs, materialize
-from hidrored.sources.tables import overwrite_partitions
+from hidrored.sources.store import write_partition
 
 KEY = "account_id"
 SPEC = sc.ACCOUNT_SPEC
@@ -306,9 +306,10 @@ def publish_account_results(spark: SparkSession, data_dir: str, *,
                             run_instant: str | datetime) -> DataFrame:
     """Store one scoring run of all accounts, partitioned by local run date.
 
-    Only the run's date partition is replaced (dynamic partition overwrite,
-    committed as one job), so a rerun after a stop leaves one complete copy
-    and other dates stay as they are.
+    The run is written as a new committed version of its date's partition,
+    which replaces that date's earlier rows for every reader (the newest
+    version of a date wins); other dates stay as they are. A stopped write is
+    never committed, so a rerun leaves exactly one complete copy.
     """
     local = local_instant(parse_instant(run_instant))
     inp = Inputs(spark, data_dir)
@@ -316,11 +317,10 @@ def publish_account_results(spark: SparkSession, data_dir: str, *,
     rows = scored.select(
         KEY, "alcaldia", "consumo_total", "desviacion_consumo",
         (F.col("es_anomalia") == -1).alias("es_anomalia"), "riesgo",
-        F.lit(local.isoformat(sep=" ")).cast("timestamp_ntz").alias("fecha_analisis"),
-        F.lit(local.date()).alias("fecha"))
-    path = inp.store("account_results_by_date")
-    overwrite_partitions(rows, path, ["fecha"])
-    stored = spark.read.parquet(path).where(F.col("fecha") == F.lit(local.date()))
+        F.lit(local.isoformat(sep=" ")).cast("timestamp_ntz").alias("fecha_analisis"))
+    path = write_partition(rows, inp.store("account_results_by_date"), "fecha",
+                           local.date().isoformat())
+    stored = spark.read.parquet(path)
     return stored.select(KEY, "alcaldia", "consumo_total", "desviacion_consumo", "es_anomalia",
                          "riesgo", "fecha_analisis")
 

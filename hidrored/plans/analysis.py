@@ -2,9 +2,10 @@
 
 The stored ``anomalias`` table is the given table plus the runs this library
 publishes. Published runs live in the job store under
-``anomalias_published``, partitioned by run; publishing replaces exactly one
-run partition in a single committed job, so republishing the same instant is
-idempotent and a stopped run leaves no partial run behind.
+``anomalias_published``, one partition per run. Publishing writes a new
+committed version of the run's partition, and readers take the newest
+version of each run: republishing the same instant replaces that run's rows,
+and a stopped publish (never committed) leaves no partial run behind.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hidrored.operators.stats import attach_one_row, exact_median
 from hidrored.plans.common import Inputs, materialize
 from hidrored.plans.master import write_master
 from hidrored.sources import schemas
-from hidrored.sources.tables import overwrite_partitions, read_stored
+from hidrored.sources.store import read_partitions, write_partition
 
 SPEC = sc.ZONE_SPEC
 PUBLISHED = "anomalias_published"
@@ -50,7 +51,7 @@ def stored_anomalias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The given ``anomalias`` rows plus every run published by this library."""
     inp = Inputs(spark, data_dir)
     base = inp.table("anomalias")
-    published = read_stored(spark, inp.store(PUBLISHED))
+    published = read_partitions(spark, inp.store(PUBLISHED), "corrida")
     if published is None:
         return base
     return base.unionByName(published.select(*base.columns))
@@ -64,9 +65,9 @@ def publish(spark: SparkSession, inp: Inputs, results: DataFrame, instant: datet
     """Append the results as one run of ``anomalias``; returns the appended rows."""
     local = local_instant(instant)
     run = _run_key(local)
-    path = inp.store(PUBLISHED)
+    root = inp.store(PUBLISHED)
     base_ids = inp.table("anomalias", "id")
-    published = read_stored(spark, path)
+    published = read_partitions(spark, root, "corrida")
     if published is not None:
         base_ids = base_ids.unionByName(published.where(F.col("corrida") != run).select("id"))
     max_id = base_ids.agg(F.max("id").alias("m")).first()["m"] or 0
@@ -75,11 +76,9 @@ def publish(spark: SparkSession, inp: Inputs, results: DataFrame, instant: datet
         (F.lit(max_id) + F.row_number().over(Window.orderBy("alcaldia"))).cast("long").alias("id"),
         "alcaldia", F.col("poblacion").cast("long").alias("poblacion"), "consumo_total",
         "desviacion_consumo", (F.col("es_anomalia") == -1).alias("es_anomalia"), "riesgo",
-        F.lit(local.isoformat(sep=" ")).cast("timestamp_ntz").alias("fecha_analisis"),
-        F.lit(run).alias("corrida"))
-    overwrite_partitions(rows, path, ["corrida"])
-    appended = spark.read.parquet(path).where(F.col("corrida") == run)
-    return appended.select(*schemas.ANOMALIAS.fieldNames())
+        F.lit(local.isoformat(sep=" ")).cast("timestamp_ntz").alias("fecha_analisis"))
+    path = write_partition(rows, root, "corrida", run)
+    return spark.read.schema(schemas.ANOMALIAS).parquet(path)
 
 
 def publish_results(spark: SparkSession, data_dir: str, *,

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.operators.zones import ZoneResolver
 from hidrored.session import store_dir
-from hidrored.sources.tables import read_table, write_parquet
+from hidrored.sources.store import write_version
+from hidrored.sources.tables import read_table
 
 
 class Inputs:
@@ -42,13 +43,12 @@ class Inputs:
 
 
 def materialize(inp: Inputs, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` in the job store and return it read back.
+    """Write ``df`` as a new version of table ``name`` in the job store; return it read back.
 
     Cuts the lineage before iterative or multi-pass steps: a lost executor
     then re-reads the stored table instead of recomputing the whole plan.
     """
-    path = inp.store(name)
-    write_parquet(df, path)
+    path = write_version(df, inp.store(name))
     return inp.spark.read.parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hidrored.operators import readings as rd
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
-from hidrored.sources.tables import write_parquet
+from hidrored.sources.store import write_version
 
 log = logging.getLogger(__name__)
 
@@ -20,19 +20,19 @@ READING_COLUMNS = ["reading_id", "account_id", "alcaldia", "fecha_lectura", "con
 def load_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings table: one row per reading with usable consumption and a known borough.
 
-    Writes the clean table partitioned by month of reading (``mes``) and the
-    rejected readings with their reason to ``meter_readings_quarantine``,
-    both in overwrite mode so a rerun after a stop leaves the same tables.
-    Returns the clean table as read back from storage.
+    Writes a new version of the clean table partitioned by month of reading
+    (``mes``) and of ``meter_readings_quarantine`` (rejected readings with
+    their reason). A stopped run leaves no committed version; a rerun writes
+    the same table again. Returns the clean table as read back from storage.
     """
     inp = Inputs(spark, data_dir)
     # Both outputs come from one de-duplicated, keyed table; keep it for the second write.
     tagged = rd.tag_readings(inp.resolver, inp.table("meter_readings")).persist()
     clean, rejected = rd.split_tagged(tagged)
-    clean_path = inp.store("meter_readings_clean")
-    write_parquet(clean.withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month")),
-                  clean_path, partition_by=["mes"])
-    write_parquet(rejected, inp.store("meter_readings_quarantine"))
+    clean_path = write_version(
+        clean.withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month")),
+        inp.store("meter_readings_clean"), partition_by=["mes"])
+    write_version(rejected, inp.store("meter_readings_quarantine"))
     tagged.unpersist()
     return spark.read.parquet(clean_path).select(*READING_COLUMNS)
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.functions.time import parse_instant
 from hidrored.operators import leads as ld
-from hidrored.plans.common import Inputs
-from hidrored.session import path_exists
+from hidrored.plans.common import Inputs, materialize
 from hidrored.sources import schemas
-from hidrored.sources.tables import write_parquet
+from hidrored.sources.store import read_appends, write_version
 
 LEAD_COLUMNS = ["id", "nombre", "email", "empresa", "interes", "mensaje", "status",
                 "fecha_registro"]
@@ -42,22 +41,19 @@ def ingest_leads(spark: SparkSession, data_dir: str, *,
                  load_instant: str | datetime) -> DataFrame:
     """Validate submissions, apply defaults and append accepted leads to the leads table.
 
-    Rejected submissions are written to ``leads_quarantine``. Accepted rows
-    whose id is already stored are not appended again, so a rerun adds no
-    lead twice. Returns the accepted submissions.
+    Rejected submissions are written to ``leads_quarantine``. The leads table
+    is an append log: each run appends one committed version holding the
+    accepted rows whose id is not stored yet, so a rerun adds no lead twice.
+    Returns the accepted submissions.
     """
     inp = Inputs(spark, data_dir)
     accepted, rejected = ld.split_submissions(inp.table("leads"), parse_instant(load_instant))
-    write_parquet(rejected, inp.store("leads_quarantine"))
+    write_version(rejected, inp.store("leads_quarantine"))
     target = inp.store("leads")
-    staged_path = inp.store("leads_staged")
-    write_parquet(accepted.select(*LEAD_COLUMNS), staged_path)
-    staged = spark.read.schema(schemas.LEADS).parquet(staged_path)
-    new_rows = staged
-    if path_exists(spark, target):
-        stored = spark.read.schema(schemas.LEADS).parquet(target).select("id")
-        new_rows = staged.join(stored, "id", "left_anti")
-    new_rows.write.mode("append").parquet(target)
+    staged = materialize(inp, accepted.select(*LEAD_COLUMNS), "leads_staged")
+    stored = read_appends(spark, target, schemas.LEADS)
+    new_rows = staged if stored is None else staged.join(stored.select("id"), "id", "left_anti")
+    write_version(new_rows, target)
     return staged
 
 
@@ -76,22 +72,18 @@ def _current_status(inp: Inputs) -> DataFrame:
 def apply_lead_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's status after the latest valid posted change.
 
-    Writes the updated leads table as a new version under
-    ``leads_versions/version=<n>`` (the previous versions stay) and the
-    rejected changes to ``lead_status_changes_rejected``.
+    Writes the updated leads table as a new version under ``leads_versions``
+    (the previous versions stay) and the rejected changes to
+    ``lead_status_changes_rejected``.
     """
     inp = Inputs(spark, data_dir)
     _, rejected = ld.valid_changes(inp.table("lead_status_changes"), inp.table("leads", "id"))
-    write_parquet(rejected, inp.store("lead_status_changes_rejected"))
+    write_version(rejected, inp.store("lead_status_changes_rejected"))
     current = _current_status(inp)
     updated = (inp.table("leads").drop("status")
                .join(current.select("id", "status"), "id", "left")
                .select(*LEAD_COLUMNS))
-    root = inp.store("leads_versions")
-    version = 1
-    while path_exists(spark, f"{root}/version={version}"):
-        version += 1
-    write_parquet(updated, f"{root}/version={version}")
+    write_version(updated, inp.store("leads_versions"))
     return current
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hidrored.operators import master as ms
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, materialize, norm_sql
 from hidrored.sources import schemas
-from hidrored.sources.tables import read_csv, write_csv, write_parquet
+from hidrored.sources.store import write_version
+from hidrored.sources.tables import CSV_OPTIONS, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +44,14 @@ def unknown_zone_rows(inp: Inputs) -> DataFrame:
 
 
 def write_master(spark: SparkSession, inp: Inputs) -> DataFrame:
-    """Write the zone master (replacing the previous one) and return it read back.
+    """Write a new version of the zone master (it replaces the previous one as the
+    current version) and return it read back.
 
     Raw zone texts that match no borough are written to
     ``master_unknown_zones`` so they can be added as aliases.
     """
-    path = inp.store(MASTER_TABLE)
-    write_parquet(zone_master(inp), path)
-    unknown_path = inp.store("master_unknown_zones")
-    write_parquet(unknown_zone_rows(inp), unknown_path)
+    path = write_version(zone_master(inp), inp.store(MASTER_TABLE))
+    write_version(unknown_zone_rows(inp), inp.store("master_unknown_zones"))
     return spark.read.schema(schemas.MASTER).parquet(path)
 
 
@@ -92,15 +92,15 @@ FROM m
 """
 
 
-def export_master_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the zone master as a header CSV folder (overwrite) and read it back.
+def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the zone master as a header CSV folder and read it back.
 
-    ``path`` defaults to ``master_csv`` in the job store. The read-back uses
-    the master schema, so the returned rows equal the master.
+    Each export is a new version under ``master_csv`` in the job store (the
+    newest one is the current export); earlier files are never deleted. The
+    read-back uses the master schema, so the returned rows equal the master.
     """
     inp = Inputs(spark, data_dir)
-    out = path or inp.store("master_csv")
-    write_csv(zone_master(inp), out)
+    out = write_version(zone_master(inp), inp.store("master_csv"), fmt="csv", **CSV_OPTIONS)
     return read_csv(spark, out, schemas.MASTER)
 
 

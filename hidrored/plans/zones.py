@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.operators import zones
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
-from hidrored.sources.tables import write_parquet
+from hidrored.sources.store import write_version
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +24,7 @@ def load_zone_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, unmatched = zones.zone_reference(
         inp.resolver, inp.table("boroughs"), inp.table("census", "alcaldia", "poblacion"),
         inp.table("zone_aliases"))
-    path = inp.store("zone_reference_unmatched")
-    write_parquet(unmatched, path)
+    path = write_version(unmatched, inp.store("zone_reference_unmatched"))
     n = spark.read.parquet(path).count()
     if n:
         log.warning("%d census or alias spellings match no borough; see %s", n, path)

@@ -1,13 +1,13 @@
 """Declared schemas, readers and writers."""
 
-from hidrored.sources.tables import (
-    read_csv,
-    read_stored,
-    read_table,
-    write_csv,
-    write_parquet,
-    overwrite_partitions,
+from hidrored.sources.store import (
+    read_appends,
+    read_latest,
+    read_partitions,
+    write_partition,
+    write_version,
 )
+from hidrored.sources.tables import read_csv, read_stored, read_table, write_csv, write_parquet
 
-__all__ = ["read_csv", "read_stored", "read_table", "write_csv", "write_parquet",
-           "overwrite_partitions"]
+__all__ = ["read_appends", "read_csv", "read_latest", "read_partitions", "read_stored",
+           "read_table", "write_csv", "write_parquet", "write_partition", "write_version"]

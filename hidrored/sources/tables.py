@@ -38,38 +38,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.option("inferSchema", True).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a header CSV folder, no index column.
+# Options of the CSV files written and read here: a header line, and fields
+# holding a comma, quote or line break quoted with quotes doubled, so text
+# reads back unchanged.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false"}
+
 
-    Fields holding a comma, quote or line break are quoted and quotes doubled,
-    so the text reads back unchanged through :func:`read_csv`.
-    """
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("escape", '"')
-       .option("quoteAll", False)
-       .csv(path))
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a header CSV folder (no index column) at a new ``path``; never overwrites."""
+    writer = df.write.mode("errorifexists")
+    for key, value in CSV_OPTIONS.items():
+        writer = writer.option(key, value)
+    writer.csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet table. Rerunning after a stop yields the same table."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table at a new ``path``; never overwrites."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Read a table written by a job, or None when it does not exist yet."""
     if not path_exists(spark, path):

@@ -7,8 +7,8 @@ object. The readings feed is read as a stream; copies are dropped by a
 watermark-bounded de-duplication, and a streaming aggregation keeps each
 account's running consumption in the state store (one row per account,
 checkpointed). Every micro-batch re-scores only the accounts whose total
-changed and writes their alerts (risk Alto or Medio) to its own
-``batch=<id>`` folder, so a replayed batch replaces its own output.
+changed and writes their alerts (risk Alto or Medio) as a new version of its
+own ``batch=<id>`` partition, so a replayed batch replaces its own output.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from hidrored.operators import scoring as sc
 from hidrored.plans.accounts import account_features
 from hidrored.plans.common import Inputs, materialize
-from hidrored.session import path_exists
+from hidrored.streaming.common import (batch_writer, read_batches, read_feed, run_available,
+                                       stream_root)
 from hidrored.streaming.feeds import event_time
-from hidrored.streaming.common import batch_writer, read_feed, run_available, stream_root
 
 ALERT_COLUMNS = ["account_id", "alcaldia", "consumo_total", "cluster", "score", "es_anomalia",
                  "consumo_teorico_esperado", "desviacion_consumo", "riesgo", "lote"]
@@ -77,8 +77,9 @@ def stream_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_writer(f"{root}/alerts", lambda b: score_batch(b, batch_id))(batch, batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
-    if not path_exists(spark, f"{root}/alerts"):
+    out = read_batches(spark, f"{root}/alerts")
+    if out is None:
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(ALERT_COLUMNS, ["long", "string", "double", "int", "double",
                                                         "int", "double", "double", "string", "long"])))
-    return spark.read.parquet(f"{root}/alerts").drop("batch").select(*ALERT_COLUMNS)
+    return out.select(*ALERT_COLUMNS)

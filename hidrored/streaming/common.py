@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.session import local_path, store_dir
 from hidrored.sources import schemas
+from hidrored.sources.store import read_partitions, write_partition
 from hidrored.sources.tables import table_path
 
 
@@ -37,17 +38,24 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def batch_writer(path: str, transform):
-    """foreachBatch sink writing ``transform(batch)`` to ``path/batch=<id>``.
+    """foreachBatch sink writing ``transform(batch)`` as partition ``batch=<id>`` of a log.
 
-    Overwriting the batch's own folder makes a replayed batch (after a
-    restart from the checkpoint) replace its earlier output instead of adding
+    Each call writes a new committed version of the batch's partition, and
+    readers take the newest version per batch, so a batch replayed after a
+    restart from the checkpoint replaces its earlier output instead of adding
     to it: exactly-once results on top of at-least-once execution.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_partition(transform(batch), path, "batch", str(batch_id))
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Newest committed output of every micro-batch written by :func:`batch_writer`."""
+    out = read_partitions(spark, path, "batch")
+    return None if out is None else out.drop("batch")
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Start a stream that processes all available input, then stops."""
     query = (query_builder.option("checkpointLocation", checkpoint)

@@ -2,9 +2,10 @@
 
 Each job reads the feed as a stream, drops re-sent copies with a
 watermark-bounded streaming de-duplication, and writes every micro-batch's
-partial aggregate to its own ``batch=<id>`` folder. The checkpoint records
-which files and batches are done, and a replayed batch overwrites its own
-folder, so a restart neither loses nor double-counts rows. The result is the
+partial aggregate as a new version of its own ``batch=<id>`` partition. The
+checkpoint records which files and batches are done, and readers take the
+newest version of each batch, so a restart neither loses nor double-counts
+rows. The result is the
 sum of the partial aggregates, computed when it is read.
 """
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from hidrored.functions.time import local_timestamp
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
-from hidrored.session import path_exists
-from hidrored.streaming.common import batch_writer, read_feed, run_available, stream_root
+from hidrored.streaming.common import (batch_writer, read_batches, read_feed, run_available,
+                                       stream_root)
 
 # Readings count only when loaded (local time) less than this many days after
 # the end of the day they were taken; copies are re-sent within this delay.
@@ -25,9 +26,8 @@ COPY_DELAY = "1 day"
 
 
 def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    parts = read_batches(spark, path)
+    return spark.createDataFrame([], schema) if parts is None else parts
 
 
 def event_time(col: str):

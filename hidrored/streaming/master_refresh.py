@@ -5,17 +5,20 @@ time (``fecha_reporte``). For every batch the job
 
 1. drops rows whose reading_id / folio is already in the ledger of folded
    keys (an anti-join against committed batches only),
-2. aggregates the new rows per borough and adds them to the stored zone
-   totals, replacing the rows of the zones the batch touched (upsert),
-3. writes the new ledger partition and totals version, re-derives the
-   master from the totals (filling with means couples all zones, and the
-   master has one row per borough), and finally
-4. writes a commit marker.
-
-A restart skips committed batches and redoes the first uncommitted one,
-whose partial outputs it simply overwrites, so nothing is lost or counted
-twice. After the last batch the master equals the one built from the whole
-tables.
+2. writes the batch's new rows as a new version of its ledger partition,
+3. aggregates them per borough and adds them to the stored zone totals,
+   replacing the rows of the zones the batch touched (upsert), as a new
+   version of the totals,
+4. re-derives the master from the totals (filling with means couples all
+   zones, and the master has one row per borough), and finally
+5. appends a commit record naming exactly the ledger, totals and master
+   versions of the batch.
+
+Nothing is overwritten or deleted. A restart skips committed batches and
+redoes the first uncommitted one into fresh versions; the stopped attempt's
+files are simply never referenced by a commit. So nothing is lost or
+counted twice, and after the last batch the master equals the one built
+from the whole tables.
 """
 
 from __future__ import annotations
@@ -27,14 +30,15 @@ from pyspark.sql import functions as F
 
 from hidrored.operators import master as ms
 from hidrored.operators.zones import population_by_zone
-from hidrored.plans.master import BUILD_MASTER_SQL
 from hidrored.plans.common import Inputs, materialize
-from hidrored.session import path_exists
+from hidrored.plans.master import BUILD_MASTER_SQL
 from hidrored.sources import schemas
-from hidrored.sources.tables import write_parquet
+from hidrored.sources.store import read_appends, write_partition, write_version
 from hidrored.streaming.common import stream_root
 
 BATCH_MONTHS = 3
+TOTALS_SCHEMA = "alcaldia string, consumo_total double, total_reportes long"
+COMMIT_SCHEMA = "batch int, lecturas string, reportes string, totales string, maestro string"
 
 
 def _month_index(col: str):
@@ -48,11 +52,12 @@ def _bounds(index: int, months: int) -> tuple[datetime, datetime]:
     return at(index), at(index + months)
 
 
-def _committed(spark: SparkSession, root: str) -> list[int]:
-    path = f"{root}/commits"
-    if not path_exists(spark, path):
-        return []
-    return sorted(r["batch"] for r in spark.read.parquet(path).select("batch").collect())
+def _committed(spark: SparkSession, root: str) -> dict[int, dict]:
+    """Commit records by batch: the ledger and totals versions each batch committed."""
+    commits = read_appends(spark, f"{root}/commits")
+    if commits is None:
+        return {}
+    return {r["batch"]: r.asDict() for r in commits.collect()}
 
 
 def _batches(readings: DataFrame, reports: DataFrame, months: int) -> list[int]:
@@ -80,9 +85,9 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str,
     done = _committed(spark, root)
     boroughs = inp.table("boroughs", "alcaldia", "superficie_km2")
     population = materialize(inp, population_by_zone(inp.resolver, inp.table("census", "alcaldia",
-                                                                                "poblacion")),
+                                                                               "poblacion")),
                              "incremental_population")
-    ledger_r, ledger_f = f"{root}/ledger_readings", f"{root}/ledger_reports"
+    last = max(done) if done else None
     for lote in _batches(readings, reports, batch_months):
         if lote in done:
             continue
@@ -93,31 +98,29 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str,
         new_f = (reports.where((F.col("fecha_reporte") >= F.lit(lo)) & (F.col("fecha_reporte") < F.lit(hi)))
                  .select("folio", "alcaldia").distinct())
         if done:
-            seen_r = spark.read.parquet(ledger_r).where(F.col("lote").isin(done)).select("reading_id")
-            seen_f = spark.read.parquet(ledger_f).where(F.col("lote").isin(done)).select("folio")
+            seen_r = spark.read.parquet(*[c["lecturas"] for c in done.values()]).select("reading_id")
+            seen_f = spark.read.parquet(*[c["reportes"] for c in done.values()]).select("folio")
             new_r = new_r.join(seen_r, "reading_id", "left_anti")
             new_f = new_f.join(seen_f, "folio", "left_anti")
-        write_parquet(new_r, f"{ledger_r}/lote={lote}")
-        write_parquet(new_f, f"{ledger_f}/lote={lote}")
-        delta = _zone_delta(inp, spark.read.parquet(f"{ledger_r}/lote={lote}"),
-                            spark.read.parquet(f"{ledger_f}/lote={lote}"))
-        totals_path = f"{root}/totals/lote={lote}"
-        previous = (spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals/lote={done[-1]}")
-                    if done else spark.createDataFrame([], TOTALS_SCHEMA))
-        write_parquet(_upsert(previous, delta), totals_path)
-        totals = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
-        write_parquet(ms.fill_master(ms.master_from_totals(boroughs, population, totals)),
-                      f"{root}/master")
-        spark.createDataFrame([(lote,)], "batch int").write.mode("append").parquet(f"{root}/commits")
-        done.append(lote)
-    if not done:
+        r_path = write_partition(new_r, f"{root}/ledger_readings", "lote", str(lote))
+        f_path = write_partition(new_f, f"{root}/ledger_reports", "lote", str(lote))
+        delta = _zone_delta(inp, spark.read.parquet(r_path), spark.read.parquet(f_path))
+        previous = (spark.read.schema(TOTALS_SCHEMA).parquet(done[last]["totales"])
+                    if last is not None else spark.createDataFrame([], TOTALS_SCHEMA))
+        t_path = write_partition(_upsert(previous, delta), f"{root}/totals", "lote", str(lote))
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(t_path)
+        m_path = write_version(ms.fill_master(ms.master_from_totals(boroughs, population, totals)),
+                               f"{root}/master")
+        record = {"batch": lote, "lecturas": r_path, "reportes": f_path, "totales": t_path,
+                  "maestro": m_path}
+        write_version(spark.createDataFrame([tuple(record.values())], COMMIT_SCHEMA),
+                      f"{root}/commits")
+        done[lote] = record
+        last = lote
+    if last is None:
         empty = spark.createDataFrame([], TOTALS_SCHEMA)
-        write_parquet(ms.fill_master(ms.master_from_totals(boroughs, population, empty)),
-                      f"{root}/master")
-    return spark.read.schema(schemas.MASTER).parquet(f"{root}/master")
-
-
-TOTALS_SCHEMA = "alcaldia string, consumo_total double, total_reportes long"
+        return ms.fill_master(ms.master_from_totals(boroughs, population, empty))
+    return spark.read.schema(schemas.MASTER).parquet(done[last]["maestro"])
 
 
 def _zone_delta(inp: Inputs, new_readings: DataFrame, new_reports: DataFrame) -> DataFrame:

@@ -21,18 +21,19 @@ def test_incremental_master_restarts_mid_batch(spark, sf0001, monkeypatch, tmp_p
     spark.conf.set("spark.hidrored.store.dir", str(tmp_path / "store"))
     try:
         calls = {"n": 0}
-        real = master_refresh.write_parquet
+        real = master_refresh.write_partition
 
-        def flaky(df, path, *args, **kwargs):
+        def flaky(*args, **kwargs):
             calls["n"] += 1
-            real(df, path, *args, **kwargs)
-            if calls["n"] == 7:
+            path = real(*args, **kwargs)
+            if calls["n"] == 6:
                 raise Stop("stopped part-way through the second batch")
+            return path
 
-        monkeypatch.setattr(master_refresh, "write_parquet", flaky)
+        monkeypatch.setattr(master_refresh, "write_partition", flaky)
         with pytest.raises(Stop):
             master_refresh.incremental_master_refresh(spark, sf0001)
-        monkeypatch.setattr(master_refresh, "write_parquet", real)
+        monkeypatch.setattr(master_refresh, "write_partition", real)
         resumed = master_refresh.incremental_master_refresh(spark, sf0001)
         full = master.build_master(spark, sf0001)
         a, b = _rows(resumed), _rows(full)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 ALTO, MEDIO, BAJO = "Alto", "Medio", "Bajo"
 DEFAULT_THRESHOLD = 500.0
 
-# Priority of risk levels in rankings: Alto first, then Medio, Bajo, null.
-RISK_ORDER = {ALTO: 0, MEDIO: 1, BAJO: 2}
-
 
 def _clean(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)

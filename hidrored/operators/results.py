@@ -19,10 +19,6 @@ from hidrored.operators.stats import attach_one_row
 from hidrored.functions.risk import ALTO, DEFAULT_THRESHOLD, classify_risk, risk_rank
 from hidrored.operators.readings import with_position
 
-ANOMALIAS_COLUMNS = ["id", "alcaldia", "poblacion", "consumo_total", "desviacion_consumo",
-                     "es_anomalia", "riesgo", "fecha_analisis"]
-
-
 def one_row_per_zone_and_run(anomalias: DataFrame) -> DataFrame:
     """Keep, per (alcaldia, fecha_analisis), only the row with the largest id."""
     cols = anomalias.columns

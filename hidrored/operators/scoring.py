@@ -35,11 +35,6 @@ def numeric_key(df: DataFrame, key: str, out: str = "__key") -> DataFrame:
     return df.withColumn(out, F.xxhash64(F.col(key)))
 
 
-def zscores(master: DataFrame, key: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """(key, z_<feature>...) with mean 0 and population deviation 1 (constant -> 0)."""
-    return standardize(master, list(features), prefix="z_", keep=[key])
-
-
 def kmeans_fit(z: DataFrame, key: str, ks: Sequence[int], starts: int = 10,
                seed: int = SEED) -> dict[int, KMeansResult]:
     keyed = numeric_key(z, key)

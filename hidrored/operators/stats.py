@@ -25,15 +25,6 @@ def exact_median(col: Column) -> Column:
     return F.percentile(col, F.lit(0.5)).cast("double")
 
 
-def exact_quantile(col: Column, q: float) -> Column:
-    """Exact interpolated quantile (the ``(n - 1) * q`` rank)."""
-    return F.percentile(col, F.lit(float(q))).cast("double")
-
-
-def zscore_columns(features: Sequence[str], prefix: str = "z_") -> list[str]:
-    return [f"{prefix}{c}" for c in features]
-
-
 def standardize(df: DataFrame, features: Sequence[str], prefix: str = "z_",
                 keep: Sequence[str] = ()) -> DataFrame:
     """Add z-scores of ``features`` using the mean and *population* deviation.

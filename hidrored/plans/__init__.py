@@ -1,0 +1 @@
+"""End-to-end jobs: each reads a data folder and returns a DataFrame."""

@@ -96,3 +96,17 @@ def test_spelling_lookup_agrees_with_per_row_key(spark, odd_dir):
     c = {r["reading_id"]: r["zona"] for r in
          inp.resolver.with_key_by_spelling(raw, "alcaldia", "zona", max_spellings=3).collect()}
     assert c == a
+
+
+def test_percent_and_status_text(spark):
+    df = spark.createDataFrame([(40.2, "En Seguimiento"), (None, None)], "p double, s string")
+    rows = df.select(display.percent(F.col("p")).alias("p"), display.compact_status(F.col("s")).alias("s")).collect()
+    assert [(r["p"], r["s"]) for r in rows] == [("40.20%", "EnSeguimiento"), (None, None)]
+
+
+def test_closed_days(spark):
+    from datetime import date
+    from hidrored.streaming.feeds import closed_days
+    daily = spark.createDataFrame([(date(2019, 1, 1),), (date(2019, 1, 5),)], "dia date")
+    got = [r["dia"] for r in closed_days(daily, datetime(2019, 1, 9, 0, 0)).collect()]
+    assert got == [date(2019, 1, 1)]

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hidrored.operators.zones import ZoneResolver
-from hidrored.session import store_dir
+from hidrored.session import ship_package, store_dir
 from hidrored.sources.store import write_version
 from hidrored.sources.tables import read_table
 
@@ -19,6 +19,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        ship_package(spark)
 
     def table(self, name: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, list(columns) if columns else None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -92,3 +93,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hidrored`` importable by the Python workers of this application.
+
+    Jobs that run Python on executors (``mapInPandas``) send functions of this
+    package to the workers. Once per application the package is zipped and
+    added with ``addPyFile``, which distributes it to every executor, so jobs
+    work however the driver was started.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import hidrored
+    package_dir = os.path.dirname(os.path.abspath(hidrored.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="hidrored-code-"), "hidrored.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hidrored.functions.time import local_timestamp
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
+from hidrored.sources.store import read_appends, write_version
 from hidrored.streaming.common import (batch_writer, read_batches, read_feed, run_available,
                                        stream_root)
 
@@ -45,7 +46,9 @@ def stream_zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily consumption per borough from the readings feed, honouring the lateness limit.
 
     Returns the final (alcaldia, dia, consumo, lecturas) after all landed
-    files are processed; ``closed_days`` tells which days are final.
+    files are processed. After every micro-batch, the days whose lateness
+    limit has passed are also appended once to the ``emitted`` log
+    (:func:`emitted_days`).
     """
     inp = Inputs(spark, data_dir)
     root = stream_root(spark, "zone_consumption", data_dir)
@@ -64,15 +67,53 @@ def stream_zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.count(F.lit(1)).alias("lecturas"),
                           F.max(local_timestamp("fecha_carga")).alias("carga_max")))
 
-    run_available(rows.writeStream.foreachBatch(batch_writer(f"{root}/partials", per_batch)),
-                  f"{root}/checkpoint")
-    parts = _partials(spark, f"{root}/partials",
-                      "alcaldia string, dia date, consumo double, lecturas long, carga_max timestamp_ntz")
+    partials = f"{root}/partials"
+    write_partials = batch_writer(partials, per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_partials(batch, batch_id)
+        emit_closed_days(spark, partials, f"{root}/emitted")
+
+    run_available(rows.writeStream.foreachBatch(write), f"{root}/checkpoint")
+    return _daily(_partials(spark, partials, PARTIAL_SCHEMA))
+
+
+PARTIAL_SCHEMA = "alcaldia string, dia date, consumo double, lecturas long, carga_max timestamp_ntz"
+
+
+def _daily(parts: DataFrame) -> DataFrame:
     return (parts.groupBy("alcaldia", "dia")
                  .agg(F.sum("consumo").alias("consumo"),
                       F.sum("lecturas").cast("long").alias("lecturas")))
 
 
+def emit_closed_days(spark: SparkSession, partials: str, emitted: str) -> None:
+    """Append the days whose lateness limit has passed and that were not emitted yet.
+
+    The feed arrives in load order, so once the newest local load time seen
+    is past a day's limit, every later reading of that day is dropped by the
+    lateness rule: the day is final. It is appended to the ``emitted`` log
+    exactly once (an anti-join against what was emitted makes a replayed
+    batch emit nothing twice).
+    """
+    parts = read_batches(spark, partials)
+    if parts is None:
+        return
+    seen = parts.agg(F.max("carga_max").alias("m")).first()["m"]
+    if seen is None:
+        return
+    final = closed_days(_daily(parts), seen)
+    done = read_appends(spark, emitted)
+    if done is not None:
+        final = final.join(done.select("alcaldia", "dia"), ["alcaldia", "dia"], "left_anti")
+    write_version(final, emitted)
+
+
+def emitted_days(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Days emitted so far by :func:`stream_zone_consumption`, each exactly once."""
+    return read_appends(spark, f"{stream_root(spark, 'zone_consumption', data_dir)}/emitted")
+
+
 def closed_days(daily: DataFrame, as_of_local) -> DataFrame:
     """Rows of ``daily`` whose lateness limit has passed at local time ``as_of_local``."""
     return daily.where(day_deadline("dia") <= F.lit(as_of_local).cast("timestamp_ntz"))

@@ -51,6 +51,12 @@ def test_stream_rerun_does_not_double_count(spark, sf0001, tmp_path):
         first = _rows(feeds.stream_zone_consumption(spark, sf0001))
         again = _rows(feeds.stream_zone_consumption(spark, sf0001))
         assert first == again and len(first) > 0
+        emitted = feeds.emitted_days(spark, sf0001)
+        keys = [(r["alcaldia"], r["dia"]) for r in emitted.collect()]
+        assert len(keys) == len(set(keys)) > 0
+        final = {(r[0], r[1]): (r[2], r[3]) for r in first}
+        for r in emitted.collect():
+            assert final[(r["alcaldia"], r["dia"])] == (pytest.approx(r["consumo"]), r["lecturas"])
     finally:
         spark.conf.unset("spark.hidrored.store.dir")
 

@@ -112,14 +112,15 @@ def fit_forest(df: DataFrame, key: str, features: Sequence[str], trees: int = DE
     feats = list(features)
     rows = df.select(F.col(key).cast("long").alias("key"),
                      *[F.col(c).cast("double").alias(c) for c in feats])
-    n = rows.count()
-    if n == 0:
-        raise ValueError("cannot fit an isolation forest on no rows")
-    psi = min(sample_size, n)
-    pool_size = min(n, trees * psi)
     pool_hash = F.xxhash64(F.lit(seed), F.col("key"))
-    pool = (rows.withColumn("h", pool_hash).orderBy("h", "key").limit(pool_size)
+    cap = trees * sample_size
+    pool = (rows.withColumn("h", pool_hash).orderBy("h", "key").limit(cap)
                 .drop("h").toPandas())
+    if pool.empty:
+        raise ValueError("cannot fit an isolation forest on no rows")
+    # A pool smaller than its cap holds the whole table, so it also gives n.
+    n = len(pool) if len(pool) < cap else None
+    psi = sample_size if n is None else min(sample_size, n)
     pool_keys = pool["key"].to_numpy()
     pool_x = pool[feats].to_numpy(dtype=float)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0

@@ -73,10 +73,15 @@ def valid_changes(changes: DataFrame, leads: DataFrame) -> tuple[DataFrame, Data
 def current_status(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """(id, status, fecha_cambio) after applying the latest valid change per lead.
 
-    The latest change is the max by (fecha_cambio, change_id), taken with a
-    ``max_by`` aggregate per lead (partial aggregation, no sort).
+    Changes with a valid status are reduced to the latest one per lead
+    (max by fecha_cambio, then change_id) with a ``max_by`` aggregate, which
+    combines partially on every partition, so a lead with a flood of edits
+    costs no more than any other. The left join from ``leads`` then meets at
+    most one row per lead, and changes of unknown leads drop out there.
+    Repeated change rows are copies and cannot change the latest one.
     """
-    valid, _ = valid_changes(changes, leads.select("id"))
+    valid = (changes.withColumn("status", canonical_status(F.col("nuevo_estatus")))
+                    .where(F.col("status").isNotNull()))
     latest = (valid.groupBy("lead_id")
                    .agg(F.max_by(F.struct("status", "fecha_cambio"),
                                  F.struct("fecha_cambio", "change_id")).alias("c")))

@@ -23,6 +23,7 @@ def _norm(spark, texts):
 
 
 def test_normalize_examples(spark):
+    # Made-up dirty spellings of place names, as a meter head-end might send them.
     decomposed = unicodedata.normalize("NFD", "Peñón")
     texts = ["  Álvaro   Obregón ", "Peñón", decomposed, "", None, "\tSAN  bruno\t", "straße"]
     assert _norm(spark, texts) == ["ALVARO OBREGON", "PENON", "PENON", "", None, "SAN BRUNO",

@@ -18,6 +18,7 @@ def test_insert_if_absent_twice_adds_nothing(spark):
 
 
 def test_first_by_key_with_key_batch(spark):
+    # Made-up contact addresses and names.
     df = spark.createDataFrame([(3, "x@a", "C"), (1, "X@A ", "A"), (2, "y@b", "B"), (4, None, "D")],
                                "id long, email string, nombre string")
     key = F.lower(F.trim(F.col("email")))

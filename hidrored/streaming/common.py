@@ -22,6 +22,11 @@ def stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
     return store_dir(spark, "streams", name, tag)
 
 
+# Landed files taken per micro-batch: enough to catch up quickly after a
+# pause, few enough to keep each batch's partial output small.
+FILES_PER_TRIGGER = 64
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed files of a table read as a stream, with the declared schema.
 
@@ -29,7 +34,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored as one ``<name>.parquet`` file is picked from its parent folder.
     """
     reader = (spark.readStream.schema(schemas.TABLES[name])
-                   .option("maxFilesPerTrigger", 1))
+                   .option("maxFilesPerTrigger", FILES_PER_TRIGGER))
     path = table_path(data_dir, name)
     lp = local_path(path)
     if lp is not None and os.path.isfile(lp):

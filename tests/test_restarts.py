@@ -71,3 +71,29 @@ def test_load_meter_readings_rerun_same_table(spark, sf0001, tmp_path):
         assert second.where(F.col("consumo_m3").isNull()).count() == 0
     finally:
         spark.conf.unset("spark.hidrored.store.dir")
+
+
+def test_stream_folds_in_newly_landed_files(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from oracle import assert_same_rows, duck
+
+    landing = tmp_path / "landing"
+    for name in ("boroughs", "zone_aliases"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(landing / f"{name}.parquet"))
+    readings = spark.read.parquet(f"{sf0001}/meter_readings.parquet")
+    mid = readings.select(F.percentile_approx(F.unix_micros(F.col("fecha_carga").cast("timestamp")), 0.5)
+                          .alias("m")).first()["m"]
+    early = readings.where(F.unix_micros(F.col("fecha_carga").cast("timestamp")) <= mid)
+    late = readings.where(F.unix_micros(F.col("fecha_carga").cast("timestamp")) > mid)
+    feed = str(landing / "meter_readings.parquet")
+    spark.conf.set("spark.hidrored.store.dir", str(tmp_path / "store"))
+    try:
+        early.write.parquet(feed)
+        first = feeds.stream_zone_consumption(spark, str(landing)).count()
+        late.write.mode("append").parquet(feed)
+        final = feeds.stream_zone_consumption(spark, str(landing))
+        assert final.count() >= first
+        assert_same_rows(final, duck(sf0001), feeds.STREAM_ZONE_CONSUMPTION_SQL)
+    finally:
+        spark.conf.unset("spark.hidrored.store.dir")

@@ -27,28 +27,34 @@ KEY = "account_id"
 SPEC = sc.ACCOUNT_SPEC
 
 
-def account_master_table(spark: SparkSession, inp: Inputs) -> DataFrame:
-    """Build the account master from raw tables, store it and return it read back.
-
-    The unfilled master is stored first, so the reading aggregation runs once
-    and the fill reads a table of one row per account.
-    """
+def _unfilled_account_master(inp: Inputs) -> DataFrame:
+    """Account master before filling, stored once (the reading aggregation runs once)."""
     raw = ms.account_master_unfilled(
         inp.resolver, inp.table("accounts", "account_id", "alcaldia", "habitantes"),
         inp.table("boroughs", "alcaldia", "superficie_km2"),
         inp.table("census", "alcaldia", "poblacion"),
         inp.table("meter_readings", "reading_id", "account_id", "consumo_m3"),
         inp.table("fault_reports", "account_id"))
-    unfilled = materialize(inp, raw, "account_master_unfilled")
-    return materialize(inp, ms.fill_account_master(unfilled), "account_master")
+    return materialize(inp, raw, "account_master_unfilled")
+
+
+def account_master_table(spark: SparkSession, inp: Inputs) -> DataFrame:
+    """Build the account master from raw tables, store it and return it read back.
+
+    The unfilled master is stored first, so the reading aggregation runs once
+    and the fill reads a table of one row per account.
+    """
+    return materialize(inp, ms.fill_account_master(_unfilled_account_master(inp)),
+                       "account_master")
 
 
 def account_features(spark: SparkSession, inp: Inputs) -> DataFrame:
     """Account master plus z-scores of the detection features, stored and read back.
 
-    Iterative fits cache their own narrow projection of it while they run.
+    Filled and standardised from the stored unfilled master in one write;
+    iterative fits cache their own narrow projection of it while they run.
     """
-    master = account_master_table(spark, inp)
+    master = ms.fill_account_master(_unfilled_account_master(inp))
     return materialize(inp, sc.with_zscores(master), "account_features")
 
 

@@ -71,11 +71,15 @@ class MultiStartKMeans:
     """Fits candidates (k, start) over a DataFrame of ``key`` plus numeric features."""
 
     def __init__(self, df: DataFrame, key: str, features: Sequence[str], seed: int = 42,
-                 max_iter: int = DEFAULT_MAX_ITER):
+                 max_iter: int = DEFAULT_MAX_ITER, shift_tol: float = STABLE_SHIFT):
+        """``shift_tol`` is the squared centre shift below which a candidate is done:
+        the default waits for a stable assignment; a larger value (such as
+        1e-4 times the mean feature variance) stops at the usual tolerance."""
         self.key = key
         self.features = list(features)
         self.seed = seed
         self.max_iter = max_iter
+        self.shift_tol = shift_tol
         self.df = df.select(F.col(key).cast("long").alias("key"),
                             *[F.col(c).cast("double").alias(c) for c in self.features])
 
@@ -186,7 +190,7 @@ class MultiStartKMeans:
                 inertia[i] = sse
                 moved = float(((new - centres[i]) ** 2).sum())
                 centres[i] = new
-                if moved <= STABLE_SHIFT:
+                if moved <= self.shift_tol:
                     active.discard(i)
         if active:
             final = self._lloyd_step({i: centres[i] for i in active})

@@ -26,6 +26,8 @@ FEATURES = ("consumo_per_capita", "densidad_poblacional", "total_reportes")
 Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 DEFAULT_CONTAMINATION = 0.2
 SEED = 42
+# Relative k-means tolerance of the elbow curve (times the mean feature variance).
+ELBOW_TOL = 1e-4
 
 
 def numeric_key(df: DataFrame, key: str, out: str = "__key") -> DataFrame:
@@ -36,9 +38,10 @@ def numeric_key(df: DataFrame, key: str, out: str = "__key") -> DataFrame:
 
 
 def kmeans_fit(z: DataFrame, key: str, ks: Sequence[int], starts: int = 10,
-               seed: int = SEED) -> dict[int, KMeansResult]:
+               seed: int = SEED, shift_tol: float | None = None) -> dict[int, KMeansResult]:
     keyed = numeric_key(z, key)
-    return MultiStartKMeans(keyed, "__key", list(Z_FEATURES), seed=seed).fit(ks, starts)
+    kwargs = {} if shift_tol is None else {"shift_tol": shift_tol}
+    return MultiStartKMeans(keyed, "__key", list(Z_FEATURES), seed=seed, **kwargs).fit(ks, starts)
 
 
 def segments(z: DataFrame, key: str, k: int = 3, starts: int = 10,
@@ -56,7 +59,10 @@ def elbow(z: DataFrame, key: str, max_k: int = 10, starts: int = 10,
     """(k, inercia) for k = 1..max_k.
 
     k = 1 is exact: the inertia of z-scores around their mean is n times the
-    number of non-constant features. Larger k use the best of ``starts`` runs.
+    number of non-constant features. Larger k use the best of ``starts`` runs,
+    each stopped at the usual tolerance (squared centre shift below 1e-4 times
+    the mean feature variance): only the inertia is reported, so no run has
+    to wait for a fully stable assignment.
     """
     stats = z.agg(F.count(F.lit(1)).alias("n"),
                   *[F.stddev_pop(c).alias(c) for c in Z_FEATURES]).first()
@@ -65,7 +71,8 @@ def elbow(z: DataFrame, key: str, max_k: int = 10, starts: int = 10,
     rows = [(1, float(n * nonconstant))]
     ks = [k for k in range(2, max_k + 1) if k <= n]
     if ks:
-        fits = kmeans_fit(z, key, ks, starts, seed)
+        tol = ELBOW_TOL * max(nonconstant, 1) / len(Z_FEATURES)
+        fits = kmeans_fit(z, key, ks, starts, seed, shift_tol=tol)
         rows += [(k, min(fits[k].inertia, float(n * nonconstant))) for k in ks]
     return z.sparkSession.createDataFrame(rows, "k int, inercia double")
 

@@ -53,19 +53,22 @@ def consumption_by_zone(resolver: ZoneResolver, readings: DataFrame) -> DataFram
 
 
 def monthly_consumption_by_zone(resolver: ZoneResolver, readings: DataFrame) -> DataFrame:
-    """(alcaldia, mes, consumo, lecturas, cuentas) per known borough and reading month."""
-    by_raw = (valid_readings(readings, ["alcaldia", "account_id", "fecha_lectura"])
-              .withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month"))
-              .groupBy("alcaldia", "mes", "account_id")
-              .agg(F.sum("consumo_m3").alias("consumo"), F.count(F.lit(1)).alias("n")))
-    keyed = resolver.known_groups(by_raw, "alcaldia", "zona", "n")
-    per_account = (keyed.groupBy("zona", "mes", "account_id")
-                        .agg(F.sum("consumo").alias("consumo"), F.sum("n").alias("n")))
-    return (per_account.groupBy("zona", "mes")
-                       .agg(F.sum("consumo").alias("consumo"),
-                            F.sum("n").cast("long").alias("lecturas"),
-                            F.count("account_id").alias("cuentas"))
-                       .withColumnRenamed("zona", "alcaldia"))
+    """(alcaldia, mes, consumo, lecturas, cuentas) per known borough and reading month.
+
+    Rows get their borough key from a lookup of their raw spelling (each
+    distinct spelling normalised once); one aggregate then sums and counts,
+    with the distinct-account count combined on the map side by (zone,
+    month, account).
+    """
+    valid = valid_readings(readings, ["alcaldia", "account_id", "fecha_lectura"])
+    keyed = (resolver.with_key_by_spelling(valid, "alcaldia", "zona",
+                                           spellings_from=readings.select("alcaldia"))
+             .where(F.col("zona").isNotNull()))
+    return (keyed.groupBy(F.col("zona").alias("alcaldia"),
+                          F.trunc(F.col("fecha_lectura").cast("date"), "month").alias("mes"))
+                 .agg(F.sum("consumo_m3").alias("consumo"),
+                      F.count(F.lit(1)).alias("lecturas"),
+                      F.countDistinct("account_id").alias("cuentas")))
 
 
 def consumption_by_account(readings: DataFrame) -> DataFrame:

@@ -175,3 +175,30 @@ def test_stream_alerts_are_high_or_medium(spark, sf001):
     out = alerts.stream_account_alerts(spark, sf001).toPandas()
     assert len(out) > 0 and set(out["riesgo"]) <= {"Alto", "Medio"}
     assert out["account_id"].is_unique
+
+
+def _numpy_kmeans(x, k, rng, iters=300):
+    """Plain k-means++ plus Lloyd on an in-memory array, as an independent check."""
+    centres = [x[rng.integers(len(x))]]
+    for _ in range(1, k):
+        d2 = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(axis=2).min(axis=1)
+        centres.append(x[rng.choice(len(x), p=d2 / d2.sum())])
+    c = np.array(centres)
+    for _ in range(iters):
+        lab = ((x[:, None, :] - c[None]) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[lab == j].mean(axis=0) if (lab == j).any() else c[j] for j in range(k)])
+        if np.allclose(new, c):
+            break
+        c = new
+    return ((x[:, None, :] - c[None]) ** 2).sum(axis=2).min(axis=1).sum()
+
+
+def test_kmeans_inertia_within_one_percent_of_brute_force(spark, sf001, features):
+    seg = accounts.kmeans_segments(spark, sf001).toPandas()
+    df = features.merge(seg, on="account_id")
+    z = df[["z_consumo_per_capita", "z_densidad_poblacional", "z_total_reportes"]].to_numpy()
+    ours = sum(((z[df["cluster"] == c] - z[df["cluster"] == c].mean(axis=0)) ** 2).sum()
+               for c in range(3))
+    rng = np.random.default_rng(11)
+    best = min(_numpy_kmeans(z, 3, rng) for _ in range(50))
+    assert ours <= best * 1.01

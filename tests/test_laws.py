@@ -202,3 +202,12 @@ def test_kmeans_inertia_within_one_percent_of_brute_force(spark, sf001, features
     rng = np.random.default_rng(11)
     best = min(_numpy_kmeans(z, 3, rng) for _ in range(50))
     assert ours <= best * 1.01
+
+
+def test_segments_do_not_depend_on_partitioning(spark, sf001):
+    from hidrored.operators import scoring as sc
+    feats = accounts.account_features(spark, Inputs(spark, sf001)).select("account_id", *sc.Z_FEATURES)
+    a = {r["account_id"]: r["cluster"] for r in sc.segments(feats, "account_id").collect()}
+    shuffled = feats.repartition(7, "z_total_reportes")
+    b = {r["account_id"]: r["cluster"] for r in sc.segments(shuffled, "account_id").collect()}
+    assert a == b

@@ -71,17 +71,35 @@ def unaccounted_by_sector(readings: DataFrame, inflows: DataFrame, accounts: Dat
 def unaccounted_by_zone_month(resolver: ZoneResolver, readings: DataFrame,
                               inflows: DataFrame) -> DataFrame:
     """Supplied, billed and unaccounted volume per borough and calendar month."""
+    return unaccounted_by_zone_period(resolver, readings, inflows, "mes", _month)
+
+
+def unaccounted_by_zone_day(resolver: ZoneResolver, readings: DataFrame,
+                            inflows: DataFrame) -> DataFrame:
+    """Supplied, billed and unaccounted volume per borough and day."""
+    return unaccounted_by_zone_period(resolver, readings, inflows, "dia",
+                                      lambda c: F.col(c).cast("date"))
+
+
+def unaccounted_by_zone_period(resolver: ZoneResolver, readings: DataFrame, inflows: DataFrame,
+                               period: str, to_period) -> DataFrame:
+    """Water balance per borough and period (``to_period`` maps a date column to it).
+
+    Billing is aggregated by raw zone text and period first and resolved per
+    distinct spelling; supply is aggregated by its stored borough key; the
+    two meet in a full outer join on (borough, period), absent sides as 0.
+    """
     billed_raw = (valid_readings(readings, ["alcaldia", "fecha_lectura"])
-                  .groupBy("alcaldia", _month("fecha_lectura").alias("mes"))
+                  .groupBy("alcaldia", to_period("fecha_lectura").alias(period))
                   .agg(F.sum("consumo_m3").alias("facturado"), F.count(F.lit(1)).alias("n")))
     billed = (resolver.known_groups(billed_raw, "alcaldia", "zona", "n")
-              .groupBy(F.col("zona").alias("alcaldia"), "mes")
+              .groupBy(F.col("zona").alias("alcaldia"), period)
               .agg(F.sum("facturado").alias("facturado")))
     supplied = (distinct_inflows(inflows)
-                .groupBy("alcaldia", _month("fecha").alias("mes"))
+                .groupBy("alcaldia", to_period("fecha").alias(period))
                 .agg(F.sum("volumen_m3").alias("suministro")))
-    out = (supplied.join(billed, ["alcaldia", "mes"], "full")
-                   .select("alcaldia", "mes",
+    out = (supplied.join(billed, ["alcaldia", period], "full")
+                   .select("alcaldia", period,
                            F.coalesce("suministro", F.lit(0.0)).alias("suministro"),
                            F.coalesce("facturado", F.lit(0.0)).alias("facturado")))
     return (out.withColumn("no_contabilizada", F.col("suministro") - F.col("facturado"))

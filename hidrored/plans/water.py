@@ -84,6 +84,34 @@ FROM o
 """
 
 
+def zone_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied, billed and unaccounted-for water per borough and day, to localise losses
+    sooner than the monthly balance does (billing by day of reading)."""
+    inp = Inputs(spark, data_dir)
+    return wt.unaccounted_by_zone_day(
+        inp.resolver,
+        inp.table("meter_readings", "reading_id", "alcaldia", "fecha_lectura", "consumo_m3"),
+        inp.table("sector_inflows"))
+
+
+ZONE_DAILY_BALANCE_SQL = f"""
+WITH {ZONE_LOOKUP_CTE},
+r AS (SELECT DISTINCT reading_id, alcaldia, fecha_lectura, consumo_m3 FROM meter_readings
+      WHERE consumo_m3 IS NOT NULL),
+bil AS (SELECT z.zona AS alcaldia, r.fecha_lectura::DATE AS dia, sum(r.consumo_m3) AS f
+        FROM r JOIN zone_lookup z ON {norm_sql('r.alcaldia')} = z.spelling GROUP BY 1, 2),
+i AS (SELECT DISTINCT * FROM sector_inflows),
+sup AS (SELECT alcaldia, fecha AS dia, sum(volumen_m3) AS s
+        FROM i WHERE volumen_m3 IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT coalesce(sup.alcaldia, bil.alcaldia) AS alcaldia, coalesce(sup.dia, bil.dia) AS dia,
+             coalesce(sup.s, 0.0) AS suministro, coalesce(bil.f, 0.0) AS facturado
+      FROM sup FULL OUTER JOIN bil ON sup.alcaldia = bil.alcaldia AND sup.dia = bil.dia)
+SELECT alcaldia, dia, suministro, facturado, suministro - facturado AS no_contabilizada,
+       CASE WHEN suministro = 0 THEN NULL ELSE 100.0 * (suministro - facturado) / suministro END AS pct
+FROM o
+"""
+
+
 def level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean reservoir storage level with the lowest year marked."""
     return wt.level_trend(Inputs(spark, data_dir).table("reservoir_levels"))

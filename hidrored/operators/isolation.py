@@ -5,8 +5,9 @@ reproducible:
 
 * **Sample.** Each tree needs psi = min(256, n) rows drawn without
   replacement. A pool of the ``trees x psi`` rows with the lowest hash of
-  (seed, key) is a uniform random subset; ``orderBy(hash).limit(pool)`` plans
-  as a per-partition top-k, so the pool is bounded whatever the table size.
+  (seed, key) is a uniform random subset. It is taken from the rows whose
+  hash falls below a cut sized for a few pools (checked by a count), so the
+  final top-k sees a small set and the pool is bounded whatever the table size.
   Each tree then takes the psi pool rows with the lowest hash of
   (seed, tree, key): a uniform sample of the whole table for every tree.
 * **Grow.** Trees grow in parallel tasks (``mapInPandas`` over the tree
@@ -106,19 +107,37 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, path
 
 
+def _sample_pool(rows: DataFrame, cap: int, seed: int) -> DataFrame:
+    """The ``cap`` rows with the lowest hash of (seed, key), or all rows if fewer.
+
+    A plain ``orderBy(hash).limit(cap)`` would merge every partition's local
+    top ``cap`` rows in one task. Instead rows are first kept only when their
+    hash, read as a uniform number, is below a cut sized for about three pools;
+    a count checks that the cut kept at least ``cap`` rows (else it is raised),
+    so the lowest ``cap`` hashes overall are all inside, and the final top-k
+    runs on that small set.
+    """
+    h = F.xxhash64(F.lit(seed), F.col("key"))
+    u = (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
+    keyed = rows.withColumn("h", h).withColumn("u", u)
+    n = rows.count()
+    cut = 1.0 if n <= cap else min(1.0, 3.0 * cap / n)
+    while cut < 1.0 and keyed.where(F.col("u") < F.lit(cut)).count() < cap:
+        cut = min(1.0, cut * 2.0)
+    kept = keyed if cut >= 1.0 else keyed.where(F.col("u") < F.lit(cut))
+    return kept.orderBy("h", "key").limit(cap).drop("h", "u")
+
+
 def fit_forest(df: DataFrame, key: str, features: Sequence[str], trees: int = DEFAULT_TREES,
                sample_size: int = DEFAULT_SAMPLE, seed: int = 42) -> Forest:
     """Grow the forest from a bounded, hash-chosen sample of ``df``."""
     feats = list(features)
     rows = df.select(F.col(key).cast("long").alias("key"),
                      *[F.col(c).cast("double").alias(c) for c in feats])
-    pool_hash = F.xxhash64(F.lit(seed), F.col("key"))
     cap = trees * sample_size
-    pool = (rows.withColumn("h", pool_hash).orderBy("h", "key").limit(cap)
-                .drop("h").toPandas())
+    pool = _sample_pool(rows, cap, seed).toPandas()
     if pool.empty:
         raise ValueError("cannot fit an isolation forest on no rows")
-    # A pool smaller than its cap holds the whole table, so it also gives n.
     n = len(pool) if len(pool) < cap else None
     psi = sample_size if n is None else min(sample_size, n)
     pool_keys = pool["key"].to_numpy()

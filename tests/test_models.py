@@ -98,3 +98,13 @@ def test_exact_quantile_selection_path(spark):
     for q in (0.0, 0.2, 0.5, 0.8, 0.99, 1.0):
         got = exact_quantile_value(df, "v", q, collect_limit=100)
         assert got == pytest.approx(float(np.percentile(values, q * 100)))
+
+
+def test_sample_pool_equals_plain_top_k(spark):
+    rows = spark.range(5000).select(F.col("id").alias("key"), (F.col("id") % 7).cast("double").alias("a"))
+    got = [r["key"] for r in isolation._sample_pool(rows.repartition(7), 50, 42).collect()]
+    h = F.xxhash64(F.lit(42), F.col("key"))
+    want = [r["key"] for r in rows.withColumn("h", h).orderBy("h", "key").limit(50).collect()]
+    assert got == want
+    small = [r["key"] for r in isolation._sample_pool(rows.limit(30), 50, 42).collect()]
+    assert sorted(small) == list(range(30))

@@ -30,7 +30,7 @@ def test_normalize_examples(spark):
                                    "STRASSE"]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text(alphabet="aáAÁeéñÑoóüÜ \t xyzÇç", max_size=12), min_size=20, max_size=40))
 def test_normalize_matches_python_and_is_idempotent(spark, texts):
     got = _norm(spark, texts)

@@ -30,9 +30,14 @@ def reports_per_borough(resolver: ZoneResolver, reports: DataFrame, boroughs: Da
                             .alias("total_reportes")))
 
 
+def _epoch():
+    """Zone-less origin for wall-clock arithmetic on timestamp_ntz columns."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _hours_between(start: str, end: str):
-    micros = F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    """Wall-clock hours from ``start`` to ``end``; no session time zone is involved."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(3_600_000_000.0)
 
 
 def reports_by_type_and_zone(resolver: ZoneResolver, reports: DataFrame) -> DataFrame:
@@ -76,8 +81,8 @@ def repeated_reports(resolver: ZoneResolver, reports: DataFrame,
              .select("folio", "fecha_reporte", "zona", "colonia", "tipo",
                      F.sha2(F.col("descripcion"), 256).alias("texto"),
                      F.length("descripcion").alias("largo"),
-                     F.floor(F.unix_micros(F.col("fecha_reporte").cast("timestamp")) / F.lit(width))
-                      .cast("long").alias("cubeta")))
+                     F.floor(F.timestamp_diff("MICROSECOND", _epoch(), F.col("fecha_reporte"))
+                             / F.lit(width)).cast("long").alias("cubeta")))
     copies = keyed.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("arrastre"))
     copies = copies.withColumn("cubeta", F.col("cubeta") + F.col("arrastre"))
     w = (Window.partitionBy("zona", "colonia", "tipo", "texto", "largo", "cubeta")

@@ -91,11 +91,11 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str,
     for lote in _batches(readings, reports, batch_months):
         if lote in done:
             continue
-        lo, hi = _bounds(lote, batch_months)
+        lo, hi = (F.lit(b.isoformat(sep=" ")).cast("timestamp_ntz") for b in _bounds(lote, batch_months))
         # Range predicates on the load / report time reach the Parquet scan.
-        new_r = (readings.where((F.col("fecha_carga") >= F.lit(lo)) & (F.col("fecha_carga") < F.lit(hi)))
+        new_r = (readings.where((F.col("fecha_carga") >= lo) & (F.col("fecha_carga") < hi))
                  .select("reading_id", "alcaldia", "consumo_m3").distinct())
-        new_f = (reports.where((F.col("fecha_reporte") >= F.lit(lo)) & (F.col("fecha_reporte") < F.lit(hi)))
+        new_f = (reports.where((F.col("fecha_reporte") >= lo) & (F.col("fecha_reporte") < hi))
                  .select("folio", "alcaldia").distinct())
         if done:
             seen_r = spark.read.parquet(*[c["lecturas"] for c in done.values()]).select("reading_id")

@@ -44,6 +44,7 @@ def test_incremental_batches_push_time_ranges_to_the_scan(spark, sf0001, tmp_pat
     from hidrored.plans.common import Inputs
     inp = Inputs(spark, sf0001)
     lo, hi = master_refresh._bounds(2019 * 12, 3)
+    lo, hi = (F.lit(b.isoformat(sep=" ")).cast("timestamp_ntz") for b in (lo, hi))
     df = (inp.table("meter_readings", "reading_id", "fecha_carga")
-          .where((F.col("fecha_carga") >= F.lit(lo)) & (F.col("fecha_carga") < F.lit(hi))))
+          .where((F.col("fecha_carga") >= lo) & (F.col("fecha_carga") < hi)))
     assert "PushedFilters: [IsNotNull(fecha_carga), GreaterThanOrEqual(fecha_carga" in _plan(df)

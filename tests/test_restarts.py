@@ -97,3 +97,21 @@ def test_stream_folds_in_newly_landed_files(spark, sf0001, tmp_path):
         assert_same_rows(final, duck(sf0001), feeds.STREAM_ZONE_CONSUMPTION_SQL)
     finally:
         spark.conf.unset("spark.hidrored.store.dir")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from hidrored.plans import reports as rp_jobs
+
+    jobs = [rp_jobs.reports_by_type_and_zone, rp_jobs.repeated_fault_reports,
+            consumption.reading_quality_report, consumption.monthly_consumption_by_zone]
+    utc = [_rows(job(spark, sf001)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        local = [_rows(job(spark, sf001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, local):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert tuple(v if not isinstance(v, float) else round(v, 6) for v in x) == \
+                   tuple(v if not isinstance(v, float) else round(v, 6) for v in y)

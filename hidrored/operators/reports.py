@@ -113,3 +113,54 @@ def reports_by_account(reports: DataFrame) -> DataFrame:
     """(account_id, total_reportes) for reports that name an account."""
     return (reports.where(F.col("account_id").isNotNull())
                    .groupBy("account_id").agg(F.count(F.lit(1)).alias("total_reportes")))
+
+
+def repeated_report_clusters(resolver: ZoneResolver, reports: DataFrame,
+                             window_hours: int = REPEAT_WINDOW_HOURS) -> DataFrame:
+    """Chains of re-reports of one problem, with first and last report time.
+
+    A cluster starts at a report with no matching report at most
+    ``window_hours`` before it (see :func:`repeated_reports`) and takes every
+    later matching report until the next start. Each report's start is the
+    latest start at or before it in its group, found without a window over
+    the whole group: first inside its own ``window_hours`` time bucket, and
+    for reports ahead of their bucket's first start, from the last start of
+    the nearest earlier bucket (a window over one row per bucket). Columns:
+    alcaldia, colonia, tipo, folio_inicial, primer_reporte, ultimo_reporte,
+    reportes, horas (last minus first, in hours).
+    """
+    width = window_hours * 3_600_000_000
+    group = ["zona", "colonia", "tipo", "texto", "largo"]
+    keyed = (resolver.with_key(reports.where(F.col("descripcion").isNotNull()), "alcaldia", "zona")
+             .where(F.col("zona").isNotNull())
+             .select("folio", "fecha_reporte", "zona", "colonia", "tipo",
+                     F.sha2(F.col("descripcion"), 256).alias("texto"),
+                     F.length("descripcion").alias("largo"),
+                     F.floor(F.timestamp_diff("MICROSECOND", _epoch(), F.col("fecha_reporte"))
+                             / F.lit(width)).cast("long").alias("cubeta")))
+    repeats = repeated_reports(resolver, reports, window_hours).select("folio", F.lit(True).alias("rep"))
+    marked = (keyed.join(repeats, "folio", "left")
+                   .withColumn("inicio", F.when(F.col("rep").isNull(), F.col("folio"))))
+    order = [F.col("fecha_reporte"), F.col("folio")]
+    in_bucket = Window.partitionBy(*group, "cubeta").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = marked.withColumn("inicio_local", F.last("inicio", ignorenulls=True).over(in_bucket))
+    last_start = (marked.where(F.col("inicio").isNotNull())
+                        .groupBy(*group, "cubeta")
+                        .agg(F.max_by("inicio", F.struct(*order)).alias("ultimo_inicio")))
+    earlier = Window.partitionBy(*group).orderBy("cubeta").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (marked.select(*group, "cubeta").distinct()
+                     .join(last_start, [*group, "cubeta"], "left")
+                     .withColumn("inicio_previo",
+                                 F.last("ultimo_inicio", ignorenulls=True).over(earlier))
+                     .select(*group, "cubeta", "inicio_previo"))
+    assigned = (local.join(buckets, [*group, "cubeta"], "left")
+                     .withColumn("cluster", F.coalesce("inicio_local", "inicio_previo")))
+    out = assigned.groupBy(*group, "cluster").agg(
+        F.min("fecha_reporte").alias("primer_reporte"),
+        F.max("fecha_reporte").alias("ultimo_reporte"),
+        F.count(F.lit(1)).alias("reportes"))
+    return out.select(
+        F.col("zona").alias("alcaldia"), "colonia", "tipo", F.col("cluster").alias("folio_inicial"),
+        "primer_reporte", "ultimo_reporte", "reportes",
+        _hours_between("primer_reporte", "ultimo_reporte").alias("horas"))

@@ -29,8 +29,11 @@ from hidrored.functions.text import normalize_text
 
 log = logging.getLogger(__name__)
 
-MAX_LOOKUP_ROWS = 10_000
-# Distinct raw zone texts resolved on the driver for a per-row map lookup.
+MAX_LOOKUP_ROWS = 2_000
+# Distinct raw zone texts resolved once for a per-row lookup: up to
+# MAP_SPELLINGS as a literal map in the expression, up to MAX_SPELLINGS as a
+# broadcast table, beyond that the per-row rewrite.
+MAP_SPELLINGS = 2_000
 MAX_SPELLINGS = 50_000
 
 
@@ -111,9 +114,10 @@ class ZoneResolver:
         ``df``; partial on every partition) gathers the distinct spellings.
         When there are at most ``max_spellings`` they are resolved with the
         same column expression and collected, and every row of ``df`` then
-        does a hash lookup of its raw text in a literal map instead of
-        running the accent and white-space rewrites. With more spellings it
-        falls back to the per-row expression.
+        does a hash lookup of its raw text (a literal map, or a broadcast
+        table above ``MAP_SPELLINGS``) instead of running the accent and
+        white-space rewrites. With more than ``max_spellings`` it falls back
+        to the per-row expression.
         """
         if not self.small:
             return self.with_key(df, raw_col, out_col)
@@ -123,7 +127,12 @@ class ZoneResolver:
         if resolved is None:
             return self.with_key(df, raw_col, out_col)
         mapping = {r["__raw"]: r["__key"] for r in resolved if r["__key"] is not None}
-        return df.withColumn(out_col, F.try_element_at(self._map_lit(mapping), F.col(raw_col)))
+        if len(mapping) <= MAP_SPELLINGS:
+            return df.withColumn(out_col, F.try_element_at(self._map_lit(mapping), F.col(raw_col)))
+        table = df.sparkSession.createDataFrame(sorted(mapping.items()),
+                                                f"__raw string, {out_col} string")
+        return (df.join(F.broadcast(table), F.col(raw_col) == F.col("__raw"), "left")
+                  .drop("__raw"))
 
     def known_groups(self, grouped: DataFrame, raw_col: str = "alcaldia", out_col: str = "zona",
                      count_col: str = "n") -> DataFrame:

@@ -111,3 +111,15 @@ def test_closed_days(spark):
     daily = spark.createDataFrame([(date(2019, 1, 1),), (date(2019, 1, 5),)], "dia date")
     got = [r["dia"] for r in closed_days(daily, datetime(2019, 1, 9, 0, 0)).collect()]
     assert got == [date(2019, 1, 1)]
+
+
+def test_spelling_lookup_broadcast_path_agrees(spark, odd_dir, monkeypatch):
+    from hidrored.operators import zones
+    from hidrored.plans.common import Inputs
+    inp = Inputs(spark, odd_dir)
+    raw = inp.table("meter_readings", "reading_id", "alcaldia")
+    a = {r["reading_id"]: r["zona"] for r in inp.resolver.with_key(raw, "alcaldia", "zona").collect()}
+    monkeypatch.setattr(zones, "MAP_SPELLINGS", 3)
+    b = {r["reading_id"]: r["zona"] for r in
+         inp.resolver.with_key_by_spelling(raw, "alcaldia", "zona").collect()}
+    assert a == b

@@ -36,7 +36,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Ids in a block; the last document of a block is kept whole.
 BLOCK = 1 << 16
 #: Distinct words that a worker remembers at least.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -127,7 +127,7 @@ def _blocks(tokenizer, end_id: int | None, bits: int, block: int) -> Callable:
                             ("bits", pa.int32()), ("packed", pa.binary())])
         size = 0
         for batch in batches:
-            for piece in text_slices(batch, "text"):
+            for piece in text_slices(batch, "text", 4 << 20):
                 texts = [t or "" for t in piece.column("text").to_pylist()]
                 for doc_id, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts)):
                     doc_ids.append(doc_id)

@@ -4,17 +4,13 @@ MLlib has no isolation forest. This one keeps every step distributed and
 reproducible:
 
 * **Sample.** Each tree needs psi = min(256, n) rows drawn without
-  replacement. A pool of the ``trees x psi`` rows with the lowest hash of
-  (seed, key) is a uniform random subset. It is taken from the rows whose
-  hash falls below a cut sized for a few pools (checked by a count), so the
-  final top-k sees a small set and the pool is bounded whatever the table size.
-  Each tree then takes the psi pool rows with the lowest hash of
-  (seed, tree, key): a uniform sample of the whole table for every tree.
-* **Grow.** Trees grow in parallel tasks (``mapInPandas`` over the tree
-  numbers, the bounded pool shipped with the task). A node splits a random
-  non-constant feature at a uniform point between its minimum and maximum,
-  down to depth ceil(log2 psi). Random numbers come from a generator seeded
-  by (seed, tree), so the forest does not depend on partitioning.
+  replacement: those with the lowest hash of (seed, tree, key). Rows whose hash
+  is clearly too high are dropped where they are read, so about three samples
+  for each tree are shuffled whatever the table size.
+* **Grow.** Every tree is one group of its sample rows (``applyInPandas``). A
+  node splits a random non-constant feature at a uniform point between its
+  minimum and maximum, down to depth ceil(log2 psi). Random numbers come from a
+  generator seeded by (seed, tree), so the forest does not depend on partitioning.
 * **Score.** The forest (at most trees x (2 psi - 1) nodes) travels with the
   scoring tasks; ``mapInPandas`` walks all trees for an Arrow batch at once.
   Path length = leaf depth + c(leaf size); score s = 2 ** (-mean h / c(psi)),
@@ -32,8 +28,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hidrored.operators.kmeans import _salt, uniform_from_keys
-
 EULER_GAMMA = 0.5772156649
 DEFAULT_TREES = 100
 DEFAULT_SAMPLE = 256
@@ -107,60 +101,44 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, path
 
 
-def _sample_pool(rows: DataFrame, cap: int, seed: int) -> DataFrame:
-    """The ``cap`` rows with the lowest hash of (seed, key), or all rows if fewer.
+def tree_samples(rows: DataFrame, n: int, trees: int, size: int, seed: int) -> DataFrame:
+    """Candidate rows (tree, h, and the columns of ``rows``) for the samples of all trees.
 
-    A plain ``orderBy(hash).limit(cap)`` would merge every partition's local
-    top ``cap`` rows in one task. Instead rows are first kept only when their
-    hash, read as a uniform number, is below a cut sized for about three pools;
-    a count checks that the cut kept at least ``cap`` rows (else it is raised),
-    so the lowest ``cap`` hashes overall are all inside, and the final top-k
-    runs on that small set.
+    A tree's sample is its ``size`` rows with the lowest ``h``, uniform on [0, 1) by (seed,
+    tree, key). Of ``n`` rows, those below three times the expected limit are kept.
     """
-    h = F.xxhash64(F.lit(seed), F.col("key"))
-    u = (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    keyed = rows.withColumn("h", h).withColumn("u", u)
-    n = rows.count()
-    cut = 1.0 if n <= cap else min(1.0, 3.0 * cap / n)
-    while cut < 1.0 and keyed.where(F.col("u") < F.lit(cut)).count() < cap:
-        cut = min(1.0, cut * 2.0)
-    kept = keyed if cut >= 1.0 else keyed.where(F.col("u") < F.lit(cut))
-    return kept.orderBy("h", "key").limit(cap).drop("h", "u")
+    limit = 3.0 * size / max(n, 1)
+    draw = F.xxhash64(F.lit(seed), F.col("tree"), F.col("key"))
+    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
+    return (rows.select(tree.alias("tree"), "*")
+            .withColumn("h", draw.cast("double") / F.lit(2.0 ** 64) + F.lit(0.5))
+            .where(F.col("h") < F.lit(limit)))
 
 
 def fit_forest(df: DataFrame, key: str, features: Sequence[str], trees: int = DEFAULT_TREES,
                sample_size: int = DEFAULT_SAMPLE, seed: int = 42) -> Forest:
-    """Grow the forest from a bounded, hash-chosen sample of ``df``."""
+    """Grow the forest, each tree from its own sample of the whole of ``df``."""
     feats = list(features)
     rows = df.select(F.col(key).cast("long").alias("key"),
                      *[F.col(c).cast("double").alias(c) for c in feats])
-    cap = trees * sample_size
-    pool = _sample_pool(rows, cap, seed).toPandas()
-    if pool.empty:
+    n = rows.count()
+    if not n:
         raise ValueError("cannot fit an isolation forest on no rows")
-    n = len(pool) if len(pool) < cap else None
-    psi = sample_size if n is None else min(sample_size, n)
-    pool_keys = pool["key"].to_numpy()
-    pool_x = pool[feats].to_numpy(dtype=float)
+    psi = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    spark = df.sparkSession
 
-    def grow(batches):
-        for pdf in batches:
-            out = []
-            for t in pdf["tree"].tolist():
-                u = uniform_from_keys(pool_keys, _salt(seed, "tree", t))
-                pick = np.lexsort((pool_keys, u))[:psi]
-                rng = np.random.default_rng([seed, int(t)])
-                f, th, lf, rt, p = _grow(pool_x[pick], rng, max_depth)
-                out.append((int(t), f, th, lf, rt, p))
-            yield pd.DataFrame(out, columns=["tree", "feature", "threshold", "left", "right", "path"])
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        tree = int(pdf["tree"].iloc[0])
+        sample = pdf.sort_values(["h", "key"]).head(psi)
+        grown = _grow(sample[feats].to_numpy(dtype=float), np.random.default_rng([seed, tree]),
+                      max_depth)
+        return pd.DataFrame([(tree, *grown)],
+                            columns=["tree", "feature", "threshold", "left", "right", "path"])
 
     schema = ("tree int, feature array<int>, threshold array<double>, left array<int>, "
               "right array<int>, path array<double>")
-    grown = (spark.range(trees).select(F.col("id").cast("int").alias("tree"))
-             .repartition(min(trees, max(1, spark.sparkContext.defaultParallelism)))
-             .mapInPandas(grow, schema).collect())
+    grown = (tree_samples(rows, n, trees, sample_size, seed)
+             .groupBy("tree").applyInPandas(grow, schema).collect())
     grown.sort(key=lambda r: r["tree"])
     width = max(len(r["feature"]) for r in grown)
 

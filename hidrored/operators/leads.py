@@ -73,6 +73,8 @@ def valid_changes(changes: DataFrame, leads: DataFrame) -> tuple[DataFrame, Data
 def current_status(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """(id, status, fecha_cambio) after applying the latest valid change per lead.
 
+    A lead without one keeps its own status as it is spelled, trimmed; null means Nuevo.
+
     Changes with a valid status are reduced to the latest one per lead
     (max by fecha_cambio, then change_id) with a ``max_by`` aggregate, which
     combines partially on every partition, so a lead with a flood of edits
@@ -89,13 +91,14 @@ def current_status(leads: DataFrame, changes: DataFrame) -> DataFrame:
         latest.withColumnRenamed("lead_id", "id"), "id", "left")
     return joined.select(
         "id",
-        F.coalesce(F.col("c.status"), normalize_status(F.col("status"))).alias("status"),
+        F.coalesce(F.col("c.status"), F.trim("status"), F.lit(DEFAULT_STATUS)).alias("status"),
         F.col("c.fecha_cambio").alias("fecha_cambio"))
 
 
 def funnel(current: DataFrame) -> DataFrame:
-    """(status, leads) counts of current statuses."""
-    return current.groupBy("status").agg(F.count(F.lit(1)).alias("leads"))
+    """(status, leads) counts of current statuses; blank means Nuevo."""
+    status = F.when(F.col("status") == "", DEFAULT_STATUS).otherwise(F.col("status"))
+    return current.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("leads"))
 
 
 def first_by_email(leads: DataFrame) -> DataFrame:

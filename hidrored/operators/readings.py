@@ -152,18 +152,16 @@ READING_COLUMNS = ["reading_id", "account_id", "alcaldia", "fecha_lectura", "con
 
 
 def tag_readings(resolver: ZoneResolver, readings: DataFrame) -> DataFrame:
-    """Distinct readings with ``zona`` (borough key or null) and ``motivo`` (null when usable,
-    else ``consumo_nulo`` or ``zona_desconocida``; null consumption wins)."""
-    distinct = distinct_readings(readings, READING_COLUMNS)
-    keyed = resolver.with_key_by_spelling(distinct, "alcaldia", "zona",
-                                          spellings_from=readings.select("alcaldia"))
+    """Readings, copies included, with ``zona`` (borough key or null) and ``motivo`` (null when
+    usable, else ``consumo_nulo`` or ``zona_desconocida``; null consumption wins)."""
+    keyed = resolver.with_key_by_spelling(readings, "alcaldia", "zona")
     reason = (F.when(F.col("consumo_m3").isNull(), F.lit("consumo_nulo"))
                .when(F.col("zona").isNull(), F.lit("zona_desconocida")))
     return keyed.withColumn("motivo", reason)
 
 
 def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, rejected) from :func:`tag_readings` output.
+    """(clean, rejected) from :func:`tag_readings` output, each without copies.
 
     clean: usable readings with ``alcaldia`` replaced by the borough key, other
     columns unchanged; rejected: the raw columns plus ``motivo``.
@@ -172,12 +170,7 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .select("reading_id", "account_id", F.col("zona").alias("alcaldia"),
                            "fecha_lectura", "consumo_m3", "tipo_lectura", "fecha_carga"))
     rejected = tagged.where(F.col("motivo").isNotNull()).select(*READING_COLUMNS, "motivo")
-    return clean, rejected
-
-
-def clean_readings(resolver: ZoneResolver, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw readings into (clean, rejected); see :func:`split_tagged`."""
-    return split_tagged(tag_readings(resolver, readings))
+    return clean.distinct(), rejected.distinct()
 
 
 # A reading gap longer than this many days spans two bimonthly billing periods.
@@ -185,7 +178,10 @@ GAP_DAYS = 120
 
 
 def reading_gaps(readings: DataFrame, accounts: DataFrame, min_gap_days: int = GAP_DAYS) -> DataFrame:
-    """Accounts whose meter went silent for more than ``min_gap_days`` between readings.
+    """Accounts whose meter went silent for more than ``min_gap_days``, for good included.
+
+    The feed ends on the last day of any reading; a meter silent until then has its
+    last gap up to that day.
 
     Works on the distinct (account, reading day) pairs, so even the bulk
     account contributes at most one row per day and the per-account window
@@ -196,6 +192,9 @@ def reading_gaps(readings: DataFrame, accounts: DataFrame, min_gap_days: int = G
     """
     days = (valid_readings(readings, ["account_id", "fecha_lectura"])
             .select("account_id", F.to_date("fecha_lectura").alias("dia")).distinct())
+    end = days.agg(F.max("dia").alias("dia"))  # one row
+    lasts = attach_one_row(days.select("account_id").distinct(), end)
+    days = days.unionByName(lasts.select("account_id", "dia")).distinct()
     w = Window.partitionBy("account_id").orderBy("dia")
     gaps = (days.select("account_id", F.lag("dia").over(w).alias("desde"), F.col("dia").alias("hasta"))
                 .where(F.col("desde").isNotNull())

@@ -62,7 +62,8 @@ def elbow(z: DataFrame, key: str, max_k: int = 10, starts: int = 10,
     number of non-constant features. Larger k use the best of ``starts`` runs,
     each stopped at the usual tolerance (squared centre shift below 1e-4 times
     the mean feature variance): only the inertia is reported, so no run has
-    to wait for a fully stable assignment.
+    to wait for a fully stable assignment. With at least as many centres as
+    rows, every row has its own: the inertia is zero.
     """
     stats = z.agg(F.count(F.lit(1)).alias("n"),
                   *[F.stddev_pop(c).alias(c) for c in Z_FEATURES]).first()
@@ -74,6 +75,7 @@ def elbow(z: DataFrame, key: str, max_k: int = 10, starts: int = 10,
         tol = ELBOW_TOL * max(nonconstant, 1) / len(Z_FEATURES)
         fits = kmeans_fit(z, key, ks, starts, seed, shift_tol=tol)
         rows += [(k, min(fits[k].inertia, float(n * nonconstant))) for k in ks]
+    rows += [(k, 0.0) for k in range(max(2, n + 1), max_k + 1)]
     return z.sparkSession.createDataFrame(rows, "k int, inercia double")
 
 

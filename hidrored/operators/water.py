@@ -117,10 +117,9 @@ def level_trend(levels: DataFrame) -> DataFrame:
     yearly = (kept.groupBy(F.year("fecha").alias("anio"))
                   .agg(F.avg("nivel_pct").alias("nivel_promedio"),
                        F.count(F.lit(1)).alias("lecturas")))
-    lowest = yearly.agg(F.min("nivel_promedio").alias("__min"))
-    return (attach_one_row(yearly, lowest)
-                  .select("anio", "nivel_promedio", "lecturas",
-                          (F.col("nivel_promedio") == F.col("__min")).alias("es_minimo")))
+    lowest = F.min("nivel_promedio").over(Window.partitionBy(F.lit(0)))  # one row for each year
+    return yearly.select("anio", "nivel_promedio", "lecturas",
+                         (F.col("nivel_promedio") == lowest).alias("es_minimo"))
 
 
 def inflow_gaps(inflows: DataFrame, year: int = 2019) -> DataFrame:

@@ -15,17 +15,18 @@ from hidrored.plans.common import Inputs
 
 # Sketch accuracy of percentile_approx: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct counter.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches: 2**14 registers, about 0.8 % standard error.
+DISTINCT_BITS = 14
 
 
 def approx_consumption_quantiles(spark: SparkSession, data_dir: str,
                                  accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of single-reading consumption per borough."""
     inp = Inputs(spark, data_dir)
-    readings = valid_readings(inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3"),
-                              ["alcaldia"])
-    keyed = (inp.resolver.with_key_by_spelling(readings, "alcaldia", "zona")
+    raw = inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3")
+    readings = valid_readings(raw, ["alcaldia"])
+    keyed = (inp.resolver.with_key_by_spelling(readings, "alcaldia", "zona",
+                                               spellings_from=raw.select("alcaldia"))
              .where(F.col("zona").isNotNull()))
     q = keyed.groupBy("zona").agg(
         F.percentile_approx("consumo_m3", [0.5, 0.9, 0.99], accuracy).alias("q"))
@@ -34,12 +35,15 @@ def approx_consumption_quantiles(spark: SparkSession, data_dir: str,
 
 
 def approx_distinct_accounts_by_zone(spark: SparkSession, data_dir: str,
-                                     rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate number of distinct metered accounts per borough (HyperLogLog++)."""
+                                     bits: int = DISTINCT_BITS) -> DataFrame:
+    """Approximate number of distinct metered accounts per borough (HyperLogLog).
+
+    One sketch for each raw zone text; the sketches of a borough's spellings merge.
+    """
     inp = Inputs(spark, data_dir)
-    pairs = (inp.table("meter_readings", "alcaldia", "account_id")
-             .where(F.col("account_id").isNotNull())
-             .groupBy("alcaldia", "account_id").agg(F.count(F.lit(1)).alias("n")))
-    keyed = inp.resolver.known_groups(pairs, "alcaldia", "zona", "n")
+    sketches = (inp.table("meter_readings", "alcaldia", "account_id")
+                .where(F.col("account_id").isNotNull()).groupBy("alcaldia")
+                .agg(F.hll_sketch_agg("account_id", bits).alias("s"), F.count(F.lit(1)).alias("n")))
+    keyed = inp.resolver.known_groups(sketches, "alcaldia", "zona", "n")
     return keyed.groupBy(F.col("zona").alias("alcaldia")).agg(
-        F.approx_count_distinct("account_id", rsd).alias("cuentas"))
+        F.hll_sketch_estimate(F.hll_union_agg("s")).alias("cuentas"))

@@ -26,14 +26,12 @@ def load_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     the same table again. Returns the clean table as read back from storage.
     """
     inp = Inputs(spark, data_dir)
-    # Both outputs come from one de-duplicated, keyed table; keep it for the second write.
-    tagged = rd.tag_readings(inp.resolver, inp.table("meter_readings")).persist()
-    clean, rejected = rd.split_tagged(tagged)
-    clean_path = write_version(
-        clean.withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month")),
-        inp.store("meter_readings_clean"), partition_by=["mes"])
+    clean, rejected = rd.split_tagged(rd.tag_readings(inp.resolver, inp.table("meter_readings")))
+    by_month = clean.withColumn("mes", F.trunc(F.col("fecha_lectura").cast("date"), "month"))
+    # Rows of a month meet in few tasks, large months in several: few files each.
+    clean_path = write_version(by_month.hint("rebalance", "mes"),
+                               inp.store("meter_readings_clean"), partition_by=["mes"])
     write_version(rejected, inp.store("meter_readings_quarantine"))
-    tagged.unpersist()
     return spark.read.parquet(clean_path).select(*READING_COLUMNS)
 
 
@@ -159,8 +157,10 @@ def meter_reading_gaps(spark: SparkSession, data_dir: str,
 
 
 METER_READING_GAPS_SQL = f"""
-WITH d AS (SELECT DISTINCT account_id, fecha_lectura::DATE AS dia FROM meter_readings
-           WHERE consumo_m3 IS NOT NULL),
+WITH read AS (SELECT account_id, fecha_lectura::DATE AS dia FROM meter_readings
+              WHERE consumo_m3 IS NOT NULL),
+d AS (SELECT account_id, dia FROM read
+      UNION SELECT account_id, (SELECT max(dia) FROM read) FROM read),
 g AS (SELECT account_id, lag(dia) OVER (PARTITION BY account_id ORDER BY dia) AS desde,
              dia AS hasta FROM d),
 big AS (SELECT account_id, desde, hasta, (hasta - desde)::INTEGER AS dias FROM g

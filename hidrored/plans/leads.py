@@ -99,7 +99,7 @@ valid AS (
     QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY fecha_cambio DESC, change_id DESC) = 1
 ),
 current AS (
-    SELECT l.id, coalesce(v.status, {STATUS_SQL.replace('status', 'l.status')}) AS status,
+    SELECT l.id, coalesce(v.status, trim(l.status), 'Nuevo') AS status,
            v.fecha_cambio
     FROM leads l LEFT JOIN valid v ON v.lead_id = l.id
 )"""
@@ -114,7 +114,8 @@ def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEAD_FUNNEL_SQL = f"""
 WITH {LEAD_STATUS_CTE}
-SELECT status, count(*)::BIGINT AS leads FROM current GROUP BY status
+SELECT CASE status WHEN '' THEN 'Nuevo' ELSE status END AS status, count(*)::BIGINT AS leads
+FROM current GROUP BY 1
 """
 
 

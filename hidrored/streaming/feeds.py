@@ -1,7 +1,8 @@
 """Near-real-time aggregates of the readings and reports feeds (Structured Streaming).
 
-Each job reads the feed as a stream, drops re-sent copies with a
-watermark-bounded streaming de-duplication, and writes every micro-batch's
+Each job reads the feed as a stream, drops re-sent copies by key (the keys
+seen are kept in the state store, so a copy is found however late it comes
+and no row is dropped for its age), and writes every micro-batch's
 partial aggregate as a new version of its own ``batch=<id>`` partition. The
 checkpoint records which files and batches are done, and readers take the
 newest version of each batch, so a restart neither loses nor double-counts
@@ -21,9 +22,8 @@ from hidrored.streaming.common import (batch_writer, read_batches, read_feed, ru
                                        stream_root)
 
 # Readings count only when loaded (local time) less than this many days after
-# the end of the day they were taken; copies are re-sent within this delay.
+# the end of the day they were taken.
 LATENESS_DAYS = 7
-COPY_DELAY = "1 day"
 
 
 def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -31,11 +31,6 @@ def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if parts is None else parts
 
 
-def event_time(col: str):
-    """Watermarks need a ``timestamp``; the session clock is UTC, so the value is kept."""
-    return F.col(col).cast("timestamp")
-
-
 def day_deadline(reading_time: str):
     """End of the reading's day plus the lateness limit, as a timestamp."""
     day_end = F.date_add(F.to_date(F.col(reading_time)), 1)
@@ -46,7 +41,8 @@ def stream_zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily consumption per borough from the readings feed, honouring the lateness limit.
 
     Returns the final (alcaldia, dia, consumo, lecturas) after all landed
-    files are processed. After every micro-batch, the days whose lateness
+    files are processed, in whatever order they came. A micro-batch writes
+    only its own sums. Once all landed files are read, the days whose lateness
     limit has passed are also appended once to the ``emitted`` log
     (:func:`emitted_days`).
     """
@@ -56,9 +52,7 @@ def stream_zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time = local_timestamp("fecha_carga") < day_deadline("fecha_lectura")
     rows = (inp.resolver.with_key(feed, "alcaldia", "zona")
             .where(F.col("zona").isNotNull() & F.col("consumo_m3").isNotNull() & on_time)
-            .withColumn("evento", event_time("fecha_carga"))
-            .withWatermark("evento", COPY_DELAY)
-            .dropDuplicatesWithinWatermark(["reading_id"]))
+            .dropDuplicates(["reading_id"]))
 
     def per_batch(batch: DataFrame) -> DataFrame:
         return (batch.groupBy(F.col("zona").alias("alcaldia"),
@@ -68,13 +62,9 @@ def stream_zone_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.max(local_timestamp("fecha_carga")).alias("carga_max")))
 
     partials = f"{root}/partials"
-    write_partials = batch_writer(partials, per_batch)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_partials(batch, batch_id)
-        emit_closed_days(spark, partials, f"{root}/emitted")
-
-    run_available(rows.writeStream.foreachBatch(write), f"{root}/checkpoint")
+    run_available(rows.writeStream.foreachBatch(batch_writer(partials, per_batch)),
+                  f"{root}/checkpoint")
+    emit_closed_days(spark, partials, f"{root}/emitted")
     return _daily(_partials(spark, partials, PARTIAL_SCHEMA))
 
 
@@ -126,9 +116,7 @@ def stream_fault_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir, "fault_reports")
     rows = (inp.resolver.with_key(feed, "alcaldia", "zona")
             .where(F.col("zona").isNotNull())
-            .withColumn("evento", event_time("fecha_reporte"))
-            .withWatermark("evento", COPY_DELAY)
-            .dropDuplicatesWithinWatermark(["folio"]))
+            .dropDuplicates(["folio"]))
 
     def per_batch(batch: DataFrame) -> DataFrame:
         return (batch.groupBy(F.col("zona").alias("alcaldia"),

@@ -1,24 +1,25 @@
 """Incremental zone master: fold newly landed readings and reports into stored totals.
 
-Batches are slices of the feeds by load time (``fecha_carga``) and report
-time (``fecha_reporte``). For every batch the job
-
-1. drops rows whose reading_id / folio is already in the ledger of folded
-   keys (an anti-join against committed batches only),
-2. writes the batch's new rows as a new version of its ledger partition,
+The feeds are handled in slices by load time (``fecha_carga``) and report time
+(``fecha_reporte``). A run first counts the rows of every slice; a slice with
+more rows than at its last commit has news, whether it is the newest slice or
+an old one that was filled in later. For each of these the job
+
+1. drops rows whose reading_id / folio is already in the ledger of that slice
+   (copies share their load time, so no other slice can hold them),
+2. writes the new rows as one more part of the slice's ledger,
 3. aggregates them per borough and adds them to the stored zone totals,
-   replacing the rows of the zones the batch touched (upsert), as a new
-   version of the totals,
+   replacing the rows of the zones it touched (upsert), as a new version of
+   the totals,
 4. re-derives the master from the totals (filling with means couples all
    zones, and the master has one row per borough), and finally
-5. appends a commit record naming exactly the ledger, totals and master
-   versions of the batch.
-
-Nothing is overwritten or deleted. A restart skips committed batches and
-redoes the first uncommitted one into fresh versions; the stopped attempt's
-files are simply never referenced by a commit. So nothing is lost or
-counted twice, and after the last batch the master equals the one built
-from the whole tables.
+5. appends a numbered commit record naming exactly these files.
+
+The commit with the highest number holds the current totals and master.
+Nothing is overwritten or deleted. A restart redoes the uncommitted slice into
+fresh files; the stopped attempt's files are never referenced by a commit. So
+nothing is lost or counted twice, and after the last slice the master equals
+the one built from the whole tables.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ from hidrored.streaming.common import stream_root
 
 BATCH_MONTHS = 3
 TOTALS_SCHEMA = "alcaldia string, consumo_total double, total_reportes long"
-COMMIT_SCHEMA = "batch int, lecturas string, reportes string, totales string, maestro string"
+COMMIT_SCHEMA = ("orden int, lote int, filas long, lecturas string, reportes string, "
+                 "totales string, maestro string")
 
 
 def _month_index(col: str):
@@ -52,27 +54,19 @@ def _bounds(index: int, months: int) -> tuple[datetime, datetime]:
     return at(index), at(index + months)
 
 
-def _committed(spark: SparkSession, root: str) -> dict[int, dict]:
-    """Commit records by batch: the ledger and totals versions each batch committed."""
+def _commits(spark: SparkSession, root: str) -> list[dict]:
+    """Commit records in the order they were made; one for each slice and landing."""
     commits = read_appends(spark, f"{root}/commits")
-    if commits is None:
-        return {}
-    return {r["batch"]: r.asDict() for r in commits.collect()}
-
-
-def _batches(readings: DataFrame, reports: DataFrame, months: int) -> list[int]:
-    """Start month index of every batch holding a reading load or a report."""
-    spans = (readings.agg(F.min(_month_index("fecha_carga")).alias("a"),
-                          F.max(_month_index("fecha_carga")).alias("b"))
-             .unionByName(reports.agg(F.min(_month_index("fecha_reporte")).alias("a"),
-                                      F.max(_month_index("fecha_reporte")).alias("b")))
-             .collect())
-    lows = [r["a"] for r in spans if r["a"] is not None]
-    highs = [r["b"] for r in spans if r["b"] is not None]
-    if not lows:
-        return []
-    first = min(lows) - min(lows) % months
-    return list(range(first, max(highs) + 1, months))
+    return [] if commits is None else [r.asDict() for r in commits.orderBy("orden").collect()]
+
+
+def _slices(readings: DataFrame, reports: DataFrame, months: int) -> dict[int, int]:
+    """Rows landed so far by slice, named by its first month index."""
+    start = lambda col: (_month_index(col) - _month_index(col) % months).alias("lote")
+    rows = (readings.groupBy(start("fecha_carga")).count()
+            .unionByName(reports.groupBy(start("fecha_reporte")).count())
+            .where("lote is not null").groupBy("lote").agg(F.sum("count").alias("filas")))
+    return {r["lote"]: r["filas"] for r in rows.orderBy("lote").collect()}
 
 
 def incremental_master_refresh(spark: SparkSession, data_dir: str,
@@ -82,14 +76,14 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str,
     root = stream_root(spark, "incremental_master", data_dir)
     readings = inp.table("meter_readings", "reading_id", "alcaldia", "consumo_m3", "fecha_carga")
     reports = inp.table("fault_reports", "folio", "alcaldia", "fecha_reporte")
-    done = _committed(spark, root)
+    commits = _commits(spark, root)
     boroughs = inp.table("boroughs", "alcaldia", "superficie_km2")
     population = materialize(inp, population_by_zone(inp.resolver, inp.table("census", "alcaldia",
                                                                                "poblacion")),
                              "incremental_population")
-    last = max(done) if done else None
-    for lote in _batches(readings, reports, batch_months):
-        if lote in done:
+    for lote, filas in _slices(readings, reports, batch_months).items():
+        own = [c for c in commits if c["lote"] == lote]
+        if own and own[-1]["filas"] == filas:
             continue
         lo, hi = (F.lit(b.isoformat(sep=" ")).cast("timestamp_ntz") for b in _bounds(lote, batch_months))
         # Range predicates on the load / report time reach the Parquet scan.
@@ -97,30 +91,29 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str,
                  .select("reading_id", "alcaldia", "consumo_m3").distinct())
         new_f = (reports.where((F.col("fecha_reporte") >= lo) & (F.col("fecha_reporte") < hi))
                  .select("folio", "alcaldia").distinct())
-        if done:
-            seen_r = spark.read.parquet(*[c["lecturas"] for c in done.values()]).select("reading_id")
-            seen_f = spark.read.parquet(*[c["reportes"] for c in done.values()]).select("folio")
+        if own:
+            seen_r = spark.read.parquet(*[c["lecturas"] for c in own]).select("reading_id")
+            seen_f = spark.read.parquet(*[c["reportes"] for c in own]).select("folio")
             new_r = new_r.join(seen_r, "reading_id", "left_anti")
             new_f = new_f.join(seen_f, "folio", "left_anti")
         r_path = write_partition(new_r, f"{root}/ledger_readings", "lote", str(lote))
         f_path = write_partition(new_f, f"{root}/ledger_reports", "lote", str(lote))
         delta = _zone_delta(inp, spark.read.parquet(r_path), spark.read.parquet(f_path))
-        previous = (spark.read.schema(TOTALS_SCHEMA).parquet(done[last]["totales"])
-                    if last is not None else spark.createDataFrame([], TOTALS_SCHEMA))
+        previous = (spark.read.schema(TOTALS_SCHEMA).parquet(commits[-1]["totales"])
+                    if commits else spark.createDataFrame([], TOTALS_SCHEMA))
         t_path = write_partition(_upsert(previous, delta), f"{root}/totals", "lote", str(lote))
         totals = spark.read.schema(TOTALS_SCHEMA).parquet(t_path)
         m_path = write_version(ms.fill_master(ms.master_from_totals(boroughs, population, totals)),
                                f"{root}/master")
-        record = {"batch": lote, "lecturas": r_path, "reportes": f_path, "totales": t_path,
-                  "maestro": m_path}
+        record = {"orden": len(commits), "lote": lote, "filas": filas, "lecturas": r_path,
+                  "reportes": f_path, "totales": t_path, "maestro": m_path}
         write_version(spark.createDataFrame([tuple(record.values())], COMMIT_SCHEMA),
                       f"{root}/commits")
-        done[lote] = record
-        last = lote
-    if last is None:
+        commits.append(record)
+    if not commits:
         empty = spark.createDataFrame([], TOTALS_SCHEMA)
         return ms.fill_master(ms.master_from_totals(boroughs, population, empty))
-    return spark.read.schema(schemas.MASTER).parquet(done[last]["maestro"])
+    return spark.read.schema(schemas.MASTER).parquet(commits[-1]["maestro"])
 
 
 def _zone_delta(inp: Inputs, new_readings: DataFrame, new_reports: DataFrame) -> DataFrame:

@@ -100,11 +100,21 @@ def test_exact_quantile_selection_path(spark):
         assert got == pytest.approx(float(np.percentile(values, q * 100)))
 
 
-def test_sample_pool_equals_plain_top_k(spark):
-    rows = spark.range(5000).select(F.col("id").alias("key"), (F.col("id") % 7).cast("double").alias("a"))
-    got = [r["key"] for r in isolation._sample_pool(rows.repartition(7), 50, 42).collect()]
-    h = F.xxhash64(F.lit(42), F.col("key"))
-    want = [r["key"] for r in rows.withColumn("h", h).orderBy("h", "key").limit(50).collect()]
-    assert got == want
-    small = [r["key"] for r in isolation._sample_pool(rows.limit(30), 50, 42).collect()]
-    assert sorted(small) == list(range(30))
+def test_every_tree_samples_the_whole_table(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").cast("double").alias("a"))
+    drawn = isolation.tree_samples(rows, 30_000, trees=100, size=256, seed=42)
+    sizes = {r["tree"]: r for r in drawn.groupBy("tree").agg(
+        F.count("*").alias("n"), F.max("a").alias("top"), F.min("a").alias("low")).collect()}
+    assert len(sizes) == 100
+    assert all(600 < r["n"] < 950 and r["top"] > 28_000 and r["low"] < 2000 for r in sizes.values())
+    assert drawn.select("key").distinct().count() > 25_600
+    few = isolation.tree_samples(rows.limit(30), 30, trees=3, size=256, seed=42)
+    assert few.count() == 90
+
+
+def test_elbow_has_every_k_below_ten_accounts(spark):
+    z = spark.createDataFrame([(i, float(i), float(i % 2), 0.0) for i in range(5)],
+                              f"account_id long, {', '.join(f'{c} double' for c in scoring.Z_FEATURES)}")
+    curve = {r["k"]: r["inercia"] for r in scoring.elbow(z, "account_id").collect()}
+    assert sorted(curve) == list(range(1, 11))
+    assert all(curve[k] == pytest.approx(0.0) for k in range(5, 11)) and curve[2] > 0

@@ -24,6 +24,8 @@ ACCEPTED = 0.3
 TREES = 20
 DEPTH = 3
 PENALTY = 0.001
+#: Steps of the lasso fit; each is a pass over the labelled rows.
+STEPS = 40
 
 #: Statistics by name: all are shares or averages, so long and short texts compare.
 STATISTICS = {
@@ -98,7 +100,8 @@ def fit(counts: DataFrame, labels: DataFrame) -> RuleModel:
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(
             rows.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
         rules = tree_rules(forest.toDebugString)
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False)
+        lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False,
+                                   maxIter=STEPS)
         fitted = lasso.fit(rows.select("label", array_to_vector(F.array(
             *(applies(rule).cast("double") for rule in rules))).alias("features")))
         weights = fitted.coefficients.toArray().tolist()

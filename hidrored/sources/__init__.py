@@ -7,7 +7,6 @@ from hidrored.sources.store import (
     write_partition,
     write_version,
 )
-from hidrored.sources.tables import read_csv, read_stored, read_table, write_csv, write_parquet
+from hidrored.sources.tables import read_csv, read_table, write_csv
 
-__all__ = ["read_appends", "read_csv", "read_latest", "read_partitions", "read_stored",
-           "read_table", "write_csv", "write_parquet", "write_partition", "write_version"]
+__all__ = ["read_appends", "read_csv", "read_latest", "read_partitions", "read_table", "write_csv", "write_partition", "write_version"]

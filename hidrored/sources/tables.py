@@ -50,21 +50,3 @@ def write_csv(df: DataFrame, path: str) -> None:
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table at a new ``path``; never overwrites."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """Read a table written by a job, or None when it does not exist yet."""
-    if not path_exists(spark, path):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

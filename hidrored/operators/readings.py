@@ -10,6 +10,7 @@ first and resolve the few distinct texts afterwards.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -208,3 +209,32 @@ def reading_gaps(readings: DataFrame, accounts: DataFrame, min_gap_days: int = G
                    .select("account_id", "alcaldia", F.col("huecos").cast("long").alias("huecos"),
                            F.col("g.dias").alias("dias_hueco"), F.col("g.desde").alias("desde"),
                            F.col("g.hasta").alias("hasta")))
+
+
+def account_consumption_trend(readings: Sequence[DataFrame]) -> DataFrame:
+    """Monthly consumption of each account with its change against a year earlier.
+
+    ``readings`` are tables whose reading_ids are independent. Every month's total is also
+    sent to the same month of the next year, where one more aggregate brings both together:
+    no self-join, and months with only an earlier value appear with zero consumption.
+    """
+    counted = reduce(DataFrame.unionByName, [
+        valid_readings(r, ["account_id", "fecha_lectura"]) for r in readings])
+    months = (counted.groupBy("account_id", F.trunc(F.col("fecha_lectura").cast("date"), "month")
+                              .alias("mes"))
+              .agg(F.sum("consumo_m3").alias("consumo"), F.count("*").alias("lecturas")))
+    both = F.inline(F.array(
+        F.struct("mes", "consumo", "lecturas", F.lit(None).cast("double").alias("anterior")),
+        F.struct(F.add_months("mes", 12).alias("mes"), F.lit(None).cast("double").alias("consumo"),
+                 F.lit(None).cast("long").alias("lecturas"), F.col("consumo").alias("anterior"))))
+    last = counted.agg(F.trunc(F.max("fecha_lectura").cast("date"), "month").alias("ultimo"))
+    rows = (months.select("account_id", both).groupBy("account_id", "mes")
+            .agg(F.coalesce(F.max("consumo"), F.lit(0.0)).alias("consumo"),
+                 F.coalesce(F.max("lecturas"), F.lit(0)).cast("long").alias("lecturas"),
+                 F.max("anterior").alias("consumo_anterior")))
+    change = F.col("consumo") - F.col("consumo_anterior")
+    return (attach_one_row(rows, last).where(F.col("mes") <= F.col("ultimo"))
+            .select("account_id", "mes", "consumo", "lecturas", "consumo_anterior",
+                    change.alias("cambio"),
+                    F.when(F.col("consumo_anterior") > 0, 100 * change / F.col("consumo_anterior"))
+                    .alias("cambio_pct")))

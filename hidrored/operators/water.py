@@ -152,3 +152,29 @@ def inflow_gaps(inflows: DataFrame, year: int = 2019) -> DataFrame:
         "sector_id",
         (F.lit(days_in_year) - F.coalesce("cubiertos", F.lit(0))).cast("int").alias("dias_sin_dato"),
         first_gap.alias("primer_hueco"))
+
+
+def burst_days(inflows: DataFrame, days: int = 28, least_days: int = 14,
+               factor: float = 1.5) -> DataFrame:
+    """Days on which a sector takes in more than ``factor`` times its median of the days before.
+
+    The median covers the ``days`` calendar days before, of which ``least_days`` must have a
+    volume. ``racha`` counts the consecutive burst days up to this one. The windows run over
+    daily totals, one row per sector and day.
+    """
+    daily = (distinct_inflows(inflows).where(F.col("sector_id").isNotNull()
+                                             & F.col("fecha").isNotNull())
+             .groupBy("sector_id", "fecha").agg(F.sum("volumen_m3").alias("volumen"))
+             .withColumn("dia", F.unix_date("fecha")))
+    by_day = Window.partitionBy("sector_id").orderBy("dia")
+    before = by_day.rangeBetween(-days, -1)
+    bursts = (daily.withColumn("mediana", F.percentile("volumen", F.lit(0.5)).over(before))
+              .withColumn("con_dato", F.count("volumen").over(before))
+              .where((F.col("con_dato") >= least_days)
+                     & (F.col("volumen") > F.lit(factor) * F.col("mediana"))))
+    # Day minus rank is the same for all days of one unbroken run.
+    runs = bursts.withColumn("serie", F.col("dia") - F.row_number().over(by_day))
+    in_run = Window.partitionBy("sector_id", "serie").orderBy("dia")
+    return runs.select("sector_id", "fecha", "volumen", "mediana",
+                       (F.col("volumen") - F.col("mediana")).alias("exceso"),
+                       F.row_number().over(in_run).cast("int").alias("racha"))

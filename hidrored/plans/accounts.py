@@ -7,35 +7,39 @@ table rather than re-running the reading aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hidrored.functions.time import local_instant, parse_instant
 from hidrored.operators import master as ms
 from hidrored.operators import regression as rg
 from hidrored.operators import scoring as sc
+from hidrored.operators.model_store import load_models, save_models
 from hidrored.operators.pca import project
 from hidrored.operators.readings import with_position
 from hidrored.operators.reports import reports_by_account
-from hidrored.operators.stats import attach_one_row, exact_median
+from hidrored.operators.stats import attach_one_row, exact_median, exact_quantile_value
 from hidrored.plans.common import Inputs, materialize
-from hidrored.sources.store import write_partition
+from hidrored.sources.store import read_latest, write_partition, write_version
 
 KEY = "account_id"
 SPEC = sc.ACCOUNT_SPEC
 
 
-def _unfilled_account_master(inp: Inputs) -> DataFrame:
-    """Account master before filling, stored once (the reading aggregation runs once)."""
+def _unfilled_account_master(inp: Inputs, readings: str = "meter_readings") -> DataFrame:
+    """Account master of a readings table before filling, stored once (the reading
+    aggregation runs once)."""
     raw = ms.account_master_unfilled(
         inp.resolver, inp.table("accounts", "account_id", "alcaldia", "habitantes"),
         inp.table("boroughs", "alcaldia", "superficie_km2"),
         inp.table("census", "alcaldia", "poblacion"),
-        inp.table("meter_readings", "reading_id", "account_id", "consumo_m3"),
+        inp.table(readings, "reading_id", "account_id", "consumo_m3"),
         inp.table("fault_reports", "account_id"))
-    return materialize(inp, raw, "account_master_unfilled")
+    return materialize(inp, raw, f"account_master_unfilled_{readings}")
 
 
 def account_master_table(spark: SparkSession, inp: Inputs) -> DataFrame:
@@ -345,3 +349,104 @@ def approx_median_reports(spark: SparkSession, data_dir: str,
     return counts.agg(
         F.percentile_approx("total_reportes", 0.5, accuracy).cast("double").alias("mediana"),
         F.count(F.lit(1)).alias("cuentas"))
+
+
+def retrain_from_stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the account master, retrain all models from it and rescore every account.
+
+    One row about the run: accounts, k-means inertia, flagged accounts, fit error and accounts
+    by risk. See :func:`retrain`.
+    """
+    inp = Inputs(spark, data_dir)
+    account_master_table(spark, inp)
+    return retrain(spark, inp)
+
+
+def retrain(spark: SparkSession, inp: Inputs) -> DataFrame:
+    """Fit the models on the stored account master, store them, and score with the stored ones.
+
+    The scored accounts go to the table ``account_rescored``. A missing or empty stored master
+    is an error.
+    """
+    master = read_latest(spark, inp.store("account_master"))
+    if master is None or master.isEmpty():
+        raise ValueError("no stored account master to train on")
+    feats = materialize(inp, sc.with_zscores(master), "account_features")
+    fitted = sc.fit_models(feats, SPEC)
+    scores = materialize(inp, sc.apply_models(feats, fitted).select("score"), "training_scores")
+    fitted.threshold = exact_quantile_value(scores, "score", 1.0 - SPEC.contamination)
+    save_models(spark, fitted, inp.store("account_models"))
+    models, _ = load_models(spark, inp.store("account_models"))
+    scored = materialize(inp, sc.finish(sc.apply_models(feats, models), models, SPEC),
+                         "account_rescored")
+    distances = [reduce(Column.__add__, [(F.col(c) - float(x)) * (F.col(c) - float(x))
+                                         for c, x in zip(sc.Z_FEATURES, centre)])
+                 for centre in models.centres]
+    nearest = F.least(*distances) if len(distances) > 1 else distances[0]
+    level = {name.lower(): F.count_if(F.col("riesgo") == name) for name in ("Alto", "Medio", "Bajo")}
+    counts = scored.agg(F.count("*").alias("cuentas"), F.sum(nearest).alias("inercia"),
+                        F.count_if(F.col("es_anomalia") == -1).alias("marcadas"),
+                        *(count.alias(name) for name, count in level.items()))
+    return attach_one_row(counts, rg.regression_metrics(scored)).select(
+        "cuentas", "inercia", "marcadas", "mae", "r2", *level)
+
+
+def contamination_sweep(spark: SparkSession, data_dir: str,
+                        shares: Sequence[float] = (0.05, 0.1, 0.15, 0.2, 0.25, 0.3)) -> DataFrame:
+    """Accounts flagged at several anomaly shares, and how many of them reports corroborate.
+
+    All shares use the same stored scores. A flagged account is corroborated when it has more
+    fault reports than the median account.
+    """
+    shares = sorted({float(share) for share in shares})
+    if not all(0.0 < share <= 0.5 for share in shares):
+        raise ValueError("anomaly shares must lie in (0, 0.5]")
+    inp = Inputs(spark, data_dir)
+    feats = account_features(spark, inp)
+    scores = sc.isolation_scores(feats.select(KEY, *sc.Z_FEATURES), KEY)
+    scored = materialize(inp, scores.join(feats.select(KEY, "total_reportes"), KEY),
+                         "account_sweep_scores")
+    cuts = [exact_quantile_value(scored, "score", 1.0 - share) for share in shares]
+    rows = attach_one_row(scored, scored.agg(exact_median(F.col("total_reportes")).alias("mediana")))
+    flagged = [F.col("score") > F.lit(cut) for cut in cuts]
+    corroborated = F.col("total_reportes") > F.col("mediana")
+    totals = rows.agg(F.first("mediana").alias("mediana"), F.array(*(F.struct(
+        F.lit(share).alias("contaminacion"), F.count_if(above).alias("marcadas"),
+        F.count_if(above & corroborated).alias("corroboradas"))
+        for share, above in zip(shares, flagged))).alias("cuentas"))
+    return totals.select("mediana", F.inline("cuentas")).select(
+        "contaminacion", "marcadas", "mediana", "corroboradas",
+        F.coalesce(F.try_divide(F.col("corroboradas") * F.lit(100.0), F.col("marcadas")),
+                   F.lit(0.0)).alias("confianza"))
+
+
+def deviation_from_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's consumption against a model fitted on the archived year.
+
+    The archive's account master and its fit are stored, and this year's master is scored with
+    the stored fit. A rise that all accounts share therefore shows as positive deviations.
+    """
+    inp = Inputs(spark, data_dir)
+    last = materialize(inp, ms.fill_account_master(
+        _unfilled_account_master(inp, "readings_archive")), "account_master_last_year")
+    fitted = rg.fit_ols(last, SPEC.target, list(SPEC.regressors))
+    path = write_version(spark.createDataFrame(
+        [(fitted.intercept, list(fitted.coefficients), fitted.n)],
+        "intercepto double, coeficientes array<double>, n long"), inp.store("fit_last_year"))
+    stored = spark.read.parquet(path).first()
+    fit = rg.LinearFit(SPEC.target, SPEC.regressors, stored["intercepto"],
+                       tuple(stored["coeficientes"]), stored["n"])
+    return rg.with_expected(account_master_table(spark, inp), fit).select(
+        KEY, "alcaldia", "consumo_total", "consumo_teorico_esperado", "desviacion_consumo")
+
+
+# The inner query fits on the archive in place of this year's readings.
+DEVIATION_FROM_LAST_YEAR_SQL = f"""
+WITH {ACCOUNT_MASTER_CTE},
+last AS (WITH meter_readings AS (SELECT * FROM readings_archive), {ACCOUNT_MASTER_CTE},
+         {_OLS_CTE} SELECT * FROM fit)
+SELECT account_id, alcaldia, consumo_total,
+       b0 + b1 * habitantes + b2 * densidad_poblacional AS consumo_teorico_esperado,
+       consumo_total - (b0 + b1 * habitantes + b2 * densidad_poblacional) AS desviacion_consumo
+FROM am CROSS JOIN last
+"""

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from hidrored.functions.time import local_instant, parse_instant
 from hidrored.operators import scoring as sc
+from hidrored.operators.readings import with_position
 from hidrored.operators.stats import attach_one_row, exact_median
 from hidrored.plans.common import Inputs, materialize
 from hidrored.plans.master import write_master
 from hidrored.sources import schemas
-from hidrored.sources.store import read_partitions, write_partition
+from hidrored.sources.store import read_partitions, write_partition, write_version
 
 SPEC = sc.ZONE_SPEC
 PUBLISHED = "anomalias_published"
@@ -47,11 +48,11 @@ def score_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_results(spark, Inputs(spark, data_dir))
 
 
-def stored_anomalias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The given ``anomalias`` rows plus every run published by this library."""
+def stored_anomalias(spark: SparkSession, data_dir: str, log: str = PUBLISHED) -> DataFrame:
+    """The given ``anomalias`` rows plus every run published by this library to ``log``."""
     inp = Inputs(spark, data_dir)
     base = inp.table("anomalias")
-    published = read_partitions(spark, inp.store(PUBLISHED), "corrida")
+    published = read_partitions(spark, inp.store(log), "corrida")
     if published is None:
         return base
     return base.unionByName(published.select(*base.columns))
@@ -61,11 +62,12 @@ def _run_key(local: datetime) -> str:
     return local.strftime("%Y%m%dT%H%M%S%f")
 
 
-def publish(spark: SparkSession, inp: Inputs, results: DataFrame, instant: datetime) -> DataFrame:
+def publish(spark: SparkSession, inp: Inputs, results: DataFrame, instant: datetime,
+            log: str = PUBLISHED) -> DataFrame:
     """Append the results as one run of ``anomalias``; returns the appended rows."""
     local = local_instant(instant)
     run = _run_key(local)
-    root = inp.store(PUBLISHED)
+    root = inp.store(log)
     base_ids = inp.table("anomalias", "id")
     published = read_partitions(spark, root, "corrida")
     if published is not None:
@@ -107,3 +109,35 @@ def refresh_analysis(spark: SparkSession, data_dir: str, *,
         "fecha_analisis", "zonas", "anomalias", "alertas_alto",
         F.coalesce(F.try_divide(F.col("corroboradas") * F.lit(100.0), F.col("anomalias")),
                    F.lit(0.0)).alias("confianza"))
+
+
+def published_run_dashboard(spark: SparkSession, data_dir: str, *, run_instant: str | datetime,
+                            tarifa: float, log: str = PUBLISHED) -> DataFrame:
+    """Publish a new run and show its zones beside their earlier results.
+
+    One row per zone of the run in priority order: consumption, deviation, risk, money at risk
+    at ``tarifa``, risk and deviation of the zone's run before, and its number of runs. The
+    counts of all stored and all flagged rows go to the table ``published_run_counts``.
+    ``log`` names the log of published runs to extend.
+    """
+    inp = Inputs(spark, data_dir)
+    instant = parse_instant(run_instant)
+    new = publish(spark, inp, zone_results(spark, inp), instant, log)
+    stored = stored_anomalias(spark, data_dir, log)
+    write_version(stored.agg(F.count("*").alias("total_registros"),
+                             F.count_if("es_anomalia").alias("anomalias_totales")),
+                  inp.store("published_run_counts"))
+    run = F.lit(local_instant(instant).isoformat(sep=" ")).cast("timestamp_ntz")
+    before = (stored.where(F.col("fecha_analisis") < run).groupBy("alcaldia")
+              .agg(F.max_by(F.struct("riesgo", "desviacion_consumo"),
+                            F.struct("fecha_analisis", "id")).alias("anterior"),
+                   F.count_distinct("fecha_analisis").alias("anteriores")))
+    level = F.when(F.col("riesgo") == "Alto", 0).when(F.col("riesgo") == "Medio", 1).otherwise(2)
+    rows = with_position(new, [level, F.col("desviacion_consumo").desc(), F.col("alcaldia")])
+    return rows.join(before, "alcaldia", "left").select(
+        "posicion", "alcaldia", "consumo_total", "desviacion_consumo", "riesgo",
+        (F.greatest("desviacion_consumo", F.lit(0.0)) * F.lit(float(tarifa)))
+        .alias("dinero_en_riesgo"),
+        F.col("anterior.riesgo").alias("riesgo_anterior"),
+        F.col("anterior.desviacion_consumo").alias("desviacion_anterior"),
+        (F.coalesce("anteriores", F.lit(0)) + 1).cast("long").alias("corridas"))

@@ -171,3 +171,31 @@ top AS (SELECT account_id, count(*) OVER (PARTITION BY account_id) AS huecos, di
 SELECT t.account_id, a.alcaldia, t.huecos::BIGINT AS huecos, t.dias AS dias_hueco, t.desde, t.hasta
 FROM top t LEFT JOIN accounts a USING (account_id)
 """
+
+
+def account_consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly consumption per account and its change against the same month a year earlier."""
+    inp = Inputs(spark, data_dir)
+    columns = ["reading_id", "account_id", "fecha_lectura", "consumo_m3"]
+    return rd.account_consumption_trend([inp.table("meter_readings", *columns),
+                                         inp.table("readings_archive", *columns)])
+
+
+ACCOUNT_CONSUMPTION_TREND_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, account_id, fecha_lectura, consumo_m3, 0 AS t
+           FROM meter_readings WHERE consumo_m3 IS NOT NULL
+           UNION ALL
+           SELECT DISTINCT reading_id, account_id, fecha_lectura, consumo_m3, 1
+           FROM readings_archive WHERE consumo_m3 IS NOT NULL),
+m AS (SELECT account_id, date_trunc('month', fecha_lectura)::DATE AS mes, sum(consumo_m3) AS consumo,
+             count(*) AS lecturas FROM r GROUP BY 1, 2),
+j AS (SELECT coalesce(a.account_id, b.account_id) AS account_id,
+             coalesce(a.mes, (b.mes + INTERVAL 1 YEAR)::DATE) AS mes,
+             coalesce(a.consumo, 0.0) AS consumo, coalesce(a.lecturas, 0)::BIGINT AS lecturas,
+             b.consumo AS consumo_anterior
+      FROM m a FULL JOIN m b ON a.account_id = b.account_id AND a.mes = b.mes + INTERVAL 1 YEAR)
+SELECT *, consumo - consumo_anterior AS cambio,
+       CASE WHEN consumo_anterior > 0
+            THEN 100 * (consumo - consumo_anterior) / consumo_anterior END AS cambio_pct
+FROM j WHERE mes <= (SELECT max(mes) FROM m)
+"""

@@ -1,7 +1,9 @@
 """Jobs over stored analysis results: dashboards, rankings, history and upkeep.
 
 Jobs that price deviations take the tariff (money per cubic metre) as a
-required argument; there is no built-in tariff.
+required argument; there is no built-in tariff. Dashboard jobs read the given
+``anomalias`` table; with ``published`` they include the runs that this library
+published (see :mod:`hidrored.plans.analysis`).
 """
 
 from __future__ import annotations
@@ -13,24 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from hidrored.functions.risk import DEFAULT_THRESHOLD
 from hidrored.operators import reports as rp
 from hidrored.operators import results as rs
+from hidrored.plans.analysis import stored_anomalias
 from hidrored.plans.common import ZONE_LOOKUP_CTE, Inputs, norm_sql
 
 
-def _anomalias(inp: Inputs) -> DataFrame:
-    return inp.table("anomalias")
+def _anomalias(spark: SparkSession, data_dir: str, published: bool) -> DataFrame:
+    return (stored_anomalias(spark, data_dir) if published
+            else Inputs(spark, data_dir).table("anomalias"))
 
 
-def filter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_anomalies(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Stored result rows flagged as anomalous, as stored."""
-    return rs.flagged(_anomalias(Inputs(spark, data_dir)))
+    return rs.flagged(_anomalias(spark, data_dir, published))
 
 
 FILTER_ANOMALIES_SQL = "SELECT * FROM anomalias WHERE es_anomalia"
 
 
-def audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_table(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Audit table of the dashboard: rounded figures, over-consumption flag, risk."""
-    return rs.audit_table(_anomalias(Inputs(spark, data_dir)))
+    return rs.audit_table(_anomalias(spark, data_dir, published))
 
 
 AUDIT_TABLE_SQL = """
@@ -41,10 +45,10 @@ FROM anomalias
 """
 
 
-def admin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def admin_metrics(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Headline counts of the administrator dashboard."""
-    inp = Inputs(spark, data_dir)
-    return rs.admin_metrics(inp.table("anomalias", "es_anomalia"), inp.table("leads", "status"))
+    return rs.admin_metrics(_anomalias(spark, data_dir, published).select("es_anomalia"),
+                            Inputs(spark, data_dir).table("leads", "status"))
 
 
 ADMIN_METRICS_SQL = """
@@ -56,9 +60,10 @@ SELECT (SELECT count(*) FROM anomalias)::BIGINT AS total_registros,
 """
 
 
-def client_metrics(spark: SparkSession, data_dir: str, *, tarifa: float) -> DataFrame:
+def client_metrics(spark: SparkSession, data_dir: str, *, tarifa: float,
+                   published: bool = False) -> DataFrame:
     """Client dashboard: deviation totals, money at risk at ``tarifa``, Alto count."""
-    return rs.client_metrics(Inputs(spark, data_dir).table("anomalias"), tarifa)
+    return rs.client_metrics(_anomalias(spark, data_dir, published), tarifa)
 
 
 CLIENT_METRICS_SQL = """
@@ -115,9 +120,9 @@ SELECT id, riesgo, riesgo_actual, riesgo IS NULL OR riesgo <> riesgo_actual AS c
 """
 
 
-def latest_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_run_results(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Stored rows of the most recent analysis run, one per zone."""
-    return rs.latest_run(Inputs(spark, data_dir).table("anomalias"))
+    return rs.latest_run(_anomalias(spark, data_dir, published))
 
 
 LATEST_RUN_CTE = """latest AS (
@@ -129,9 +134,10 @@ LATEST_RUN_CTE = """latest AS (
 LATEST_RUN_RESULTS_SQL = f"WITH {LATEST_RUN_CTE} SELECT * FROM latest"
 
 
-def risk_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def risk_ranking(spark: SparkSession, data_dir: str, k: int = 10,
+                 published: bool = False) -> DataFrame:
     """Zones of the latest run in priority order, top k."""
-    return rs.risk_ranking(rs.latest_run(Inputs(spark, data_dir).table("anomalias")), k)
+    return rs.risk_ranking(rs.latest_run(_anomalias(spark, data_dir, published)), k)
 
 
 RISK_RANKING_SQL = f"""
@@ -209,9 +215,9 @@ SELECT capacidad, m3, m3 * {{tarifa}} * capacidad AS ahorro FROM caps CROSS JOIN
 """
 
 
-def zone_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_risk_history(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Per borough: runs, flagged runs, high-risk runs, last run and its risk."""
-    return rs.zone_risk_history(Inputs(spark, data_dir).table("anomalias"))
+    return rs.zone_risk_history(_anomalias(spark, data_dir, published))
 
 
 RUN_ROWS_CTE = """runs AS (
@@ -233,9 +239,9 @@ GROUP BY r.alcaldia
 """
 
 
-def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_transitions(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Changes of a borough's risk level between consecutive runs."""
-    return rs.risk_transitions(Inputs(spark, data_dir).table("anomalias"))
+    return rs.risk_transitions(_anomalias(spark, data_dir, published))
 
 
 RISK_TRANSITIONS_SQL = f"""

@@ -146,3 +146,23 @@ SELECT s.sector_id, count(g.dia)::INTEGER AS dias_sin_dato, min(g.dia) AS primer
 FROM s LEFT JOIN g ON g.sector_id = s.sector_id
 GROUP BY s.sector_id
 """
+
+
+def sector_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a sector suddenly takes in far more water than in the four weeks before."""
+    return wt.burst_days(Inputs(spark, data_dir).table("sector_inflows"))
+
+
+SECTOR_BURST_DAYS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM sector_inflows),
+d AS (SELECT sector_id, fecha, sum(volumen_m3) AS volumen FROM i
+      WHERE volumen_m3 IS NOT NULL AND sector_id IS NOT NULL AND fecha IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT a.sector_id, a.fecha, a.volumen, quantile_cont(p.volumen, 0.5) AS mediana
+      FROM d a JOIN d p ON p.sector_id = a.sector_id AND p.fecha BETWEEN a.fecha - 28 AND a.fecha - 1
+      GROUP BY 1, 2, 3 HAVING count(*) >= 14 AND a.volumen > 1.5 * quantile_cont(p.volumen, 0.5)),
+s AS (SELECT *, fecha - (row_number() OVER (PARTITION BY sector_id ORDER BY fecha))::INTEGER AS serie
+      FROM b)
+SELECT sector_id, fecha, volumen, mediana, volumen - mediana AS exceso,
+       (row_number() OVER (PARTITION BY sector_id, serie ORDER BY fecha))::INTEGER AS racha
+FROM s
+"""

@@ -156,6 +156,7 @@ TABLES: dict[str, StructType] = {
     "reservoir_levels": RESERVOIR_LEVELS,
     "accounts": ACCOUNTS,
     "meter_readings": METER_READINGS,
+    "readings_archive": METER_READINGS,
     "fault_reports": FAULT_REPORTS,
     "sector_inflows": SECTOR_INFLOWS,
     "leads": LEADS,

@@ -32,7 +32,9 @@ from hidrored.session import ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct pieces that a worker remembers at least.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+#: Bytes of text encoded, and rows decoded, at a time.
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 256
 
 # Character classes, and symbols: a class with what follows it.
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -178,7 +180,7 @@ def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _merger(ranks)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 ids = list(encode_texts(texts, merger))
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
@@ -204,11 +206,13 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for token, rank in ranks.value.items():
             vocabulary[rank] = token
         for batch in batches:
-            decoded = [b"".join(map(vocabulary.__getitem__, ids.values.to_pylist()))
-                       if ids.is_valid else None for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in others), pa.array(decoded, pa.binary())],
-                names=[*(f.name for f in others), "decoded"])
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                decoded = [b"".join(map(vocabulary.__getitem__, ids.values.to_pylist()))
+                           if ids.is_valid else None for ids in part.column("ids")]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in others), pa.array(decoded, pa.binary())],
+                    names=[*(f.name for f in others), "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*others,
                                                  T.StructField("decoded", T.BinaryType())]))

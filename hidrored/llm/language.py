@@ -104,10 +104,11 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
 def sample(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
     """About ``per_language`` different texts of each of the most frequent languages.
 
-    Chosen by a hash of the text, so the same at any partitioning.
+    Chosen by a hash of the text, so the same at any partitioning. Copies of a text count once.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    different = known.select("lang", F.xxhash64("text")).distinct()
+    counts = different.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     shares = {r["lang"]: per_language / r["count"] for r in counts.collect()}
     if not shares:
         return known.limit(0)

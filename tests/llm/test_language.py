@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hidrored.llm.language import fit, languages
+from hidrored.llm.language import fit, languages, sample
 from hidrored.llm.queries import document_languages
 
 ENGLISH = "the cat and the dog went over the hill and the river with their friends"
@@ -32,6 +32,13 @@ def test_odd_texts(spark):
     assert languages(docs.limit(0), labelled).count() == 0
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rows = [(GERMAN, "de")] * 9900 + [(f"{GERMAN} {i}", "de") for i in range(100)]
+    labelled = spark.createDataFrame([*rows, (ENGLISH, "en")], "text string, lang string")
+    assert {r["lang"]: r["count"] for r in sample(labelled).groupBy("lang").count().collect()} == {
+        "de": 101, "en": 1}
+
+
 def test_held_out_accuracy(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = document_languages(spark, sf001).where("held_out").join(documents, "doc_id").collect()

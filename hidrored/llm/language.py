@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +25,11 @@ from hidrored.session import ship_package
 #: Lengths of the n-grams.
 GRAMS = (1, 2, 3, 4)
 HASH_BITS = 18
-#: Bounds of the training sample: texts of a language, and the most frequent languages.
-PER_LANGUAGE = 200
-LANGUAGES = 200
-#: Landmarks of a language, and n-grams (those that most landmarks have) the kernel looks at.
-LANDMARKS = 40
+#: Texts of a language in the training sample, and landmarks among them: at most, in all
+#: languages together, and at least, however many languages there are.
+TEXTS = (200, 8000, 8)
+LANDMARKS = (40, 2000, 2)
+#: N-grams the kernel looks at.
 VOCABULARY = 1 << 14
 RIDGE = 0.1
 UNKNOWN = "und"
@@ -74,47 +74,71 @@ class LanguageModel:
         return np.clip(flags @ self.weights / size, 0, 1)
 
 
+def _each(bounds: tuple[int, int, int], languages: int) -> int:
+    most, together, least = bounds
+    return max(least, min(most, together // max(1, languages)))
+
+
+def _frequent(texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """Hashes of the n-grams to look at: the languages in turn give the one most of their
+    texts have, so none is left without."""
+    everything = np.arange(1 << HASH_BITS)
+    turn = np.full(1 << HASH_BITS, 1 << HASH_BITS)
+    shared = np.zeros(1 << HASH_BITS)
+    for label in np.unique(labels):
+        own = np.zeros(1 << HASH_BITS)
+        for i in np.flatnonzero(labels == label):
+            own += _presence([texts[i]], everything, 1 << HASH_BITS)[0]
+        found = np.flatnonzero(own)
+        found = found[np.argsort(-own[found], kind="stable")]
+        turn[found] = np.minimum(turn[found], np.arange(len(found)))
+        shared += own
+    return np.lexsort((-shared, turn))[:min(VOCABULARY, np.count_nonzero(shared))]
+
+
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """Kernel ridge regression, one language against the rest, on labelled texts."""
     names = sorted(set(languages))
     labels = np.array([names.index(lang) for lang in languages], dtype=np.int64)
-    marks = np.concatenate([np.flatnonzero(labels == i)[:LANDMARKS] for i in range(len(names))]
+    each = _each(LANDMARKS, len(names))
+    marks = np.concatenate([np.flatnonzero(labels == i)[:each] for i in range(len(names))]
                            or [np.zeros(0, dtype=np.int64)])
-    everything = np.arange(1 << HASH_BITS)
-    shared = np.zeros(1 << HASH_BITS)
-    for mark in marks:
-        shared += _presence([texts[mark]], everything, 1 << HASH_BITS)[0]
-    chosen = np.argsort(-shared, kind="stable")[:min(VOCABULARY, np.count_nonzero(shared))]
+    chosen = _frequent([texts[mark] for mark in marks], labels[marks])
     columns = np.full(1 << HASH_BITS, len(chosen), dtype=np.int64)
     columns[chosen] = np.arange(len(chosen))
     if not len(marks):
         return LanguageModel([], columns, np.zeros((0, 0), dtype=np.float32))
-    known = np.vstack([_scaled(_presence([t], columns, len(chosen))) for t in texts])
-    landmarks = known[marks]
+    landmarks = np.vstack([_scaled(_presence([texts[mark]], columns, len(chosen)))
+                           for mark in marks])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     solid = values > 1e-6 * values[-1]
     root = vectors[:, solid] / np.sqrt(values[solid])
-    features = known @ landmarks.T @ root
+    alike = np.vstack([_scaled(_presence([t], columns, len(chosen))) @ landmarks.T for t in texts])
+    features = alike @ root
     wanted = labels[:, None] == np.arange(len(names))
     solved = np.linalg.solve(features.T @ features + RIDGE * np.eye(features.shape[1]),
                              features.T @ wanted)
     return LanguageModel(names, columns, (landmarks.T @ (root @ solved)).astype(np.float32))
 
 
-def sample(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
-    """About ``per_language`` different texts of each of the most frequent languages.
+def sample(labelled: DataFrame) -> DataFrame:
+    """Different texts of every language, up to a number that is smaller for many languages.
 
     Chosen by a hash of the text, so the same at any partitioning. Copies of a text count once.
     """
-    known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    different = known.select("lang", F.xxhash64("text")).distinct()
-    counts = different.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    shares = {r["lang"]: per_language / r["count"] for r in counts.collect()}
-    if not shares:
-        return known.limit(0)
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
-    return known.where(picked).distinct().limit(2 * per_language * len(shares))
+    known = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where(
+        "text is not null and lang is not null")
+    counts = known.select("lang", "hash").distinct().groupBy("lang").count().collect()
+    each = _each(TEXTS, len(counts))
+    # Few enough to be ranked, yet so many that hardly ever fewer than ``each`` are left.
+    enough = each + 6 * each ** 0.5 + 12
+    bounds = labelled.sparkSession.createDataFrame(
+        [(r["lang"], int(enough / r["count"] * (1 << 30))) for r in counts],
+        "lang string, bound long")
+    place = F.pmod("hash", F.lit(1 << 30))
+    few = known.join(F.broadcast(bounds), "lang").where(place < F.col("bound")).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "text"))
+    return few.withColumn("rank", rank).where(F.col("rank") <= each).select("text", "lang")
 
 
 def languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:

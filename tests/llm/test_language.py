@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from hidrored.llm.language import fit, languages, sample
 from hidrored.llm.queries import document_languages
 
@@ -39,6 +41,24 @@ def test_copies_do_not_crowd_out_other_texts(spark):
         "de": 101, "en": 1}
 
 
+def test_every_labelled_language_is_learned(spark):
+    words = {f"l{i:03}": " ".join(chr(0x4E00 + 20 * i + j) * 2 for j in range(20))
+             for i in range(260)}
+    labelled = spark.createDataFrame([(f"{text} {i}", lang) for lang, text in words.items()
+                                      for i in range(3)], "text string, lang string")
+    docs = spark.createDataFrame([(lang, text[:30]) for lang, text in words.items()],
+                                 "doc_id string, text string")
+    assert all(r["doc_id"] == r["lang_pred"] for r in languages(docs, labelled).collect())
+
+
+def test_a_rare_script_keeps_its_ngrams():
+    rng = random.Random(1)
+    common = ["".join(rng.choices("abcdefghijkl", k=60_000)) for _ in range(3)]
+    model = fit([*common, "το σπίτι και ο δρόμος"], ["a", "b", "c", "el"])
+    found = model.scores(["το", "σπίτι", "και", "ο", "δρόμος"]).argmax(axis=1)
+    assert [model.languages[i] for i in found] == ["el"] * 5
+
+
 def test_held_out_accuracy(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = document_languages(spark, sf001).where("held_out").join(documents, "doc_id").collect()

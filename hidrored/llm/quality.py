@@ -24,8 +24,8 @@ ACCEPTED = 0.3
 TREES = 20
 DEPTH = 3
 PENALTY = 0.001
-#: Steps of the lasso fit; each is a pass over the labelled rows.
-STEPS = 40
+#: Far more steps than the lasso fit takes until it converges.
+STEPS = 10_000
 
 #: Statistics by name: all are shares or averages, so long and short texts compare.
 STATISTICS = {
@@ -83,6 +83,17 @@ def tree_rules(description: str) -> list[tuple[Test, ...]]:
     return list(rules)
 
 
+def patterns(rows: DataFrame, rules: list[tuple[Test, ...]]) -> DataFrame:
+    """Which rules apply, as features, with the number of rows of each label as weight.
+
+    There are few patterns however many rows, so each step of a fit is one small task.
+    """
+    met = F.array(*(applies(rule).cast("double") for rule in rules))
+    found = rows.select("label", met.alias("met")).groupBy("label", "met").count()
+    return found.coalesce(1).select("label", array_to_vector("met").alias("features"),
+                                        F.col("count").cast("double").alias("weight"))
+
+
 def fit(counts: DataFrame, labels: DataFrame) -> RuleModel:
     """Fit rules and weights on all rows of ``counts`` whose doc_id has a quality label.
 
@@ -101,9 +112,8 @@ def fit(counts: DataFrame, labels: DataFrame) -> RuleModel:
             rows.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
         rules = tree_rules(forest.toDebugString)
         lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False,
-                                   maxIter=STEPS)
-        fitted = lasso.fit(rows.select("label", array_to_vector(F.array(
-            *(applies(rule).cast("double") for rule in rules))).alias("features")))
+                                   maxIter=STEPS, weightCol="weight")
+        fitted = lasso.fit(patterns(rows, rules))
         weights = fitted.coefficients.toArray().tolist()
         return RuleModel(fitted.intercept, [(r, w) for r, w in zip(rules, weights) if w])
     finally:

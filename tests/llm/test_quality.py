@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from hidrored.llm.quality import accepted_documents, quality_scores, tree_rules
+import numpy as np
+
+from hidrored.llm.quality import (PENALTY, _statistics, accepted_documents, applies, fit,
+                                  quality_scores, tree_rules)
 from hidrored.llm.queries import document_quality
+from hidrored.llm.text_stats import text_counts
 
 
 def test_tree_rules():
@@ -43,6 +47,19 @@ def test_made_up_junk(spark):
     assert quality_scores(docs.limit(0), labels).count() == 0
 
 
+def test_fit_converges(spark, sf001):
+    counts = text_counts(spark.read.parquet(f"{sf001}/documents.parquet"))
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    model = fit(counts, labels)
+    rules, weights = zip(*model.rules)
+    rows = counts.join(labels, "doc_id").select("quality", "doc_id", *_statistics()).select(
+        model.score(), "quality", *(applies(rule).cast("double") for rule in rules)).collect()
+    score, quality, *met = np.array(rows, dtype=float).T
+    slopes = np.array(met) @ (score - quality) / len(rows)
+    assert abs(np.mean(score - quality)) < 0.02 * PENALTY
+    assert np.allclose(slopes, -PENALTY * np.sign(weights), atol=0.02 * PENALTY)
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = (document_quality(spark, sf001).where("held_out").join(labels, "doc_id")

@@ -7,11 +7,19 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 #: Elements that run on within a line of text; every other element begins and ends a block.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
-                   "q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr annotation annotation-xml b bdi bdo big br cite code data del dfn em font i "
+                   "img ins kbd label mark math q s samp small span strike strong sub sup time tt u "
+                   "var wbr".split())
 #: Elements without content, and elements whose content is not text of the page.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SILENT = frozenset("script style template noscript svg math textarea select object iframe".split())
+SILENT = frozenset("script style template noscript svg textarea select object iframe annotation "
+                   "annotation-xml".split())
+#: Elements that keep their meaning after an unclosed formula; others in a formula are parts of
+#: it, whose text runs on within the line.
+LAYOUT = frozenset("address article aside blockquote body center dd details div dl dt fieldset "
+                   "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p "
+                   "pre section summary table tbody td tfoot th thead tr ul".split())
+PAGE = INLINE | VOID | SILENT | LAYOUT
 #: An open element of the first kind ends where one of the second begins.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
                "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -41,6 +49,7 @@ class _Parser(HTMLParser):
         self.pieces: list[str] = []
         self.linked = 0
         self.silent = 0
+        self.formulas = 0
 
     def close_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -52,9 +61,12 @@ class _Parser(HTMLParser):
 
     def close_to(self, place: int) -> None:
         self.silent -= sum(tag in SILENT for tag, _, _ in self.open[place:])
+        self.formulas -= sum(tag == "math" for tag, _, _ in self.open[place:])
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.formulas and tag not in PAGE:
+            return
         if tag not in INLINE:
             self.close_block()
             for place in range(len(self.open) - 1, -1, -1):
@@ -76,8 +88,11 @@ class _Parser(HTMLParser):
                 main = value == "1"
         self.open.append((tag, tuple(names) if tag not in INLINE else (), main))
         self.silent += tag in SILENT
+        self.formulas += tag == "math"
 
     def handle_endtag(self, tag: str) -> None:
+        if self.formulas and tag not in PAGE:
+            return
         if tag not in INLINE:
             self.close_block()
         for place in range(len(self.open) - 1, -1, -1):

@@ -28,6 +28,14 @@ def test_blocks():
     assert len(page_blocks("<div>" * 3000 + "deep")) == 1
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><apply><mn>2</mn></apply></mrow>"
+               "<annotation encoding='application/x-tex'>x=2 tex</annotation></semantics></math>")
+    found = page_blocks(f"<p>So {formula} holds.</p><p>Open <math><mi>y</p><p>next</p><div>last")
+    assert [b.text for b in found] == ["So x=2 holds.", "Open y", "next", "last"]
+    assert found[0].ancestors == ("p",)
+
+
 def test_held_out_layouts(field):
     right = total = 0
     for page in labelled_pages(300, seed=2):

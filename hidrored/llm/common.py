@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +57,38 @@ def keep_rows(documents: DataFrame, keys: DataFrame, once: bool = False) -> Data
     return (found.dropDuplicates([name]) if once else found).drop(name)
 
 
+#: A key is busy with more than one in so many of all rows.
+BUSY = 1000
+
+
+def attach(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the one row that ``found`` has for their key.
+
+    ``found`` also has ``n``, how many of the rows have the key. Busy keys are fewer than
+    ``BUSY`` and therefore broadcast, so their rows stay where they are; only the others are
+    shuffled. Rows whose key is null or not in ``found`` are left out.
+    """
+    busy = F.col("n") * BUSY > (found.agg(F.sum("n")).first()[0] or 0)
+    few = F.broadcast(found.where(busy).drop("n"))
+    others = rows.join(few.select(key), key, "left_anti")
+    return rows.join(few, key).unionByName(others.join(found.where(~busy).drop("n"), key))
+
+
+def possible(keys: DataFrame, bits: int = 24) -> Callable[..., Column]:
+    """A quick test for 64-bit hashes: false only for those not in the one column of ``keys``.
+
+    Uses a flag table of 2**bits bits, whatever the number of keys, so that most rows without
+    a match can stay out of a join.
+    """
+    flags = keys.sparkSession.sparkContext.broadcast(sieve(keys.toDF("print"), bits))
+
+    @F.pandas_udf("boolean")
+    def test(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_sieve(flags.value, hashes.to_numpy(dtype=np.int64).view(np.uint64)))
+
+    return test
+
+
 def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and int64 offsets of an Arrow string column; null is empty."""
     if column.null_count:

@@ -55,17 +55,20 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     return x ^ (x >> np.uint64(29))
 
 
 class Words:
-    """The words of many texts in flat arrays: byte bounds, text number and hash of each."""
+    """The words of many texts in flat arrays: byte bounds, text number and hash of each.
 
-    def __init__(self, column: pa.Array):
+    ``letters`` flags the bytes that belong to words.
+    """
+
+    def __init__(self, column: pa.Array, letters: np.ndarray = _IN_WORD):
         data, bounds = utf8_buffers(column)
-        inside = _IN_WORD[data]
+        inside = letters[data]
         self.data = _LOWER[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -80,7 +83,7 @@ class Words:
         size = 1 << max(20, len(data).bit_length())
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((self.data + np.uint64(1)) * _powers(_BASE, size)[:len(data)], out=sums[1:])
-        self.hashes = _mixed((sums[self.ends] - sums[self.starts])
+        self.hashes = mixed((sums[self.ends] - sums[self.starts])
                              * _powers(_UNBASE, size)[self.starts])
 
     def list(self, start: int, end: int) -> list[str]:
@@ -93,7 +96,7 @@ class Words:
         total = np.zeros(count, dtype=np.uint64)
         for i in range(n):
             total = total * np.uint64(_BASE) + self.hashes[i:i + count]
-        return _mixed(total)
+        return mixed(total)
 
     def within(self, n: int) -> np.ndarray:
         """Starts of the runs of ``n`` words that lie in one text."""

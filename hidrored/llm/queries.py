@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hidrored.llm import (bpe, decontaminate, html_text, language, quality, shards, simhash,
-                          thresholds, token_files, urls)
+from hidrored.llm import (bpe, decontaminate, html_text, language, merkle, minhash, quality, search,
+                          shards, simhash, thresholds, token_files, urls)
 from hidrored.llm.common import scratch_path, table
 
 
@@ -105,3 +105,29 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page and its length."""
     found = html_text.extract_text(table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf and proof of each document, and whether it still verifies.
+
+    A seventh of the documents is checked in a changed form, with one more in ``n_chars``.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    found = merkle.manifest(table(spark, data_dir, "documents"), {
+        "n_chars": F.col("n_chars") + F.when(changed, 1).otherwise(0)})
+    siblings = F.replace(F.array_join("proof", ""), F.lit("*"), F.lit(""))
+    return found.select("doc_id", "leaf", "subroot", "root",
+                        _sha256(siblings).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingles of each document and the smallest id of its group of near duplicates."""
+    found = minhash.near_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"),
+                        F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -16,10 +16,12 @@ from the offsets and unpacked without reading what lies before it.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from hidrored.llm.common import Remembered, text_slices
 from hidrored.session import ship_package
@@ -55,18 +57,58 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return np.packbits(wide, axis=1).view(">u4").ravel().astype("<u4")
 
 
+#: How a tokenizer must split normalised text for its words to be encoded one by one, and the
+#: mark of the last id of a word.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+#: Letters that normalisation only makes lower case, with the commas and full stops behind them.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]*")
+STOPS = re.compile("(?<=[^ .,])(?=[.,])")
+
+
+def splits_words(tokenizer: str) -> bool:
+    """Whether a tokenizer (its JSON text) encodes words apart from each other, see ``SPLIT``."""
+    config = json.loads(tokenizer)
+    steps = lambda part, items: [config[part]] if items not in (config[part] or {}) else config[part][items]
+    normal = [step and step["type"] for step in steps("normalizer", "normalizers")]
+    split = [step and (step.get("pattern") or {}).get("Regex", step["type"])
+             for step in steps("pre_tokenizer", "pretokenizers")]
+    return (normal == ["NFC", "Replace", "Lowercase"] and split == [SPLIT, "ByteLevel"]
+            and config["model"].get("end_of_word_suffix") == WORD_END)
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     Blanks and line ends separate words for the tokenizer too, so the ids of a text are
-    those of its words in order. So are the ids of a word of letters and the commas and
-    full stops behind it; the tokenizer ignores case.
+    those of its words in order. So are the ids of a word of plain letters and the commas and
+    full stops behind it: these parts need no normalisation and are merged at once. Texts for
+    a tokenizer that splits in other ways are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.parts = Remembered(self._encoded, REMEMBERED)
-        self.words = Remembered(self._joined, REMEMBERED)
+        self.by_words = splits_words(tokenizer)
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab(False).items()
+                   if token.endswith(WORD_END)]] = True
+        self.words = Remembered(self._new, REMEMBERED)
+
+    def _merged(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of plain words; each word, and what stands behind it, ends with a marked id."""
+        for i in range(0, len(words), 10_000):
+            part = words[i:i + 10_000]
+            text = STOPS.sub(" ", " ".join(part).lower())
+            ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            pieces = np.fromiter((2 if word[-1] in ".," else 1 for word in part), np.int64, len(part))
+            start, content = 0, ids.tobytes()
+            for end in (4 * np.flatnonzero(self.last[ids])[np.cumsum(pieces) - 1] + 4).tolist():
+                yield content[start:end]
+                start = end
 
     def _encoded(self, parts: list[str]) -> Iterator[bytes]:
         found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
@@ -78,20 +120,17 @@ class WordEncoder:
             yield ids[start:end]
             start = end
 
-    def _joined(self, words: list[str]) -> Iterator[bytes]:
-        split = []
-        for word in words:
-            letters = word.rstrip(".,")
-            if letters.isalpha():
-                split.append((letters.lower() if letters.isascii() else letters,
-                              word[len(letters):]))
-            else:
-                split.append((word, ""))
-        self.parts.learn(part for pair in split for part in pair)
-        return (self.parts[a] + self.parts[b] for a, b in split)
+    def _new(self, words: list[str]) -> Iterator[bytes]:
+        plain = list(map(bool, map(PLAIN.fullmatch, words)))
+        merged = self._merged(list(compress(words, plain)))
+        others = self._encoded([word for word, simple in zip(words, plain) if not simple])
+        return (next(merged if simple else others) for simple in plain)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit bytes."""
+        if not self.by_words:
+            return [np.array(found.ids, dtype="<u4").tobytes()
+                    for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = [text.replace("\n", " ").split(" ") for text in texts]
         self.words.learn(chain.from_iterable(split))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]

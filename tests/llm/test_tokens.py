@@ -46,6 +46,25 @@ def test_words_match_the_tokenizer(texts):
     assert got == [e.ids for e in WORDS.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_every_letter_before_a_stop_matches_the_tokenizer():
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha() and not "\u3400" <= c <= "\ud7a3"
+               and c < "\U00020000"]
+    texts = [f"{c}. A{c}, {c}B.," for c in letters] + ["BELEDİYESİ.", "EĞİTİMİ, ÿŸ. ×. ÷, ª. º, µ."]
+    found = token_files.WordEncoder(WORDS.to_str()).encode(texts)
+    wanted = WORDS.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in wanted]
+
+
+def test_other_tokenizers_get_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    other = Tokenizer.from_file(path)
+    texts = ["Two  words, it's\n so.", "", "é. "]
+    encoder = token_files.WordEncoder(other.to_str())
+    assert not encoder.by_words and token_files.splits_words(WORDS.to_str())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == \
+        [e.ids for e in other.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_unpack_anywhere(bits):
     ids = np.array([random.Random(bits).getrandbits(bits) for _ in range(100)], dtype=np.uint32)

@@ -36,8 +36,8 @@ OVERLAP = 85
 BANDS, ROWS = 25, 5
 #: Posterior chance of a sufficient overlap below which a pair is dropped.
 MISS = 1e-4
-#: Hashes compared at a time.
-BATCH = 25
+#: Batches of the signature: the comparison stops for a decision after so many hashes.
+BATCHES = (25, 50, 100, 200, 375)
 #: Classes in a block of a crowded key.
 BLOCK = 512
 #: Pairs compared at a time.
@@ -51,7 +51,7 @@ _IN_WORD[[ord(c) for c in SPACES]] = False
 @cache
 def _functions() -> tuple[np.ndarray, np.ndarray]:
     """Odd factors and offsets of the signature's hash functions."""
-    factor, offset = np.random.default_rng(5).integers(1 << 32, size=(2, BANDS * ROWS), dtype=np.uint32)
+    factor, offset = np.random.default_rng(5).integers(1 << 32, size=(2, BATCHES[-1]), dtype=np.uint32)
     return factor | np.uint32(1), offset
 
 
@@ -80,15 +80,16 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def band_keys(values: np.ndarray) -> np.ndarray:
-    """A key (sets x bands) for each band of a signature; equal bands have equal keys."""
-    bands = np.pad(values.reshape(-1, BANDS, ROWS).astype(np.uint64), ((0, 0), (0, 0), (1, 0)))
+    """A key (sets x bands) for each band at the start of a signature; equal bands have equal keys."""
+    bands = np.pad(values[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64), ((0, 0), (0, 0), (1, 0)))
     bands[:, :, 0] = np.arange(BANDS)
     factors = np.random.default_rng(6).integers(1 << 63, size=ROWS + 1, dtype=np.uint64)
     return mixed((bands * (2 * factors + np.uint64(1))).sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
 def _described(size: int) -> Callable:
-    """Number of shingles, class, band keys and shortened signature of each document."""
+    """Number of shingles, class and band keys of each document, and its ``marks``: one byte of
+    every hash of the signature, then the low half of every key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -98,8 +99,9 @@ def _described(size: int) -> Callable:
                 if len(full):
                     values = signatures([sets[i] for i in full])
                     short = (values * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
-                    for i, band, mark in zip(full.tolist(), band_keys(values), short):
-                        keys[i], marks[i] = band, mark.tobytes()
+                    bands = band_keys(values)
+                    for i, band, low, mark in zip(full.tolist(), bands, bands.astype(np.uint32), short):
+                        keys[i], marks[i] = band, mark.tobytes() + low.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("row"), pa.array(map(len, sets), pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
@@ -111,7 +113,7 @@ def _described(size: int) -> Callable:
 
 @cache
 def least_matches(overlap: int, miss: float = MISS) -> list[int]:
-    """How many of the first ``BATCH``, 2 x ``BATCH``, ... marks of a pair must be equal.
+    """How many marks of a pair must be equal by the end of each of the ``BATCHES``.
 
     With fewer, the posterior chance that the sets overlap enough is below ``miss``, given
     that every overlap was equally likely before. Marks of one byte are also equal by chance.
@@ -119,7 +121,7 @@ def least_matches(overlap: int, miss: float = MISS) -> list[int]:
     share = (np.arange(10_000) + 0.5) / 10_000
     equal = share + (1 - share) / 256
     needed = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in BATCHES:
         for matches in range(n + 1):
             log = matches * np.log(equal) + (n - matches) * np.log1p(-equal)
             chance = np.exp(log - log.max())
@@ -133,8 +135,8 @@ def plausible(marks: np.ndarray, a: np.ndarray, b: np.ndarray, needed: list[int]
               ) -> tuple[np.ndarray, np.ndarray]:
     """Places of the pairs (a, b) of rows of ``marks`` that pass every batch, and their matches."""
     left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
-    for i, least in enumerate(needed):
-        part = slice(i * BATCH, (i + 1) * BATCH)
+    for start, end, least in zip((0, *BATCHES), BATCHES, needed):
+        part = slice(start, end)
         matches = matches + (marks[a[left], part] == marks[b[left], part]).sum(axis=1)
         passed = matches >= least
         left, matches = left[passed], matches[passed]
@@ -159,17 +161,29 @@ def _forest(a: list[int], b: list[int]) -> list[int]:
     return kept
 
 
-def _pairs(members: pa.Array, needed: list[int], forest: bool) -> Iterator[tuple]:
-    """Plausible pairs of different components within one block: nodes a and b."""
-    nodes, groups = (members.field(name).to_numpy() for name in ("node", "component"))
+def _pairs(key: int, across: bool, members: pa.Array, needed: list[int], forest: bool
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """Plausible pairs (a, b) of nodes with ``key`` but of different components.
+
+    A pair with several common keys is found on the first of them only, and a pair within one
+    block only where the block meets itself, not ``across`` blocks.
+    """
+    nodes, groups, block = (members.field(name).to_numpy() for name in ("node", "component", "mine"))
     marks = np.frombuffer(b"".join(members.field("marks").to_pylist()), np.uint8)
     marks = marks.reshape(len(nodes), -1)
+    keys = np.ascontiguousarray(marks[:, BATCHES[-1]:]).view(np.uint32)
     found = []
     rows = max(1, PAIRS // len(nodes))
     for i in range(0, len(nodes), rows):
-        a, b = np.nonzero(groups[i:i + rows, None] < groups)
+        wanted = groups[i:i + rows, None] < groups
+        if across:
+            wanted &= block[i:i + rows, None] != block
+        a, b = np.nonzero(wanted)
         places, matches = plausible(marks, a + i, b, needed)
-        found.append(np.stack((a[places] + i, b[places], matches)))
+        a, b = a[places] + i, b[places]
+        common = keys[a] == keys[b]
+        first = keys[a, common.argmax(axis=1)] == key & 0xFFFFFFFF
+        found.append(np.stack((a, b, matches))[:, first])
     a, b, matches = np.concatenate(found, axis=1)
     if forest:
         order = np.argsort(-matches, kind="stable")
@@ -179,7 +193,7 @@ def _pairs(members: pa.Array, needed: list[int], forest: bool) -> Iterator[tuple
 
 
 def _candidates(places: DataFrame, overlap: int, forest: bool) -> DataFrame:
-    """Distinct plausible pairs (a, b) of nodes on a common key but of different components.
+    """Plausible pairs (a, b) of nodes on a common key but of different components.
 
     ``places`` has node, component, marks and places (key and number of blocks). The members of
     a crowded key are dealt to blocks; a group is a pair of blocks, so its size is bounded.
@@ -190,20 +204,28 @@ def _candidates(places: DataFrame, overlap: int, forest: bool) -> DataFrame:
               .withColumn("mine", mine)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .groupBy("key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-              .agg(F.collect_list(F.struct("node", "component", "marks")).alias("members"),
+              .agg(F.collect_list(F.struct("node", "component", "mine", "marks")).alias("members"),
                    F.min("component").alias("least"), F.max("component").alias("most"))
-              .where("least < most").select("members"))
+              .where("least < most").select("key", F.expr("i < j").alias("across"), "members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("members")
-            found = [_pairs(column.slice(i, 1).flatten(), needed, forest) for i in range(len(column))]
+            members = batch.column("members")
+            found = [_pairs(key, across, members.slice(i, 1).flatten(), needed, forest)
+                     for i, (key, across) in enumerate(zip(batch.column("key").to_pylist(),
+                                                           batch.column("across").to_pylist()))]
             a, b = (np.concatenate([pair[i] for pair in found] or [np.zeros(0, np.int64)])
                     for i in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
                                              names=["a", "b"])
 
-    return groups.mapInArrow(run, "a long, b long").distinct()
+    return groups.mapInArrow(run, "a long, b long")
+
+
+def _sets_of(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The shingles of each text, found once for a text that is repeated."""
+    coded = texts.dictionary_encode()
+    return map(shingle_sets(coded.dictionary, size).__getitem__, coded.indices.to_pylist())
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, size: int, overlap: int) -> DataFrame:
@@ -220,8 +242,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, overlap: int) -
             for half in text_slices(batch, "text_a"):
                 for part in text_slices(half, "text_b"):
                     linked = []
-                    for mine, theirs in zip(shingle_sets(part.column("text_a"), size),
-                                            shingle_sets(part.column("text_b"), size)):
+                    for mine, theirs in zip(_sets_of(part.column("text_a"), size),
+                                            _sets_of(part.column("text_b"), size)):
                         common = len(np.intersect1d(mine, theirs, assume_unique=True))
                         linked.append(100 * common >= overlap * (len(mine) + len(theirs) - common))
                     yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))

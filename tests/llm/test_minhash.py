@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from hidrored.llm.minhash import least_matches, near_duplicates, shingle_sets
+from hidrored.llm.minhash import BATCHES, least_matches, near_duplicates, shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,5 +76,5 @@ def test_sets_have_the_size_of_the_definition():
 
 def test_pruning_keeps_pairs_at_the_limit():
     rng = np.random.default_rng(1)
-    matches = (rng.random((20_000, 125)) < 0.85).cumsum(axis=1)[:, 24::25]
+    matches = (rng.random((20_000, BATCHES[-1])) < 0.85).cumsum(axis=1)[:, [n - 1 for n in BATCHES]]
     assert (matches >= least_matches(85)).all(axis=1).mean() > 0.998

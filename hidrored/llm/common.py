@@ -44,19 +44,6 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``documents`` whose ``row_key`` is in the one column of ``keys``.
-
-    ``once`` keeps one of several rows with the same key.
-    """
-    name = "_key"
-    while name in documents.columns:
-        name = f"_{name}"
-    kept = keys.toDF(name).distinct()
-    found = documents.withColumn(name, row_key()).join(kept, name, "left_semi")
-    return (found.dropDuplicates([name]) if once else found).drop(name)
-
-
 #: A key is busy with more than one in so many of all rows.
 BUSY = 1000
 
@@ -89,6 +76,22 @@ def possible(keys: DataFrame, bits: int = 24) -> Callable[..., Column]:
     return test
 
 
+def settle(documents: DataFrame, judged: DataFrame) -> DataFrame:
+    """``documents`` after a decision on some rows; ``judged`` has their ``row_key`` (row) and copies.
+
+    Of the rows with such a key, ``copies`` stay: none, one, or all if null. Only texts that the
+    flag table takes for judged ones are shuffled.
+    """
+    judged = stored(judged.select("row", "copies"), "judged-rows")
+    tagged = documents.select(F.struct("*").alias("document"), row_key().alias("row"))
+    maybe = possible(judged.select("row"))("row")
+    doubtful = tagged.where(maybe).join(judged, "row", "left")
+    single = doubtful.where("copies = 1").dropDuplicates(["row"])
+    return (tagged.where(~maybe).select("document")
+            .unionByName(doubtful.where("copies is null").select("document"))
+            .unionByName(single.select("document")).select("document.*"))
+
+
 def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and int64 offsets of an Arrow string column; null is empty."""
     if column.null_count:

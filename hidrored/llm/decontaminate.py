@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from hidrored.llm.common import (in_sieve, keep_rows, row_key, sieve, stored, text_slices,
+from hidrored.llm.common import (in_sieve, row_key, settle, sieve, stored, text_slices,
                                  utf8_buffers)
 from hidrored.session import ship_package
 
@@ -222,4 +222,5 @@ def hit_words(spans: Column) -> Column:
 def without_hits(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` that share no passage with ``benchmark``, columns unchanged."""
     hits = benchmark_hits(documents, benchmark, **options)
-    return keep_rows(documents, hits.where(F.col("spans").isNull()).select("row"))
+    return settle(documents, hits.where(F.col("spans").isNotNull()).select(
+        "row", F.lit(0).alias("copies")).distinct())

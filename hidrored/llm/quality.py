@@ -15,7 +15,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hidrored.llm.common import keep_rows
 from hidrored.llm.text_stats import text_counts
 
 #: Score from which a document counts as good.
@@ -134,5 +133,6 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` with a score of ``ACCEPTED`` or more, columns unchanged."""
-    scores = quality_scores(documents, labels)
-    return keep_rows(documents, scores.where(F.col("score") >= ACCEPTED).select("row"))
+    counts = text_counts(documents, whole=True)
+    accepted = fit(counts, labels).score() >= ACCEPTED
+    return counts.select("document", *_statistics()).where(accepted).select("document.*")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hidrored.llm.common import keep_rows, row_key, stored
+from hidrored.llm.common import attach, row_key, settle, stored
 from hidrored.llm.components import connected
 from hidrored.session import ship_package
 
@@ -155,13 +155,14 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, crowd: int = C
                     .mapInArrow(_fingerprints(shingle), T.StructType(
                         [doc_id, T.StructField("row", T.LongType()),
                          T.StructField("print", T.LongType())])), "fingerprints")
-    least = stored(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "print-classes")
+    least = stored(prints.groupBy("print").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")),
+                   "print-classes")
     groups = connected(links(least, crowd)).withColumnRenamed("node", "print")
     named = (groups.join(least, "print").groupBy("component").agg(F.min("least").alias("least")))
     joined = groups.join(named, "component").select("print", F.col("least").alias("joined"))
-    component = least.join(joined, "print", "left").select(
-        "print", F.coalesce("joined", "least").alias("component"))
-    return prints.join(component, "print").select("doc_id", "row", "print", "component")
+    component = stored(least.join(joined, "print", "left").select(
+        "print", "n", F.coalesce("joined", "least").alias("component")), "print-components")
+    return attach(prints, component, "print").select("doc_id", "row", "print", "component")
 
 
 def one_per_group(documents: DataFrame, **options) -> DataFrame:
@@ -170,8 +171,11 @@ def one_per_group(documents: DataFrame, **options) -> DataFrame:
     The row with the group's smallest doc_id stays; of several rows with that id, and in a
     group without ids, the one with the smallest key; of equal rows, one.
     """
-    found = near_duplicates(documents, **options)
+    found = stored(near_duplicates(documents, **options), "near-duplicates")
     nameless = F.when(F.col("component").isNull(), F.col("print"))
     first = (found.groupBy("component", nameless)
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
-    return keep_rows(documents, first.select("first.row"), once=True)
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+             .select("first.row", F.lit(1).alias("stays")).distinct())
+    copies = found.groupBy("row").agg(F.count("*").alias("n")).join(first, "row", "left")
+    return settle(documents, copies.select("row", F.coalesce("stays", F.lit(0)).alias("copies"), "n")
+                  .where("copies = 0 or n > 1"))

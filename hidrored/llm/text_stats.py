@@ -74,19 +74,21 @@ def _counts(text: Column) -> Column:
             lambda lines: F.struct(*of_lines(lines))).alias("lines"))
 
 
-def text_counts(documents: DataFrame) -> DataFrame:
+def text_counts(documents: DataFrame, whole: bool = False) -> DataFrame:
     """Counts of every whole text, stored: doc_id, row (key of id and text) and, as long,
 
     n_words (runs without white space), word_chars (their characters), n_symbols, n_upper
     (A-Z), n_repeat_words (words in eight-word windows found twice), n_distinct_words,
     n_lines (lines with a word) and n_dup_lines (those equal to an earlier line). Null and
-    empty texts have zeros.
+    empty texts have zeros. ``whole`` adds the row itself as ``document``, so that a decision on
+    the counts needs no join with the texts.
     """
     # The generator keeps later filters from computing the counts a second time.
     text = F.coalesce(F.col("text"), F.lit(""))
-    counts = documents.select("doc_id", row_key().alias("row"),
+    kept = [F.struct("*").alias("document")] if whole else []
+    counts = documents.select(*kept, F.col("doc_id"), row_key().alias("row"),
                               F.inline_outer(F.array(_counts(text))))
     names = ["word_chars", "n_symbols", "n_upper", "words.n_words", "words.n_repeat_words",
              "words.n_distinct_words", "lines.n_lines", "lines.n_dup_lines"]
-    return stored(counts.select("doc_id", "row", *(F.col(n).cast("long").alias(n.split(".")[-1])
+    return stored(counts.select(*counts.columns[:len(kept) + 2], *(F.col(n).cast("long").alias(n.split(".")[-1])
                                                    for n in names)), "text-counts")

@@ -17,7 +17,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hidrored.llm.common import keep_rows
 from hidrored.llm.text_stats import text_counts
 
 MAX_REJECTED = 0.05
@@ -128,18 +127,23 @@ def verdicts(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
     repeated windows; ``broken`` lists the certified rules it breaks. It is kept if neither
     applies. Null and empty texts fail; without labels only the base rule holds.
     """
-    counts = text_counts(documents)
+    return judged(text_counts(documents), labels, **options)
+
+
+def judged(counts: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """``counts`` of texts with the verdict on each, see ``verdicts``."""
     cutoffs = certified_cutoffs(counts, labels, **options)  # one row for each stratum
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
-    judged = (counts.withColumn("stratum", _stratum())
-              .join(F.broadcast(cutoffs), "stratum", "left").withColumn("shares", _shares()))
+    rows = (counts.withColumn("stratum", _stratum())
+            .join(F.broadcast(cutoffs), "stratum", "left").withColumn("shares", _shares()))
     broken = F.filter(F.map_keys("shares"), lambda rule: F.coalesce(
         F.col("shares")[rule] > F.col("cutoffs")[rule], F.lit(False)))
-    return (judged.select(*counts.columns, failed.alias("base_failed"), broken.alias("broken"))
+    return (rows.select(*counts.columns, failed.alias("base_failed"), broken.alias("broken"))
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0)))
 
 
 def kept_documents(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` that pass the rules, columns unchanged."""
-    return keep_rows(documents, verdicts(documents, labels, **options).where("kept").select("row"))
+    counts = text_counts(documents, whole=True)
+    return judged(counts, labels, **options).where("kept").select("document.*")

@@ -43,3 +43,9 @@ def parse_instant(value: str | datetime) -> datetime:
     if dt.tzinfo is not None:
         dt = dt.astimezone(timezone.utc).replace(tzinfo=None)
     return dt
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp; no session time zone is involved."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(col) if isinstance(col, str) else col)

@@ -13,6 +13,9 @@ from hidrored.operators.zones import ZoneResolver
 
 REPEAT_WINDOW_HOURS = 2
 
+#: Reports of leaks that are not yet repaired.
+OPEN_LEAK = "tipo = 'fuga' AND estatus IN ('Abierto', 'En atencion')"
+
 
 def reports_by_zone(resolver: ZoneResolver, reports: DataFrame) -> DataFrame:
     """(alcaldia, total_reportes) per known borough with at least one report."""

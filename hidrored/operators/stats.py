@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,6 +52,74 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
+# Values of a group up to which its median is taken from one buffer, and the number of value
+# ranges that a larger group is cut into.
+LARGE_GROUP = 100_000
+RANGES = 100
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str,
+                  large: int = LARGE_GROUP) -> DataFrame:
+    """Exact interpolated median of ``value`` in every group of ``keys``, however large.
+
+    A group of more than ``large`` values is cut into ranges at approximate quantiles. Exact
+    counts per range tell which one or two hold the middle, and only their distinct values are
+    put in order. ``df`` is read several times, so it should be a stored table. Null values and
+    rows with a null key are skipped.
+    """
+    rows = df.select(*keys, F.col(value).alias("valor")).dropna()
+    big = rows.groupBy(*keys).agg(F.count("*").alias("total")).where(F.col("total") > large)
+    small = (rows.join(big, list(keys), "left_anti").groupBy(*keys)
+             .agg(exact_median(F.col("valor")).alias(name)))
+
+    inside = rows.join(big, list(keys))
+    limits = inside.groupBy(*keys).agg(F.percentile_approx(
+        "valor", [i / RANGES for i in range(1, RANGES)], 10_000).alias("limites"))
+    values = (inside.groupBy(*keys, "total", "valor").agg(F.count("*").alias("n"))
+              .join(limits, list(keys))
+              .withColumn("tramo", F.size(F.filter("limites", lambda limit: limit < F.col("valor"))))
+              .drop("limites"))
+    earlier = Window.partitionBy(*keys).orderBy("tramo").rowsBetween(Window.unboundedPreceding, -1)
+    # Ranks from 0; an odd number of values has one in the middle, an even number two.
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = (values.groupBy(*keys, "total", "tramo").agg(F.sum("n").alias("en_tramo"))
+              .withColumn("antes", F.coalesce(F.sum("en_tramo").over(earlier), F.lit(0)))
+              .where((F.col("antes") <= high) & (F.col("antes") + F.col("en_tramo") > low))
+              .select(*keys, "tramo", "antes"))
+    upto = Window.partitionBy(*keys, "tramo").orderBy("valor").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (values.join(middle, [*keys, "tramo"])
+              .withColumn("hasta", F.col("antes") + F.sum("n").over(upto)))
+    found = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("hasta") > low, F.col("valor"))).alias("a"),
+        F.min(F.when(F.col("hasta") > high, F.col("valor"))).alias("b"))
+    return small.unionByName(found.select(
+        *keys, (F.col("a") + (F.col("b") - F.col("a")) / 2).cast("double").alias(name)))
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted into ranges over all tasks, numbered in column ``tramo``; to be stored."""
+    return df.repartitionByRange(*order).withColumn("tramo", F.spark_partition_id())
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
+    """Add ``posicion`` (from 1) and ``acumulado`` (sum of ``value`` so far) in a global order.
+
+    ``df`` is a stored table made by :func:`in_ranges` with the same order, which must leave no
+    ties. Each range is summed up by itself; only one row for each range meets in one task.
+    """
+    parts = df.groupBy("tramo").agg(F.count("*").alias("n"), F.sum(value).alias("suma"))
+    earlier = Window.orderBy("tramo").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("tramo", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_antes"),
+                          F.coalesce(F.sum("suma").over(earlier), F.lit(0.0)).alias("suma_antes"))
+    here = Window.partitionBy("tramo").orderBy(*order)
+    upto = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (df.join(before, "tramo")
+            .withColumn("posicion", (F.col("n_antes") + F.row_number().over(here)).cast("int"))
+            .withColumn("acumulado", F.col("suma_antes") + F.sum(value).over(upto))
+            .drop("tramo", "n_antes", "suma_antes"))
+
+
 # Values gathered on the driver in the last step of the exact selection.
 SELECT_COLLECT_LIMIT = 200_000
 _APPROX_ACCURACY = 10_000

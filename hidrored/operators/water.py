@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidrored.operators.readings import consumption_by_account, valid_readings
-from hidrored.operators.stats import attach_one_row
+from hidrored.operators.reports import OPEN_LEAK, reports_by_account
+from hidrored.operators.stats import attach_one_row, with_running_total
 from hidrored.operators.zones import ZoneResolver
 
 
@@ -106,6 +107,89 @@ def unaccounted_by_zone_period(resolver: ZoneResolver, readings: DataFrame, infl
                .withColumn("pct", _pct("no_contabilizada", "suministro")))
 
 
+def sector_losses(readings: DataFrame, inflows: DataFrame, accounts: DataFrame,
+                  reports: DataFrame) -> DataFrame:
+    """Sectors that lose water: sector_id, no_contabilizada and fugas_abiertas.
+
+    Open leaks are counted per account first, then placed by the account's sector.
+    """
+    lost = (unaccounted_by_sector(readings, inflows, accounts)
+            .where(F.col("no_contabilizada") > 0).select("sector_id", "no_contabilizada"))
+    leaks = (reports_by_account(reports.where(OPEN_LEAK))
+             .join(accounts.select("account_id", "sector_id"), "account_id")
+             .groupBy("sector_id").agg(F.sum("total_reportes").alias("fugas_abiertas")))
+    return (lost.join(leaks, "sector_id", "left")
+            .withColumn("fugas_abiertas", F.coalesce("fugas_abiertas", F.lit(0)).cast("long")))
+
+
+def by_loss() -> list[Column]:
+    """Order of inspection: most water lost first."""
+    return [F.desc("no_contabilizada"), F.asc("sector_id")]
+
+
+def inspection_plan(losses: DataFrame) -> DataFrame:
+    """Sectors in order of inspection with their running share of all losses.
+
+    ``losses`` is :func:`sector_losses`, stored in ranges of that order.
+    """
+    ranked = with_running_total(losses, by_loss(), "no_contabilizada")
+    # The last running total, so that the last share is exactly 100.
+    whole = ranked.agg(F.max("acumulado").alias("todo"))
+    return attach_one_row(ranked, whole).select(
+        "posicion", "sector_id", "no_contabilizada", "acumulado",
+        (100.0 * (F.col("acumulado") / F.col("todo"))).alias("pct_acumulado"), "fugas_abiertas")
+
+
+def daily_supply(inflows: DataFrame, year: int = 2019) -> DataFrame:
+    """Supply of every sector on every day of ``year``, missing days estimated.
+
+    A day without any volume lies on the straight line between the nearest known days before
+    and after it, or equals the nearest one when a side has none. Sectors without a known day
+    in the year are left out. Columns: sector_id, fecha, volumen, estimado.
+    """
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    known = (distinct_inflows(inflows)
+             .where(F.col("sector_id").isNotNull() & F.col("fecha").between(F.lit(first), F.lit(last)))
+             .groupBy("sector_id", "fecha").agg(F.sum("volumen_m3").alias("volumen")))
+    by_day = Window.partitionBy("sector_id").orderBy("fecha")
+    start, end = F.lag("fecha").over(by_day), F.lead("fecha").over(by_day)
+    # Every known day brings the missing days up to the next one; the first and last known days
+    # also those at the edges of the year.
+    spans = known.select("sector_id", "fecha", "volumen", F.lead("volumen").over(by_day).alias("otro"),
+                         end.alias("siguiente"),
+                         F.when(start.isNull(), F.lit(first)).otherwise(F.col("fecha")).alias("desde"),
+                         F.coalesce(F.date_sub(end, 1), F.lit(last)).alias("hasta"))
+    share = F.datediff("dia", "fecha") / F.datediff("siguiente", "fecha")
+    line = F.col("volumen") + (F.col("otro") - F.col("volumen")) * share
+    return (spans.withColumn("dia", F.explode(F.sequence("desde", "hasta")))
+            .select("sector_id", F.col("dia").alias("fecha"),
+                    F.when(F.col("dia") > F.col("fecha"), F.coalesce(line, F.col("volumen")))
+                    .otherwise(F.col("volumen")).alias("volumen"),
+                    (F.col("dia") != F.col("fecha")).alias("estimado")))
+
+
+def balance_with_estimates(supply: DataFrame, readings: DataFrame, accounts: DataFrame,
+                           year: int = 2019) -> DataFrame:
+    """Water balance per sector and month of ``year`` from :func:`daily_supply`.
+
+    Readings are summed per account and month before they meet the account's sector.
+    """
+    supplied = supply.groupBy("sector_id", _month("fecha").alias("mes")).agg(
+        F.sum("volumen").alias("suministro"),
+        F.coalesce(F.sum(F.when(F.col("estimado"), F.col("volumen"))), F.lit(0.0)).alias("estimado"),
+        F.count_if("estimado").cast("int").alias("dias_estimados"))
+    billed = (valid_readings(readings.where(F.year("fecha_lectura") == year),
+                             ["account_id", "fecha_lectura"])
+              .groupBy("account_id", _month("fecha_lectura").alias("mes"))
+              .agg(F.sum("consumo_m3").alias("consumo"))
+              .join(accounts.select("account_id", "sector_id"), "account_id")
+              .groupBy("sector_id", "mes").agg(F.sum("consumo").alias("facturado")))
+    return (supplied.join(billed, ["sector_id", "mes"], "left")
+            .withColumn("facturado", F.coalesce("facturado", F.lit(0.0)))
+            .withColumn("no_contabilizada", F.col("suministro") - F.col("facturado"))
+            .withColumn("pct_no_contabilizada", _pct("no_contabilizada", "suministro")))
+
+
 def level_trend(levels: DataFrame) -> DataFrame:
     """Yearly mean reservoir level over kept readings, with the lowest year(s) marked.
 

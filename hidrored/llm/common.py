@@ -35,7 +35,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -104,7 +104,7 @@ def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 18
                 ) -> Iterator[pa.RecordBatch]:
     """Split an Arrow batch so each part holds about ``max_bytes`` of text, one row at least.
 

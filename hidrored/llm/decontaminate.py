@@ -80,7 +80,7 @@ class Words:
         self.counts = np.bincount(self.text, minlength=len(column))
         self.first = np.concatenate(([0], np.cumsum(self.counts)))
         # A word's hash is a difference of running sums, shifted back to the word's start.
-        size = 1 << max(20, len(data).bit_length())
+        size = 1 << max(19, len(data).bit_length())
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((self.data + np.uint64(1)) * _powers(_BASE, size)[:len(data)], out=sums[1:])
         self.hashes = mixed((sums[self.ends] - sums[self.starts])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hidrored.llm import (bpe, decontaminate, html_text, language, merkle, minhash, quality, search,
                           shards, simhash, thresholds, token_files, urls)
-from hidrored.llm.common import scratch_path, table
+from hidrored.llm.common import scratch_path, stored, table
 
 
 def _sha256(text: Column) -> Column:
@@ -43,10 +43,14 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_digests(documents: DataFrame) -> DataFrame:
-    """Number and checksum of each document's token ids, and checksum of the decoded bytes."""
+    """Number and checksum of each document's token ids, and checksum of the decoded bytes.
+
+    The ids are stored before they are decoded, so encoding and decoding never share the memory
+    of an executor, and a lost decoding task does not encode again.
+    """
     ids = bpe.encode(documents).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                                        _sha256(F.array_join("ids", " ")).alias("ids_sha256"), "ids")
-    return bpe.decode(ids).select("doc_id", "n_tokens", "ids_sha256",
+    return bpe.decode(stored(ids, "token-ids")).select("doc_id", "n_tokens", "ids_sha256",
                                   F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

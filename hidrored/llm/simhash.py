@@ -84,11 +84,9 @@ def _keys(prints: DataFrame) -> DataFrame:
         following = 16 * ((start + 1) % 4)
         for gap in range(4):
             rest = _part("print", following, 16).bitwiseAND(0xFFFF & ~(0xF << (4 * gap)))
-            keys.append(F.struct(
-                F.lit(start).alias("start"),
-                F.shiftleft(_part("print", 16 * start, 16), 20)
-                .bitwiseOR(F.shiftleft(rest, 4)).bitwiseOR(F.lit(4 * start + gap)).alias("key")))
-    return prints.select("print", F.inline(F.array(*keys)))
+            keys.append(F.shiftleft(_part("print", 16 * start, 16), 20)
+                        .bitwiseOR(F.shiftleft(rest, 4)).bitwiseOR(F.lit(4 * start + gap)))
+    return prints.select("print", F.explode(F.array(*keys)).alias("key"))
 
 
 def _neighbours(flips: int) -> np.ndarray:
@@ -129,6 +127,7 @@ def links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
               & (_difference(3) <= 2) & (_difference(4) <= MAX_BITS))
     pairs = (a.withColumnRenamed("print", "a")
              .join(a.select("key", F.col("print").alias("b")), "key")
+             .withColumn("start", F.shiftright("key", 2).bitwiseAND(3))
              .where(within).select("a", "b"))
     if crowded.isEmpty():
         return pairs.distinct()
@@ -175,7 +174,7 @@ def one_per_group(documents: DataFrame, **options) -> DataFrame:
     nameless = F.when(F.col("component").isNull(), F.col("print"))
     first = (found.groupBy("component", nameless)
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-             .select("first.row", F.lit(1).alias("stays")).distinct())
+             .select("first.row", F.lit(1).alias("stays")))
     copies = found.groupBy("row").agg(F.count("*").alias("n")).join(first, "row", "left")
     return settle(documents, copies.select("row", F.coalesce("stays", F.lit(0)).alias("copies"), "n")
                   .where("copies = 0 or n > 1"))

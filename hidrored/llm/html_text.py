@@ -1,15 +1,15 @@
 """Main text of web pages by a linear-chain conditional random field.
 
-A page is a sequence of leaf blocks. Each block has features of its ancestors and its text,
-and neighbouring blocks tend to share their label. The field is trained on labelled pages by
-maximum likelihood, and the best labelling of a page is found by the Viterbi algorithm.
+A page is a sequence of leaf blocks. Each block has features of the innermost ancestors that
+tell which part of the page it is in, of the text around it and of its own text, and
+neighbouring blocks tend to share their label. The field is trained on labelled pages by maximum
+likelihood, and the best labelling of a page is found by the Viterbi algorithm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from hidrored.llm.common import text_slices
-from hidrored.llm.page_blocks import Block, page_blocks
+from hidrored.llm.page_blocks import SIDE_TITLES, Block, page_blocks, title_words
 from hidrored.llm.sample_pages import labelled_pages
 from hidrored.session import ship_package
 
@@ -28,11 +28,17 @@ RATE = 0.1
 DECAY = 2e-4
 
 
-def text_features(block: Block) -> list[str]:
-    """Length, links and closing mark of a block's text."""
-    size = len(block.text)
-    return [f"length {min(size.bit_length(), 9)}", f"links {round(4 * block.linked)}",
-            f"ends {block.text[-1] in '.!?:'}"]
+def features(block: Block) -> list[str]:
+    """What the field looks at: a block's place in the page, its surroundings and its text."""
+    size, tag = len(block.text), block.ancestors[-1] if block.ancestors else ""
+    found = ["always", f"part {block.part}", f"tag {tag}", f"length {min(size.bit_length(), 9)}",
+             f"links {round(4 * block.linked)}", f"ends {block.text[-1] in '.!?:'}",
+             f"room links {round(4 * block.crowd)}", f"room size {min(block.size.bit_length(), 12) // 2}"]
+    if block.comments:
+        found.append("under comments")
+    if "©" in block.text or title_words(block.text) & SIDE_TITLES:
+        found.append("side title")
+    return found
 
 
 @dataclass
@@ -47,8 +53,7 @@ class BlockField:
         (stay_out, enter), (leave, stay_in) = self.pairs.tolist()
         outside, inside, back = 0.0, 0.0, []
         for i, block in enumerate(blocks):
-            odds = self.of_ancestors(block.ancestors) + sum(
-                self.weights.get(f, 0.0) for f in text_features(block))
+            odds = sum(self.weights.get(f, 0.0) for f in features(block))
             if i:
                 back.append((leave + inside > stay_out + outside, stay_in + inside > enter + outside))
                 outside, inside = (max(stay_out + outside, leave + inside),
@@ -59,19 +64,6 @@ class BlockField:
             labels.append(came_from[labels[-1]])
         return labels[::-1][:len(blocks)]
 
-    def of_ancestors(self, ancestors: tuple[str, ...]) -> float:
-        return _summed(self, ancestors)
-
-    def __hash__(self) -> int:
-        return id(self)
-
-    __eq__ = object.__eq__
-
-
-@lru_cache(maxsize=10_000)
-def _summed(field: BlockField, ancestors: tuple[str, ...]) -> float:
-    return field.weights["always"] + sum(field.weights.get(a, 0.0) for a in set(ancestors))
-
 
 def _marginals(odds: np.ndarray, real: np.ndarray, pairs: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +93,7 @@ def train(pages: list[str]) -> BlockField:
     """Fit the field to labelled pages (see ``page_blocks.LABEL``)."""
     read = [blocks for blocks in map(page_blocks, pages) if blocks]
     length = max(map(len, read))
-    names: dict[str, int] = {"always": 0}
+    names: dict[str, int] = {}
     real = np.zeros((len(read), length), dtype=bool)
     main = np.zeros((len(read), length))
     rows, columns = [], []
@@ -109,7 +101,7 @@ def train(pages: list[str]) -> BlockField:
         real[i, :len(blocks)] = True
         main[i, :len(blocks)] = [b.main for b in blocks]
         for t, block in enumerate(blocks):
-            for name in {"always", *block.ancestors, *text_features(block)}:
+            for name in features(block):
                 rows.append(i * length + t)
                 columns.append(names.setdefault(name, len(names)))
     present = np.zeros((real.size, len(names)), dtype=np.float32)

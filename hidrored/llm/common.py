@@ -104,16 +104,17 @@ def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 18
-                ) -> Iterator[pa.RecordBatch]:
-    """Split an Arrow batch so each part holds about ``max_bytes`` of text, one row at least.
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 18,
+                max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Split an Arrow batch so each part holds about ``max_bytes`` of text and ``max_rows`` at most.
 
-    Bounds the memory of vectorised work whatever the length of the texts.
+    Bounds the memory of vectorised work whatever the length of the texts; a part has one row
+    at least.
     """
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
     start = used = 0
     for i, size in enumerate(sizes):
-        if i > start and used + size > max_bytes:
+        if i > start and (used + size > max_bytes or i - start == max_rows):
             yield batch.slice(start, i - start)
             start, used = i, 0
         used += size

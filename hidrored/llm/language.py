@@ -32,6 +32,8 @@ LANDMARKS = (40, 2000, 2)
 #: N-grams the kernel looks at.
 VOCABULARY = 1 << 14
 RIDGE = 0.1
+#: Texts scored at once; their flags take 64 KB each.
+ROWS = 400
 UNKNOWN = "und"
 
 
@@ -163,7 +165,7 @@ def _predict(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.value.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", max_rows=ROWS):
                 scores = np.zeros((len(part), 1))
                 best = np.full(len(part), -1)
                 if len(names) > 1:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from hidrored.llm.language import fit, languages, sample
+import pyarrow as pa
+
+from hidrored.llm.common import text_slices
+from hidrored.llm.language import ROWS, fit, languages, sample
 from hidrored.llm.queries import document_languages
 
 ENGLISH = "the cat and the dog went over the hill and the river with their friends"
@@ -20,6 +23,12 @@ def test_scores_do_not_depend_on_the_batch():
     assert [model.languages[i] for i in together[[0, 2, 4]].argmax(axis=1)] == ["en", "de", "en"]
 
 
+def test_many_short_texts_are_scored_in_parts():
+    batch = pa.record_batch({"text": ["a", None, "bcd", "", "e"] * 200})
+    assert [len(p) for p in text_slices(batch, "text", max_rows=ROWS)] == [400, 400, 200]
+    assert [len(p) for p in text_slices(batch.slice(0, 5), "text", max_bytes=3)] == [2, 2, 1]
+
+
 def test_odd_texts(spark):
     labelled = spark.createDataFrame([(ENGLISH, "en"), (GERMAN, "de"), (None, "fr"), ("x", None)],
                                      "text string, lang string")

@@ -38,11 +38,11 @@ _IN_WORD = np.zeros(256, dtype=bool)
 for _first, _last in ((48, 57), (65, 90), (97, 122), (128, 255)):
     _IN_WORD[_first:_last + 1] = True
 
-#: A fingerprint: least length that counts, hash, word position, its words, and the words
-#: before it (nearest first) and after it.
+#: A fingerprint: least length that counts, hash, word positions, its words, and the words
+#: before it (nearest first) and after it. A text has one for all places with the same words.
 PRINT = T.StructType([
     T.StructField("size", T.IntegerType()), T.StructField("print", T.LongType()),
-    T.StructField("at", T.IntegerType()), T.StructField("core", T.StringType()),
+    T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("core", T.StringType()),
     T.StructField("before", T.ArrayType(T.StringType())),
     T.StructField("after", T.ArrayType(T.StringType()))])
 PRINT_TYPE = to_arrow_type(PRINT)
@@ -116,13 +116,21 @@ def winnowed(words: Words, span: int, gram: int) -> tuple[np.ndarray, np.ndarray
     return at, grams[at]
 
 
-def _print(words: Words, at: int, gram: int, size: int, value: int, reach: int) -> dict:
-    text = words.text[at]
-    low, high = words.first[text], words.first[text + 1]
-    return {"size": size, "print": value, "at": at - low,
-            "core": " ".join(words.list(at, at + gram)),
-            "before": words.list(max(low, at - reach), at)[::-1],
-            "after": words.list(at + gram, min(high, at + gram + reach))}
+def _add_print(prints: dict[tuple, list[int]], words: Words, at: int, gram: int, size: int,
+               value: int, reach: int) -> None:
+    """Note a fingerprint's position under its text, size, hash, words and neighbouring words."""
+    text = int(words.text[at])
+    low, high = int(words.first[text]), int(words.first[text + 1])
+    near = words.list(max(low, at - reach), min(high, at + gram + reach))
+    core = min(at - low, reach)
+    key = (text, size, value, " ".join(near[core:core + gram]), tuple(near[:core][::-1]),
+           tuple(near[core + gram:]))
+    prints.setdefault(key, []).append(at - low)
+
+
+def _rows(prints: dict[tuple, list[int]]) -> list[dict]:
+    return [{"size": size, "print": value, "at": at, "core": core, "before": before, "after": after}
+            for (_, size, value, core, before, after), at in prints.items()]
 
 
 def _item_prints(span: int, gram: int) -> Callable:
@@ -130,15 +138,15 @@ def _item_prints(span: int, gram: int) -> Callable:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = Words(part.column("text"))
-                at, prints = winnowed(words, span, gram)
-                rows = [_print(words, a, gram, span, p, span - gram)
-                        for a, p in zip(at.tolist(), prints.view(np.int64).tolist())]
-                items = words.text[at].tolist()
+                at, values = winnowed(words, span, gram)
+                prints: dict[tuple, list[int]] = {}
+                for a, value in zip(at.tolist(), values.view(np.int64).tolist()):
+                    _add_print(prints, words, a, gram, span, value, span - gram)
                 for i in np.flatnonzero((words.counts > 0) & (words.counts < span)).tolist():
                     a, n = int(words.first[i]), int(words.counts[i])
-                    rows.append(_print(words, a, n, n, int(words.runs(n).view(np.int64)[a]), 0))
-                    items.append(i)
-                found = pa.array(rows, PRINT_TYPE)
+                    _add_print(prints, words, a, n, n, int(words.runs(n).view(np.int64)[a]), 0)
+                items = [key[0] for key in prints]
+                found = pa.array(_rows(prints), PRINT_TYPE)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("item_id").take(pa.array(items, pa.int64())), *found.flatten()],
                     names=["item_id", *(f.name for f in PRINT_TYPE)])
@@ -151,7 +159,7 @@ def _document_prints(span: int, gram: int, short: list[int], known) -> Callable:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = Words(part.column("text"))
-                prints: list[list[dict]] = [[] for _ in range(len(part))]
+                prints: dict[tuple, list[int]] = {}
                 for n in [span, *short]:
                     if n == span:
                         (at, values), size, reach = winnowed(words, span, gram), gram, span - gram
@@ -160,10 +168,13 @@ def _document_prints(span: int, gram: int, short: list[int], known) -> Callable:
                         values = words.runs(n)[at]
                     hit = in_sieve(known.value, values)
                     for a, v in zip(at[hit].tolist(), values[hit].view(np.int64).tolist()):
-                        prints[words.text[a]].append(_print(words, a, size, n, v, reach))
+                        _add_print(prints, words, a, size, n, v, reach)
+                found: list[list[dict]] = [[] for _ in range(len(part))]
+                for key, row in zip(prints, _rows(prints)):
+                    found[key[0]].append(row)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("row"), pa.array(words.counts, pa.int64()),
-                     pa.array(prints, pa.list_(PRINT_TYPE))],
+                     pa.array(found, pa.list_(PRINT_TYPE))],
                     names=["doc_id", "row", "n_words", "prints"])
     return run
 
@@ -178,8 +189,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, span: int = SPAN,
                    sieve_bits: int = SIEVE_BITS) -> DataFrame:
     """Shared passages of ``documents`` (doc_id, text) and ``benchmark`` (item_id, text).
 
-    Returns per document row: doc_id, row (key of id and text), n_words, spans (distinct
-    [from, to) word ranges shared with an item, null if none) and items (distinct ids as
+    Returns per document row: doc_id, row (key of id and text), n_words, spans ([from, to) word
+    ranges covered by passages shared with items, null if none) and items (distinct ids as
     strings, null if none). Words are runs of letters, digits and characters beyond ASCII,
     with A-Z lowered. An item of fewer than ``span`` words must occur whole. Null and empty
     texts have no words; an item without id marks words but is not listed; equal rows give
@@ -198,25 +209,38 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, span: int = SPAN,
         T.StructType([documents.schema["doc_id"], T.StructField("row", T.LongType()),
                       T.StructField("n_words", T.LongType()),
                       T.StructField("prints", T.ArrayType(PRINT))])), "document-prints")
-    theirs = items.select("item_id", "size", "print", "core",
-                          F.col("before").alias("item_before"), F.col("after").alias("item_after"))
+    # Passages that repeat, within an item or among items, are joined once with all their items.
+    theirs = items.groupBy("size", "print", "core", F.col("before").alias("item_before"),
+                           F.col("after").alias("item_after")).agg(
+        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     reach = span - gram
-    left, right = _shared("before", "item_before", reach), _shared("after", "item_after", reach)
     words = F.when(F.col("size") < span, F.col("size")).otherwise(gram)
-    hits = (scanned.select("row", F.inline("prints"))
-            .join(theirs, ["size", "print", "core"])
-            .select("row", "item_id", "size", (F.col("at") - left).alias("from"),
-                    (F.col("at") + words + right).alias("to"))
-            .where(F.col("to") - F.col("from") >= F.col("size"))
-            .groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("spans"),
-                                F.collect_set(F.col("item_id").cast("string")).alias("items")))
+    # All passages around one fingerprint contain it, so the longest reach to each side covers them.
+    around = (scanned.select("row", F.inline("prints"))
+              .join(theirs, ["size", "print", "core"])
+              .select("row", "at", "size", "items", words.alias("words"),
+                      _shared("before", "item_before", reach).alias("left"),
+                      _shared("after", "item_after", reach).alias("right"))
+              .where(F.col("left") + F.col("words") + F.col("right") >= F.col("size"))
+              .groupBy("row", "at", "words").agg(F.max("left").alias("left"), F.max("right").alias("right"),
+                                                 F.collect_set("items").alias("items")))
+    spans = F.transform("at", lambda at: F.struct(
+        (at - F.col("left")).alias("from"), (at + F.col("words") + F.col("right")).alias("to")))
+    hits = around.groupBy("row").agg(
+        F.flatten(F.collect_list(spans)).alias("spans"),
+        F.array_distinct(F.flatten(F.flatten(F.collect_set("items")))).alias("items"))
     return scanned.select("doc_id", "row", "n_words").join(hits, "row", "left")
 
 
 def hit_words(spans: Column) -> Column:
     """Number of word positions that the [from, to) ranges cover."""
-    places = F.flatten(F.transform(spans, lambda s: F.sequence(s["from"], s["to"] - 1)))
-    return F.when(spans.isNull(), 0).otherwise(F.size(F.array_distinct(places))).cast("long")
+    def add(seen: Column, span: Column) -> Column:
+        new = span["to"] - F.greatest(seen["end"], span["from"])
+        return F.struct(F.greatest(seen["end"], span["to"]).alias("end"),
+                        (seen["total"] + F.greatest(new, F.lit(0))).alias("total"))
+    none = F.struct(F.lit(0).alias("end"), F.lit(0).alias("total"))
+    covered = F.aggregate(F.array_sort(spans), none, add, lambda seen: seen["total"])
+    return F.coalesce(covered, F.lit(0)).cast("long")
 
 
 def without_hits(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -53,6 +53,16 @@ def test_equals_brute_force(spark):
     assert got == sorted((d[0], n, hit, sorted(found)) for d, (n, hit, found) in zip(docs, want))
 
 
+def test_long_runs_of_one_word(spark):
+    docs = spark.createDataFrame([(1, "a " * 100_000), (2, "b " + "a " * 12 + "c"), (3, "a " * 9)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a " * 1000), (2, "a " * 1000), (3, "b " + "a " * 400)],
+                                  "item_id long, text string")
+    found = benchmark_hits(docs, items).select("doc_id", hit_words(F.col("spans")), "items").collect()
+    assert sorted((r[0], r[1], sorted(r[2] or [])) for r in found) == [
+        (1, 100_000, ["1", "2", "3"]), (2, 13, ["1", "2", "3"]), (3, 0, [])]
+
+
 def test_rows_without_hits_keep_their_columns(spark):
     passage = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,26 @@ RATE = 0.1
 DECAY = 2e-4
 
 
-def features(block: Block) -> list[str]:
+def looks(block: Block) -> tuple:
     """What the field looks at: a block's place in the page, its surroundings and its text."""
-    size, tag = len(block.text), block.ancestors[-1] if block.ancestors else ""
-    found = ["always", f"part {block.part}", f"tag {tag}", f"length {min(size.bit_length(), 9)}",
-             f"links {round(4 * block.linked)}", f"ends {block.text[-1] in '.!?:'}",
-             f"room links {round(4 * block.crowd)}", f"room size {min(block.size.bit_length(), 12) // 2}"]
-    if block.comments:
-        found.append("under comments")
-    if "©" in block.text or title_words(block.text) & SIDE_TITLES:
-        found.append("side title")
-    return found
+    return (block.part, block.ancestors[-1] if block.ancestors else "",
+            min(len(block.text).bit_length(), 9), round(4 * block.linked), block.text[-1] in ".!?:",
+            round(4 * block.crowd), min(block.size.bit_length(), 12) // 2, block.comments,
+            "©" in block.text or not SIDE_TITLES.isdisjoint(title_words(block.text)))
+
+
+LOOKS = ("part", "tag", "length", "links", "ends", "room links", "room size", "under comments",
+         "side title")
+
+
+def features(block: Block) -> list[str]:
+    """The names of a block's features."""
+    return _names(looks(block))
+
+
+@lru_cache(maxsize=20_000)
+def _names(seen: tuple) -> list[str]:
+    return ["always", *(f"{name} {value}" for name, value in zip(LOOKS, seen))]
 
 
 @dataclass
@@ -52,8 +62,12 @@ class BlockField:
         """The likeliest labelling: which blocks are main text."""
         (stay_out, enter), (leave, stay_in) = self.pairs.tolist()
         outside, inside, back = 0.0, 0.0, []
+        known: dict[tuple, float] = {}
         for i, block in enumerate(blocks):
-            odds = sum(self.weights.get(f, 0.0) for f in features(block))
+            seen = looks(block)
+            odds = known.get(seen)
+            if odds is None:
+                odds = known[seen] = sum(self.weights.get(f, 0.0) for f in _names(seen))
             if i:
                 back.append((leave + inside > stay_out + outside, stay_in + inside > enter + outside))
                 outside, inside = (max(stay_out + outside, leave + inside),

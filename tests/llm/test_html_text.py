@@ -98,8 +98,9 @@ def test_best_labelling_against_all_labellings():
         def score(labels):
             return (sum(o for o, inside in zip(odds, labels) if inside)
                     + sum(field.pairs[a, b] for a, b in zip(labels, labels[1:])))
-        best = max(product((0, 1), repeat=len(blocks)), key=score)
-        assert field.labels(blocks) == [bool(label) for label in best]
+        # Blocks with equal features can leave several labellings equally good.
+        best = max(map(score, product((0, 1), repeat=len(blocks))))
+        assert score([int(label) for label in field.labels(blocks)]) == pytest.approx(best, abs=1e-9)
 
 
 def test_held_out_layouts(field):

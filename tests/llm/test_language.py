@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from hidrored.llm.common import text_slices
-from hidrored.llm.language import ROWS, fit, languages, sample
+from hidrored.llm.language import GRAMS, RIDGE, ROWS, fit, languages, sample
 from hidrored.llm.queries import document_languages
 
 ENGLISH = "the cat and the dog went over the hill and the river with their friends"
@@ -23,6 +24,29 @@ def test_scores_do_not_depend_on_the_batch():
     assert [model.languages[i] for i in together[[0, 2, 4]].argmax(axis=1)] == ["en", "de", "en"]
 
 
+def test_scores_equal_kernel_ridge_regression_computed_directly():
+    train = {"the cat and the dog": "en", "over the hill": "en", "der Hund und die Katze": "de",
+             "durch den Fluss": "de", "el perro y el gato": "es"}
+    # N-grams are told apart by an 18-bit hash; those of these texts share none. ("den Hund" would
+    # differ slightly, as "n h" has the hash of "ver".)
+    asked = ["the dog", "der Fluss", "gato y perro", "Katze over", "qqq", ""]
+    grams = lambda text: {text.lower()[i:i + n] for n in GRAMS for i in range(len(text) - n + 1)}
+    seen = set().union(*map(grams, train))
+
+    def kernel(a: str, b: str) -> float:
+        a, b = grams(a) & seen, grams(b)
+        return len(a & b) / max(1, len(a) * len(b)) ** 0.5
+
+    names = sorted(set(train.values()))
+    wanted = np.array([[lang == name for name in names] for lang in train.values()], dtype=float)
+    among = np.array([[kernel(a, b) for b in train] for a in train])
+    weights = np.linalg.solve(among + RIDGE * np.eye(len(train)), wanted)
+    direct = np.array([[kernel(a, b) for b in train] for a in asked]) @ weights
+    model = fit(list(train), list(train.values()))
+    assert model.languages == names
+    assert np.allclose(model.scores(asked), np.clip(direct, 0, 1), atol=1e-4)
+
+
 def test_many_short_texts_are_scored_in_parts():
     batch = pa.record_batch({"text": ["a", None, "bcd", "", "e"] * 200})
     assert [len(p) for p in text_slices(batch, "text", max_rows=ROWS)] == [400, 400, 200]

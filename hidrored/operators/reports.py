@@ -61,14 +61,14 @@ def reports_by_type_and_zone(resolver: ZoneResolver, reports: DataFrame) -> Data
                       F.try_divide("horas", "cerrados").alias("horas_cierre"))
 
 
-def repeated_reports(resolver: ZoneResolver, reports: DataFrame,
-                     window_hours: int = REPEAT_WINDOW_HOURS) -> DataFrame:
-    """(folio, folio_previo): reports that repeat an earlier one within the window.
+_SAME_PROBLEM = ["zona", "colonia", "tipo", "texto", "largo"]
 
-    Two reports match when zone key, colonia and tipo are equal and the
-    non-null descripcion is identical; reports are ordered by
-    (fecha_reporte, folio) and the answer is the latest earlier match at
-    most ``window_hours`` before.
+
+def _with_previous(resolver: ZoneResolver, reports: DataFrame, window_hours: int) -> DataFrame:
+    """Reports of known zones with a description, and the folio of the one that each repeats.
+
+    Columns: folio, fecha_reporte, those of the problem, cubeta (time bucket) and folio_previo
+    (null when nothing is repeated; see :func:`repeated_reports`).
 
     A group of identical reports can be huge, so it is split by time: each
     report falls in a bucket of ``window_hours`` and is also copied, as a
@@ -88,16 +88,24 @@ def repeated_reports(resolver: ZoneResolver, reports: DataFrame,
                              / F.lit(width)).cast("long").alias("cubeta")))
     copies = keyed.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("arrastre"))
     copies = copies.withColumn("cubeta", F.col("cubeta") + F.col("arrastre"))
-    w = (Window.partitionBy("zona", "colonia", "tipo", "texto", "largo", "cubeta")
-               .orderBy("fecha_reporte", "folio"))
-    prev = copies.select(
-        "folio", "fecha_reporte", "arrastre",
-        F.lag("folio").over(w).alias("folio_previo"),
-        F.lag("fecha_reporte").over(w).alias("fecha_previa"),
-    )
-    within = F.col("fecha_previa") >= F.col("fecha_reporte") - F.expr(f"INTERVAL {window_hours} HOURS")
-    return (prev.where((F.col("arrastre") == 0) & F.col("folio_previo").isNotNull() & within)
-                .select("folio", "folio_previo"))
+    w = Window.partitionBy(*_SAME_PROBLEM, "cubeta").orderBy("fecha_reporte", "folio")
+    within = (F.lag("fecha_reporte").over(w)
+              >= F.col("fecha_reporte") - F.expr(f"INTERVAL {window_hours} HOURS"))
+    return (copies.withColumn("folio_previo", F.when(within, F.lag("folio").over(w)))
+                  .where(F.col("arrastre") == 0).drop("arrastre"))
+
+
+def repeated_reports(resolver: ZoneResolver, reports: DataFrame,
+                     window_hours: int = REPEAT_WINDOW_HOURS) -> DataFrame:
+    """(folio, folio_previo): reports that repeat an earlier one within the window.
+
+    Two reports match when zone key, colonia and tipo are equal and the
+    non-null descripcion is identical; reports are ordered by
+    (fecha_reporte, folio) and the answer is the latest earlier match at
+    most ``window_hours`` before.
+    """
+    return (_with_previous(resolver, reports, window_hours)
+            .where(F.col("folio_previo").isNotNull()).select("folio", "folio_previo"))
 
 
 def clean_reports(resolver: ZoneResolver, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,18 +140,9 @@ def repeated_report_clusters(resolver: ZoneResolver, reports: DataFrame,
     alcaldia, colonia, tipo, folio_inicial, primer_reporte, ultimo_reporte,
     reportes, horas (last minus first, in hours).
     """
-    width = window_hours * 3_600_000_000
-    group = ["zona", "colonia", "tipo", "texto", "largo"]
-    keyed = (resolver.with_key(reports.where(F.col("descripcion").isNotNull()), "alcaldia", "zona")
-             .where(F.col("zona").isNotNull())
-             .select("folio", "fecha_reporte", "zona", "colonia", "tipo",
-                     F.sha2(F.col("descripcion"), 256).alias("texto"),
-                     F.length("descripcion").alias("largo"),
-                     F.floor(F.timestamp_diff("MICROSECOND", _epoch(), F.col("fecha_reporte"))
-                             / F.lit(width)).cast("long").alias("cubeta")))
-    repeats = repeated_reports(resolver, reports, window_hours).select("folio", F.lit(True).alias("rep"))
-    marked = (keyed.join(repeats, "folio", "left")
-                   .withColumn("inicio", F.when(F.col("rep").isNull(), F.col("folio"))))
+    group = _SAME_PROBLEM
+    marked = _with_previous(resolver, reports, window_hours).withColumn(
+        "inicio", F.when(F.col("folio_previo").isNull(), F.col("folio")))
     order = [F.col("fecha_reporte"), F.col("folio")]
     in_bucket = Window.partitionBy(*group, "cubeta").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

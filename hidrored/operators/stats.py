@@ -56,6 +56,21 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 # ranges that a larger group is cut into.
 LARGE_GROUP = 100_000
 RANGES = 100
+# Hash buckets in which groups are counted together to find the large ones.
+BUCKETS = 65_536
+
+
+def large_groups(df: DataFrame, keys: Sequence[str], large: int = LARGE_GROUP) -> DataFrame:
+    """``keys`` and number of rows (``total``) of every group of more than ``large`` rows.
+
+    Hash buckets are counted first, and only groups in a bucket of more than ``large`` rows are
+    counted one by one, so a table of many small groups moves next to nothing. There is at most
+    one result for every ``large`` rows, few enough to broadcast. ``df`` is read twice.
+    """
+    placed = df.select(*keys, F.pmod(F.hash(*keys), F.lit(BUCKETS)).alias("cubeta"))
+    full = placed.groupBy("cubeta").agg(F.count("*").alias("n")).where(F.col("n") > large)
+    return (placed.join(F.broadcast(full.select("cubeta")), "cubeta", "left_semi")
+            .groupBy(*keys).agg(F.count("*").alias("total")).where(F.col("total") > large))
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str,
@@ -68,8 +83,9 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str,
     rows with a null key are skipped.
     """
     rows = df.select(*keys, F.col(value).alias("valor")).dropna()
-    big = rows.groupBy(*keys).agg(F.count("*").alias("total")).where(F.col("total") > large)
-    small = (rows.join(big, list(keys), "left_anti").groupBy(*keys)
+    big = F.broadcast(large_groups(rows, keys, large))
+    # Values move as they are: the buffers of a median take more room than a few values.
+    small = (rows.join(big, list(keys), "left_anti").repartition(*keys).groupBy(*keys)
              .agg(exact_median(F.col("valor")).alias(name)))
 
     inside = rows.join(big, list(keys))

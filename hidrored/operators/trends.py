@@ -1,7 +1,8 @@
 """Use over time: when an account's use rose for good, and what boroughs will need next year.
 
-An account can have very many readings, so nothing here orders all of them in one task: they
-are cut into ``SPAN`` blocks, and one row for each block carries what the next one needs.
+An account can have very many readings, so nothing here orders all of those in one task: they
+are cut into ``SPAN`` blocks, and one row for each block carries what the next one needs. The
+readings of every other account are moved to one task once and stay there.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidrored.functions.time import wall_micros
-from hidrored.operators.readings import distinct_readings, valid_readings
+from hidrored.operators.readings import valid_readings
+from hidrored.operators.stats import LARGE_GROUP, large_groups
 from hidrored.operators.zones import ZoneResolver
 
 DAY = 24 * 3600 * 1_000_000  # microseconds
@@ -26,51 +28,70 @@ def _block() -> Column:
     return F.floor(wall_micros("fecha_lectura") / SPAN)
 
 
-def daily_use(readings: Sequence[DataFrame]) -> DataFrame:
+def daily_use(readings: Sequence[DataFrame], large: int = LARGE_GROUP) -> DataFrame:
     """Mean daily use up to each reading: account_id, fecha_lectura, uso.
 
     Readings of an account at the same time are one. A reading without consumption still ends
     the period of the next one; it has no use itself, nor has an account's first reading.
-    ``readings`` are tables whose reading_ids are independent.
+    ``readings`` are tables whose reading_ids are independent. Only accounts of more than
+    ``large`` rows are cut into blocks; all others are brought together once.
     """
-    times = (reduce(DataFrame.unionByName, [
-        distinct_readings(r, ["account_id", "fecha_lectura", "consumo_m3"]) for r in readings])
-        .groupBy("account_id", "fecha_lectura").agg(F.sum("consumo_m3").alias("consumo"))
-        .withColumn("bloque", _block()))
+    rows = reduce(DataFrame.unionByName, [
+        r.select(F.lit(number).alias("tabla"), "reading_id", "account_id", "fecha_lectura", "consumo_m3")
+        for number, r in enumerate(readings)]).where("account_id IS NOT NULL AND fecha_lectura IS NOT NULL")
+    big = F.broadcast(large_groups(rows, ["account_id"], large).select("account_id"))
+    at_once = lambda r: (r.distinct().groupBy("account_id", "fecha_lectura")
+                         .agg(F.sum("consumo_m3").alias("consumo")))
+
+    small = at_once(rows.join(big, "account_id", "left_anti").repartition("account_id"))
+    whole = Window.partitionBy("account_id").orderBy("fecha_lectura")
+    small = small.withColumn("previa", F.lag("fecha_lectura").over(whole))
+
+    times = at_once(rows.join(big, "account_id", "left_semi")).withColumn("bloque", _block())
     blocks = Window.partitionBy("account_id").orderBy("bloque")
     carried = (times.groupBy("account_id", "bloque").agg(F.max("fecha_lectura").alias("fin"))
                .select("account_id", "bloque", F.lag("fin").over(blocks).alias("antes")))
     here = Window.partitionBy("account_id", "bloque").orderBy("fecha_lectura")
     previous = F.coalesce(F.lag("fecha_lectura").over(here), F.col("antes"))
+    cut = times.join(carried, ["account_id", "bloque"]).withColumn("previa", previous)
+
     days = (wall_micros("fecha_lectura") - wall_micros("previa")) / DAY
-    return (times.join(carried, ["account_id", "bloque"]).withColumn("previa", previous)
+    return (small.unionByName(cut.select(*small.columns))
             .where("consumo IS NOT NULL AND previa IS NOT NULL")
             .select("account_id", "fecha_lectura", (F.col("consumo") / days).alias("uso")))
 
 
-def raised_since(use: DataFrame, usual: DataFrame, factor: float = 1.5) -> DataFrame:
+def raised_since(use: DataFrame, usual: DataFrame, factor: float = 1.5,
+                 large: int = LARGE_GROUP) -> DataFrame:
     """Reading from which on an account's use is above ``factor`` times its usual one most often.
 
     A reading is high or not; its ``saldo`` is the number of high minus other readings from it
     to the last. Returns account_id, uso_anterior, and saldo and time (``desde``) of the reading
-    with the greatest saldo, the latest among equals.
+    with the greatest saldo, the latest among equals. Only accounts of more than ``large`` rows
+    are cut into blocks. ``use`` is read several times, so it should be a stored table.
     """
-    marked = (use.join(usual.where(F.col("uso_anterior") > 0), "account_id")
-              .withColumn("signo", F.when(F.col("uso") > factor * F.col("uso_anterior"), 1).otherwise(-1))
-              .withColumn("bloque", _block()))
+    big = F.broadcast(large_groups(use, ["account_id"], large).select("account_id"))
+    high = F.col("uso") > factor * F.col("uso_anterior")
+    marked = lambda rows: (rows.join(usual.where(F.col("uso_anterior") > 0), "account_id")
+                           .withColumn("signo", F.when(high, 1).otherwise(-1)))
+    greatest = lambda rows: (rows.groupBy("account_id", "uso_anterior")
+                             .agg(F.max(F.struct("saldo", "fecha_lectura")).alias("inicio")))
+    upto = lambda *keys: (Window.partitionBy(*keys).orderBy(F.desc("fecha_lectura"))
+                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    small = marked(use.join(big, "account_id", "left_anti")).withColumn(
+        "saldo", F.sum("signo").over(upto("account_id")))
+
+    blocks = marked(use.join(big, "account_id", "left_semi")).withColumn("bloque", _block())
     later = (Window.partitionBy("account_id").orderBy(F.desc("bloque"))
              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (marked.groupBy("account_id", "bloque").agg(F.sum("signo").alias("suma"))
+    carried = (blocks.groupBy("account_id", "bloque").agg(F.sum("signo").alias("suma"))
                .select("account_id", "bloque",
                        F.coalesce(F.sum("suma").over(later), F.lit(0)).alias("despues")))
-    here = (Window.partitionBy("account_id", "bloque").orderBy(F.desc("fecha_lectura"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    balance = F.col("despues") + F.sum("signo").over(here)
-    return (marked.join(carried, ["account_id", "bloque"]).withColumn("saldo", balance)
-            .groupBy("account_id", "uso_anterior")
-            .agg(F.max(F.struct("saldo", "fecha_lectura")).alias("inicio"))
-            .select("account_id", F.col("inicio.fecha_lectura").alias("desde"), "inicio.saldo",
-                    "uso_anterior"))
+    cut = blocks.join(carried, ["account_id", "bloque"]).withColumn(
+        "saldo", F.col("despues") + F.sum("signo").over(upto("account_id", "bloque")))
+    return greatest(small).unionByName(greatest(cut)).select(
+        "account_id", F.col("inicio.fecha_lectura").alias("desde"), "inicio.saldo", "uso_anterior")
 
 
 def monthly_readings(readings: Sequence[DataFrame]) -> DataFrame:

@@ -28,7 +28,7 @@ def slow_leak_onset(spark: SparkSession, data_dir: str, minimo: int = 10) -> Dat
     usual = materialize(inp, usual, "usual_use")
     onset = tr.raised_since(use.where(~earlier), usual).where(F.col("saldo") >= minimo)
     onset = materialize(inp, onset, "slow_leak_onset")
-    since = use.join(onset.select("account_id", "desde"), "account_id").where("fecha_lectura >= desde")
+    since = use.where(~earlier).join(onset.select("account_id", "desde"), "account_id").where("fecha_lectura >= desde")
     return onset.join(group_medians(since, ["account_id"], "uso", "uso_posterior"), "account_id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hidrored.operators import leaks as lk
 from hidrored.operators import water as wt
-from hidrored.operators.stats import group_medians, in_ranges, with_running_total
+from hidrored.operators.stats import group_medians, in_ranges, large_groups, with_running_total
 from hidrored.plans import leaks
 from oracle import assert_same_rows, duck
 
@@ -47,6 +47,13 @@ def test_medians_of_large_groups(spark):
     assert found == pytest.approx({key: statistics.median(values) for key, values in wanted.items()})
 
 
+def test_large_groups_are_counted_exactly(spark):
+    df = spark.createDataFrame([(i % 7, "x") for i in range(70)] + [(7, "y")] * 11 + [(None, "y")] * 12,
+                               "g long, k string")
+    found = {(r["g"], r["k"], r["total"]) for r in large_groups(df, ["g", "k"], 10).collect()}
+    assert found == {(7, "y", 11), (None, "y", 12)}
+
+
 def test_running_totals_over_many_ranges(spark):
     values = [float(v) for v in range(1, 400)]
     random.Random(1).shuffle(values)

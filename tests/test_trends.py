@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import random
+import re
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -48,6 +52,52 @@ def test_planted_change_is_found_and_steady_use_left_alone(spark):
     assert found[2]["saldo"] == -1
 
 
+def uneven_readings(spark):
+    """Readings of 60 accounts over two years, copies included; account 0 has far more than others."""
+    rng, rows = random.Random(5), []
+    for account in range(60):
+        for _ in range(900 if account == 0 else 20):
+            at = datetime(2018, 1, 1) + timedelta(minutes=rng.randrange(2 * 365 * 1440))
+            rows.append((len(rows), account, at, rng.choice([None, 1.0, 2.5, 6.0])))
+    rows += rng.sample(rows, 100)
+    return spark.createDataFrame(rows, "reading_id long, account_id long, fecha_lectura timestamp_ntz, "
+                                       "consumo_m3 double")
+
+
+def rows_moved(df) -> float:
+    """Rows that went through a shuffle to make ``df``, as the plan that ran tells."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    tree = plan.getvalue().partition("\n\n\n")[0]
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", tree)
+    assert counts
+    return sum(map(float, counts))
+
+
+def test_accounts_in_blocks_give_the_same_as_whole_ones(spark):
+    readings = uneven_readings(spark)
+    uses = [tr.daily_use([readings], large).orderBy("account_id", "fecha_lectura").collect()
+            for large in (0, 100, 10_000)]
+    assert len(uses[0]) > 1000 and uses[0] == uses[1] == uses[2]
+    use = spark.createDataFrame(uses[0])
+    usual = spark.createDataFrame([(a, 0.1 * (a % 4)) for a in range(60)], "account_id long, uso_anterior double")
+    found = [tr.raised_since(use, usual, 1.5, large).orderBy("account_id").collect()
+             for large in (0, 100, 10_000)]
+    assert len(found[0]) == 45 and found[0] == found[1] == found[2]
+
+
+def test_readings_of_ordinary_accounts_move_once(spark, tmp_path):
+    uneven_readings(spark).write.parquet(str(tmp_path / "readings"))
+    readings = spark.read.parquet(str(tmp_path / "readings"))
+    tr.daily_use([readings]).write.parquet(str(tmp_path / "use"))
+    use = spark.read.parquet(str(tmp_path / "use"))
+    usual = spark.createDataFrame([(a, 1.0) for a in range(60)], "account_id long, uso_anterior double")
+    # Beside the rows themselves only counts of accounts move, from each of a few tasks.
+    assert rows_moved(tr.daily_use([readings])) < 1.5 * readings.count()
+    assert rows_moved(tr.raised_since(use, usual)) < 1.5 * use.count()
+
+
 def forecast(y: list[float]) -> tuple[list[float], float]:
     tried = []
     for tenth in range(1, 10):
